@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentio.functions import expressions as X
+from retentio.functions import sqltext as S
 from retentio.operators.retention import positioned
+from retentio.operators.staging import with_staging
 
 AD_MARKETS = ("US", "EU", "UK", "APAC")
 
@@ -131,3 +133,81 @@ def ad_calendar_grid(ad_spend: DataFrame, start: str = "2021-01-01", days: int =
         F.coalesce(F.col("impressions"), F.lit(0)).cast("bigint").alias("impressions"),
         F.coalesce(F.col("clicks"), F.lit(0)).cast("bigint").alias("clicks"),
     )
+
+
+def _factor_case(column: str) -> str:
+    whens = " ".join(f"WHEN '{k}' THEN {v}" for k, v in X.CHANNEL_FACTORS.items())
+    return f"(CASE {column} {whens} ELSE {X.DEFAULT_CHANNEL_FACTOR} END)"
+
+
+_CHANNEL_CTES = f"""
+daily AS (
+    SELECT spend_date, channel, market, spend_amount AS total_spend,
+           impressions AS total_impressions, clicks AS total_clicks, cost_per_click,
+           CAST(round(spend_amount * {_factor_case('channel')}, 2) AS DECIMAL(38,2)) AS total_revenue,
+           CAST(0 AS INTEGER) AS total_orders
+    FROM stg_ad_spend
+),
+channel AS (
+    SELECT channel, market, CAST(sum(total_spend) AS DECIMAL(38,2)) AS total_spend,
+           CAST(sum(total_clicks) AS BIGINT) AS total_clicks,
+           CAST(sum(total_impressions) AS BIGINT) AS total_impressions,
+           CAST(sum(total_revenue) AS DECIMAL(38,2)) AS total_revenue,
+           {S.money_ratio('sum(total_revenue)', 'sum(total_spend)')} AS overall_roas,
+           {S.money_per_count('sum(total_spend)', 'sum(total_clicks)')} AS cost_per_order
+    FROM daily GROUP BY channel, market
+)"""
+
+CHANNEL_DAILY_PERFORMANCE_SQL = with_staging(_CHANNEL_CTES + "\nSELECT * FROM daily")
+
+CHANNEL_RETURN_ON_SPEND_SQL = with_staging(_CHANNEL_CTES + "\nSELECT * FROM channel")
+
+CHANNEL_CLICK_THROUGH_SQL = with_staging(_CHANNEL_CTES + f"""
+SELECT channel, market, total_clicks, total_impressions,
+       {S.percent('total_clicks', 'total_impressions')} AS ctr_pct
+FROM channel
+""")
+
+CHANNELS_BY_ROAS_SQL = with_staging(_CHANNEL_CTES + """
+SELECT CAST(row_number() OVER (ORDER BY overall_roas DESC NULLS FIRST, channel ASC NULLS LAST,
+                                        market ASC NULLS LAST) AS INTEGER) AS position, *
+FROM channel
+""")
+
+CHANNEL_MARKET_FILTER_SQL = with_staging(_CHANNEL_CTES + """
+SELECT channel, market, total_spend, total_revenue, overall_roas, cost_per_order FROM channel
+""")
+
+CHANNEL_MEAN_ROAS_SQL = with_staging(_CHANNEL_CTES + """
+SELECT channel, avg(CAST(overall_roas AS DOUBLE)) AS mean_roas
+FROM channel WHERE channel IS NOT NULL GROUP BY channel
+""")
+
+CHANNEL_MEAN_COST_SQL = with_staging(_CHANNEL_CTES + """
+SELECT channel, avg(CAST(cost_per_order AS DOUBLE)) AS mean_cost_per_order
+FROM channel WHERE channel IS NOT NULL GROUP BY channel
+""")
+
+DISTINCT_MARKETS_SQL = with_staging(_CHANNEL_CTES + "\nSELECT DISTINCT market FROM channel")
+
+AD_CALENDAR_GRID_SQL = with_staging("""
+days AS (
+    SELECT CAST(d AS DATE) AS spend_date
+    FROM generate_series(DATE '2021-01-01', DATE '2021-01-01' + INTERVAL 1094 DAY, INTERVAL 1 DAY) t(d)
+),
+dims AS (
+    SELECT * FROM (VALUES ('paid_social'), ('organic'), ('referral'), ('tiktok'), ('email')) c(channel),
+                  (VALUES ('US'), ('EU'), ('UK'), ('APAC')) m(market)
+),
+cells AS (
+    SELECT spend_date, channel, market, sum(coalesce(spend_amount, 0)) AS spend_amount,
+           sum(impressions) AS impressions, sum(clicks) AS clicks
+    FROM stg_ad_spend GROUP BY ALL
+)
+SELECT d.spend_date, m.channel, m.market,
+       CAST(coalesce(c.spend_amount, 0) AS DECIMAL(38,2)) AS spend_amount,
+       CAST(coalesce(c.impressions, 0) AS BIGINT) AS impressions,
+       CAST(coalesce(c.clicks, 0) AS BIGINT) AS clicks
+FROM days d CROSS JOIN dims m
+LEFT JOIN cells c ON c.spend_date = d.spend_date AND c.channel = m.channel AND c.market = m.market
+""")

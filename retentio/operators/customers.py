@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentio.functions import expressions as X
+from retentio.functions import sqltext as S
 from retentio.operators.retention import positioned
+from retentio.operators.staging import with_staging
 
 
 def customer_lifetime_value(facts: DataFrame) -> DataFrame:
@@ -100,3 +102,52 @@ def repeat_purchase_interval(facts: DataFrame) -> DataFrame:
     return gaps.where(F.col("gap_days").isNotNull()).groupBy("gap_days").agg(
         F.count(F.lit(1)).alias("persons")
     )
+
+
+_CLV_CTES = """
+clv AS (
+    SELECT customer_id AS customer_unique_id, count(DISTINCT order_id) AS total_orders,
+           min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+           CAST(sum(order_revenue) AS DECIMAL(38,2)) AS lifetime_value,
+           CAST(CASE WHEN count(DISTINCT order_id) > 1 THEN 1 ELSE 0 END AS INTEGER)
+               AS is_repeat_customer
+    FROM history GROUP BY customer_id
+),
+home AS (
+    SELECT customer_unique_id, city, state FROM stg_customers
+    QUALIFY row_number() OVER (PARTITION BY customer_unique_id ORDER BY customer_id) = 1
+)"""
+
+_REPEAT_CTES = _CLV_CTES + f""",
+repeat AS (
+    SELECT h.state, count(DISTINCT c.customer_unique_id) AS total_customers,
+           CAST(sum(c.is_repeat_customer) AS BIGINT) AS repeat_customers,
+           {S.percent('sum(c.is_repeat_customer)', 'count(DISTINCT c.customer_unique_id)')}
+               AS repeat_rate_pct,
+           {S.money_per_count('sum(c.lifetime_value)', 'count(*)')} AS avg_lifetime_value
+    FROM clv c LEFT JOIN home h ON c.customer_unique_id = h.customer_unique_id
+    GROUP BY h.state
+)"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = with_staging(_CLV_CTES + "\nSELECT * FROM clv")
+
+CUSTOMER_HOME_STATE_SQL = with_staging(_CLV_CTES + "\nSELECT * FROM home")
+
+REPEAT_PURCHASE_RATE_SQL = with_staging(_REPEAT_CTES + "\nSELECT * FROM repeat")
+
+STATES_BY_REPEAT_RATE_SQL = with_staging(_REPEAT_CTES + """
+SELECT CAST(row_number() OVER (ORDER BY repeat_rate_pct DESC NULLS FIRST, state ASC NULLS LAST)
+           AS INTEGER) AS position, *
+FROM repeat
+""")
+
+REPEAT_PURCHASE_INTERVAL_SQL = with_staging("""
+dated AS (
+    SELECT customer_id, order_date,
+           row_number() OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS rn
+    FROM history WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+)
+SELECT CAST(b.order_date - a.order_date AS INTEGER) AS gap_days, count(*) AS persons
+FROM dated a JOIN dated b ON a.customer_id = b.customer_id AND a.rn = 1 AND b.rn = 2
+GROUP BY 1
+""")

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentio.functions import expressions as X
+from retentio.functions import sqltext as S
 from retentio.operators import staging
 from retentio.operators.sequence import sequence_number
+from retentio.operators.staging import with_staging
 
 
 def order_revenue(raw_order_items: DataFrame) -> DataFrame:
@@ -93,3 +95,15 @@ def first_order_cohorts(facts: DataFrame) -> DataFrame:
     return facts.groupBy("customer_id").agg(
         X.month_start(F.min("order_date")).alias("cohort_month")
     )
+
+
+ORDER_REVENUE_SQL = with_staging("""
+SELECT order_id, CAST(sum(price + freight_value) AS DECIMAL(38,2)) AS order_revenue
+FROM stg_lines GROUP BY order_id
+""")
+
+CUSTOMER_ORDER_HISTORY_SQL = with_staging("SELECT * FROM history")
+
+FIRST_ORDER_COHORTS_SQL = with_staging(f"""
+SELECT customer_id, {S.month('order_date')} AS cohort_month FROM history WHERE order_number = 1
+""")

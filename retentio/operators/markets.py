@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentio.functions import expressions as X
+from retentio.functions import sqltext as S
 from retentio.operators import staging
 from retentio.operators.history import order_revenue
 from retentio.operators.retention import positioned
+from retentio.operators.staging import with_staging
 
 
 def market_order_facts(raw_orders: DataFrame, raw_customers: DataFrame,
@@ -216,3 +218,104 @@ def approx_order_value_quantiles(market_facts: DataFrame, accuracy: int = 10000)
         "market", "orders",
         *[F.col("_q")[i].cast("decimal(38,2)").alias(n) for i, n in enumerate(["p50", "p90", "p99"])],
     )
+
+
+_MARKET_CTES = f"""
+market AS (
+    SELECT c.state AS market, {S.month('o.order_date')} AS month,
+           count(DISTINCT o.order_id) AS total_orders,
+           count(DISTINCT c.customer_unique_id) AS unique_customers,
+           CAST(sum(r.order_revenue) AS DECIMAL(38,2)) AS total_revenue,
+           {S.money_per_count('sum(r.order_revenue)', 'count(r.order_revenue)')} AS avg_order_value
+    FROM stg_orders o
+    LEFT JOIN stg_customers c ON o.customer_id = c.customer_id
+    LEFT JOIN order_rev r ON o.order_id = r.order_id
+    WHERE c.state IS NOT NULL
+    GROUP BY 1, 2
+),
+closed AS (SELECT * FROM market WHERE month < (SELECT max(month) FROM market))"""
+
+MARKET_PERFORMANCE_SQL = with_staging(_MARKET_CTES + "\nSELECT * FROM market")
+
+CLOSED_MONTHS_SQL = with_staging(_MARKET_CTES + "\nSELECT * FROM closed")
+
+MARKETS_BY_MONTH_REVENUE_SQL = with_staging(_MARKET_CTES + """
+SELECT CAST(row_number() OVER (ORDER BY month ASC NULLS LAST, total_revenue DESC NULLS FIRST,
+                                        market ASC NULLS LAST) AS INTEGER) AS position, *
+FROM market
+""")
+
+OVERVIEW_KPIS_SQL = with_staging(_MARKET_CTES + f""",
+k AS (
+    SELECT CAST(coalesce(sum(unique_customers), 0) AS BIGINT) AS total_customers,
+           min(unique_customers) AS smallest,
+           {S.cents('sum(avg_order_value)')} AS s, count(avg_order_value) AS n
+    FROM closed
+),
+q AS (SELECT *, s // nullif(n, 0) AS fl, s % nullif(n, 0) AS rem FROM k)
+SELECT total_customers, CAST(total_customers - smallest AS BIGINT) AS repeat_customers,
+       CAST(CAST(CASE WHEN 2 * rem > n THEN fl + 1
+                      WHEN 2 * rem = n AND fl % 2 = 1 THEN fl + 1
+                      ELSE fl END AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2)) AS avg_order_value
+FROM q
+""")
+
+_TOP_CTES = _MARKET_CTES + """,
+by_market AS (
+    SELECT market, CAST(coalesce(sum(total_revenue), 0) AS DECIMAL(38,2)) AS total_revenue,
+           CAST(sum(total_orders) AS BIGINT) AS total_orders,
+           avg(CAST(avg_order_value AS DOUBLE)) AS avg_order_value
+    FROM closed GROUP BY market
+)"""
+
+
+def _top_sql(value: str, where: str = "") -> str:
+    return with_staging(_TOP_CTES + f"""
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY {value} DESC, market) AS INTEGER) AS rank, market, {value}
+    FROM by_market {where}
+) WHERE rank <= 10
+""")
+
+
+TOP_MARKETS_BY_REVENUE_SQL = _top_sql("total_revenue")
+
+TOP_MARKETS_BY_ORDERS_SQL = _top_sql("total_orders")
+
+TOP_MARKETS_BY_AOV_SQL = _top_sql("avg_order_value", "WHERE avg_order_value IS NOT NULL")
+
+TOP_MARKET_TREND_SQL = with_staging(_TOP_CTES + """
+SELECT market, month, total_revenue FROM closed
+WHERE market IN (SELECT market FROM by_market ORDER BY total_revenue DESC, market LIMIT 10)
+""")
+
+RUNNING_STATE_REVENUE_SQL = with_staging(_MARKET_CTES + """
+SELECT market, month, total_revenue,
+       CAST(sum(coalesce(total_revenue, 0)) OVER (PARTITION BY market ORDER BY month
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS running_revenue
+FROM market WHERE month IS NOT NULL
+""")
+
+MONTHLY_REVENUE_GROWTH_SQL = with_staging(_MARKET_CTES + f""",
+monthly AS (
+    SELECT month, CAST(coalesce(sum(total_revenue), 0) AS DECIMAL(38,2)) AS revenue,
+           CAST(sum(total_orders) AS BIGINT) AS orders
+    FROM market WHERE month IS NOT NULL GROUP BY month
+)
+SELECT a.month, a.revenue, a.orders, b.revenue AS prev_revenue,
+       {S.half_up(S.cents('a.revenue - b.revenue') + ' * 100', S.cents('b.revenue'))} AS growth_pct
+FROM monthly a
+LEFT JOIN monthly b ON b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)
+""")
+
+DELIVERY_PERFORMANCE_SQL = with_staging(f"""
+SELECT c.state, {S.month('o.order_date')} AS month, count(*) AS delivered_orders,
+       count(*) FILTER (WHERE o.estimated_delivery_date IS NOT NULL
+                          AND o.delivered_date <= o.estimated_delivery_date) AS on_time,
+       count(*) FILTER (WHERE o.estimated_delivery_date IS NOT NULL
+                          AND o.delivered_date > o.estimated_delivery_date) AS late,
+       avg(CAST(o.delivered_date - o.order_date AS DOUBLE)) AS mean_days
+FROM stg_orders o LEFT JOIN stg_customers c ON o.customer_id = c.customer_id
+WHERE o.order_date IS NOT NULL AND o.delivered_date IS NOT NULL
+GROUP BY 1, 2
+""")

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentio.functions import expressions as X
+from retentio.functions import sqltext as S
+from retentio.operators.staging import with_staging
 
 
 def person_months(facts: DataFrame) -> DataFrame:
@@ -157,3 +159,75 @@ def cohorts_in_order(retention: DataFrame) -> DataFrame:
         retention,
         [F.asc_nulls_last("cohort_month"), F.asc_nulls_last("months_since_first_purchase")],
     ).select("position", "cohort_month", "months_since_first_purchase", "active_customers")
+
+
+_COHORT_CTES = f"""
+first_orders AS (
+    SELECT customer_id, {S.month('order_date')} AS cohort_month
+    FROM history WHERE order_number = 1 AND customer_id IS NOT NULL AND order_date IS NOT NULL
+),
+dated AS (
+    SELECT h.customer_id, h.order_revenue, f.cohort_month,
+           {S.month_diff('f.cohort_month', S.month('h.order_date'))} AS months_since_first_purchase
+    FROM history h JOIN first_orders f ON h.customer_id = f.customer_id
+    WHERE h.order_date IS NOT NULL
+),
+retention AS (
+    SELECT cohort_month, months_since_first_purchase,
+           count(DISTINCT customer_id) AS active_customers
+    FROM dated WHERE months_since_first_purchase >= 0
+    GROUP BY cohort_month, months_since_first_purchase
+)"""
+
+COHORT_RETENTION_SQL = with_staging(_COHORT_CTES + "\nSELECT * FROM retention")
+
+RETENTION_RATE_SQL = with_staging(_COHORT_CTES + f"""
+SELECT r.cohort_month, r.months_since_first_purchase, r.active_customers,
+       s.active_customers AS cohort_size,
+       {S.percent('r.active_customers', 's.active_customers')} AS retention_pct
+FROM retention r
+LEFT JOIN retention s ON r.cohort_month = s.cohort_month AND s.months_since_first_purchase = 0
+""")
+
+COHORT_CUMULATIVE_VALUE_SQL = with_staging(_COHORT_CTES + f""",
+rev AS (
+    SELECT cohort_month, months_since_first_purchase, sum(order_revenue) AS revenue
+    FROM dated GROUP BY ALL
+),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM first_orders GROUP BY cohort_month),
+spine AS (
+    SELECT cohort_month, CAST(unnest(range(0, max(months_since_first_purchase) + 1)) AS INTEGER)
+               AS months_since_first_purchase
+    FROM rev GROUP BY cohort_month
+),
+cum AS (
+    SELECT s.cohort_month, s.months_since_first_purchase, z.cohort_size,
+           CAST(sum(coalesce(r.revenue, 0)) OVER (PARTITION BY s.cohort_month
+                ORDER BY s.months_since_first_purchase) AS DECIMAL(38,2)) AS cumulative_revenue
+    FROM spine s
+    LEFT JOIN rev r USING (cohort_month, months_since_first_purchase)
+    LEFT JOIN sizes z USING (cohort_month)
+)
+SELECT *, {S.money_per_count('cumulative_revenue', 'cohort_size')} AS value_per_customer FROM cum
+""")
+
+CUSTOMER_ACQUISITION_SQL = with_staging(_COHORT_CTES + """
+SELECT cohort_month, count(*) AS new_customers FROM first_orders GROUP BY cohort_month
+""")
+
+COHORT_HORIZON_SQL = with_staging(_COHORT_CTES + """
+SELECT strftime(cohort_month, '%Y-%m') AS cohort_label, months_since_first_purchase, active_customers
+FROM retention WHERE months_since_first_purchase <= 6
+""")
+
+COHORT_MATRIX_SQL = with_staging(_COHORT_CTES + "\nSELECT strftime(cohort_month, '%Y-%m') AS cohort_label, "
+    + ", ".join(
+        f"CAST(coalesce(sum(active_customers) FILTER (WHERE months_since_first_purchase = {k}), 0) "
+        f"AS BIGINT) AS month_{k}" for k in range(7))
+    + "\nFROM retention WHERE months_since_first_purchase <= 6 GROUP BY cohort_month")
+
+COHORTS_IN_ORDER_SQL = with_staging(_COHORT_CTES + """
+SELECT CAST(row_number() OVER (ORDER BY cohort_month, months_since_first_purchase) AS INTEGER)
+           AS position, cohort_month, months_since_first_purchase, active_customers
+FROM retention
+""")

@@ -7,10 +7,11 @@ customer id, order id and order line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentio.functions import expressions as X
+from retentio.functions import sqltext as S
 
 ORDER_COLUMNS = (
     "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
@@ -22,13 +23,14 @@ ORDER_COLUMNS = (
 def clean_customers(raw_customers: DataFrame) -> DataFrame:
     """One row per distinct customer row, renamed, with the full state name.
 
-    Identical re-sent rows collapse in a hash aggregate that de-duplicates on
-    the map side before the shuffle.
+    Identical re-sent rows collapse in a hash aggregate. Rows are clustered by
+    ``customer_id`` first: that one shuffle satisfies the de-duplication (its
+    keys include ``customer_id``) and every later join on ``customer_id``.
     """
     c = raw_customers.select(
         "customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city",
         "customer_state",
-    ).distinct()
+    ).repartition("customer_id").distinct()
     return c.select(
         "customer_id",
         "customer_unique_id",
@@ -42,19 +44,22 @@ def clean_customers(raw_customers: DataFrame) -> DataFrame:
 def current_orders(raw_orders: DataFrame, with_versions: bool = True) -> DataFrame:
     """Latest loaded version of every order, canceled ones included.
 
-    One aggregate keyed by ``order_id``: ``max_by`` keeps the row with the
-    greatest ``ingested_at`` and is combined partially before the shuffle, so
-    re-sent versions never travel twice. ``versions`` counts distinct load times.
+    ``row_number() = 1`` per ``order_id`` by ``ingested_at`` descending: Spark
+    plans it with a partial ``WindowGroupLimit`` before the shuffle, so only
+    each partition's latest version of an order travels. ``versions`` counts
+    distinct load times (rows equal in order id and load time are copies).
     """
-    cols = [c for c in ORDER_COLUMNS if c != "order_id"]
-    aggs = [F.max_by(F.struct(*cols), "ingested_at").alias("_latest")]
-    if with_versions:
-        aggs.append(F.count_distinct("ingested_at").alias("versions"))
-    out = raw_orders.groupBy("order_id").agg(*aggs)
-    keep = ["order_id"] + [F.col(f"_latest.{c}").alias(c) for c in cols]
-    if with_versions:
-        keep.append("versions")
-    return out.select(*keep)
+    latest_first = Window.partitionBy("order_id").orderBy(F.desc("ingested_at"))
+    if not with_versions:
+        ranked = raw_orders.withColumn("_rn", F.row_number().over(latest_first))
+        return ranked.where(F.col("_rn") == 1).select(*ORDER_COLUMNS)
+    ranked = raw_orders.select(
+        *ORDER_COLUMNS,
+        F.row_number().over(latest_first).alias("_rn"),
+        F.dense_rank().over(latest_first).alias("_dr"),
+    )
+    counted = ranked.withColumn("versions", F.max("_dr").over(Window.partitionBy("order_id")))
+    return counted.where(F.col("_rn") == 1).select(*ORDER_COLUMNS, F.col("versions").cast("bigint"))
 
 
 def clean_orders(raw_orders: DataFrame, excluded=("canceled",)) -> DataFrame:
@@ -120,3 +125,89 @@ def clean_ad_spend(raw_ad_spend: DataFrame) -> DataFrame:
         "clicks",
         X.ratio("spend_amount", "clicks").alias("cost_per_click"),
     )
+
+
+# Reference SQL (DuckDB) for the staging models, shared as CTEs by the
+# reference queries of every job built on them.
+STAGING_SQL = f"""
+stg_customers AS (
+    SELECT DISTINCT customer_id, customer_unique_id, customer_zip_code_prefix AS zip_code,
+           customer_city AS city, customer_state AS state_code,
+           {S.state_case('customer_state')} AS state
+    FROM raw_customers
+),
+cur_orders AS (
+    SELECT * FROM raw_orders
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) = 1
+),
+stg_orders AS (
+    SELECT order_id, customer_id, order_status AS status,
+           {S.parse_date('order_purchase_timestamp')} AS order_date,
+           {S.parse_date('order_delivered_customer_date')} AS delivered_date,
+           {S.parse_date('order_estimated_delivery_date')} AS estimated_delivery_date
+    FROM cur_orders
+    WHERE order_status <> 'canceled'
+),
+stg_lines AS (
+    SELECT DISTINCT order_id, order_item_id, product_id, seller_id, price, freight_value
+    FROM raw_order_items
+),
+stg_order_items AS (
+    SELECT order_id, order_item_id AS item_sequence, product_id, seller_id,
+           price AS item_price, freight_value AS shipping_cost,
+           price + freight_value AS total_item_revenue
+    FROM stg_lines
+),
+order_rev AS (
+    SELECT order_id, CAST(sum(total_item_revenue) AS DECIMAL(38,2)) AS order_revenue
+    FROM stg_order_items GROUP BY order_id
+),
+history AS (
+    SELECT c.customer_unique_id AS customer_id, o.order_id, o.order_date, o.status,
+           CAST(row_number() OVER (PARTITION BY c.customer_unique_id
+                                   ORDER BY o.order_date ASC NULLS LAST, o.order_id) AS INTEGER)
+               AS order_number,
+           CAST(coalesce(r.order_revenue, 0) AS DECIMAL(38,2)) AS order_revenue
+    FROM stg_orders o
+    LEFT JOIN stg_customers c ON o.customer_id = c.customer_id
+    LEFT JOIN order_rev r ON o.order_id = r.order_id
+),
+stg_ad_spend AS (
+    SELECT CASE WHEN length(date) = 10 THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END
+               AS spend_date,
+           channel, market, spend_amount, impressions, clicks,
+           {S.money_per_count('spend_amount', 'clicks')} AS cost_per_click
+    FROM raw_ad_spend
+)"""
+
+
+def with_staging(select: str) -> str:
+    """A full reference query: the staging CTEs followed by more CTEs or a SELECT."""
+    select = select.strip()
+    if select.upper().startswith("SELECT"):
+        return f"WITH {STAGING_SQL}\n{select}"
+    return f"WITH {STAGING_SQL},\n{select}"
+
+
+CLEAN_CUSTOMERS_SQL = with_staging("SELECT * FROM stg_customers")
+
+CLEAN_ORDERS_SQL = with_staging("SELECT * FROM stg_orders")
+
+CURRENT_ORDERS_SQL = with_staging("""
+SELECT o.order_id, o.customer_id, o.order_status, o.order_purchase_timestamp, o.order_approved_at,
+       o.order_delivered_carrier_date, o.order_delivered_customer_date,
+       o.order_estimated_delivery_date, o.ingested_at, v.versions
+FROM cur_orders o
+JOIN (SELECT order_id, count(DISTINCT ingested_at) AS versions FROM raw_orders GROUP BY order_id) v
+  ON o.order_id = v.order_id
+""")
+
+CLEAN_ORDER_ITEMS_SQL = with_staging("SELECT * FROM stg_order_items")
+
+CLEAN_PAYMENTS_SQL = """
+SELECT order_id, payment_sequential, payment_type, payment_installments AS installments,
+       payment_value AS payment_amount
+FROM raw_order_payments
+"""
+
+CLEAN_AD_SPEND_SQL = with_staging("SELECT * FROM stg_ad_spend")
