@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retentio.operators import channels, customers, history, markets, retention, staging
+from retentio.operators import (
+    channels, customers, geo, history, markets, payments, products, retention, reviews, staging,
+)
 from retentio.sources.raw import RawTables
 
 
@@ -210,3 +212,101 @@ def distinct_markets(spark: SparkSession, folder: str) -> DataFrame:
 
 def ad_calendar_grid(spark: SparkSession, folder: str) -> DataFrame:
     return channels.ad_calendar_grid(clean_ad_spend(spark, folder))
+
+
+# ---- products and sellers --------------------------------------------------
+
+def _lines(raw: RawTables) -> DataFrame:
+    return products.kept_lines(raw.orders, raw.items)
+
+
+def product_performance(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return products.product_performance(_lines(raw), raw.products)
+
+
+def category_revenue_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return products.category_revenue_monthly(_lines(raw), raw.products)
+
+
+def top_products_per_state(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return products.top_products_per_state(_lines(raw), staging.clean_customers(raw.customers))
+
+
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return products.basket_size_distribution(raw.orders, raw.items)
+
+
+def frequent_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return products.frequent_product_pairs(_lines(_raw(spark, folder)))
+
+
+def seller_performance(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return products.seller_performance(_lines(raw), raw.sellers)
+
+
+def seller_customer_flow(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return products.seller_customer_flow(_lines(raw), staging.clean_customers(raw.customers), raw.sellers)
+
+
+def approx_top_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    return products.approx_top_sellers(_raw(spark, folder).items)
+
+
+# ---- payments --------------------------------------------------------------
+
+def installment_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.installment_profile(_raw(spark, folder).payments)
+
+
+def payment_mix_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return payments.payment_mix_monthly(raw.orders, raw.payments)
+
+
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return payments.payment_reconciliation(raw.orders, raw.items, raw.payments)
+
+
+# ---- reviews ---------------------------------------------------------------
+
+def review_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.review_dedup(_raw(spark, folder).reviews)
+
+
+def duplicate_review_texts(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.duplicate_review_texts(_raw(spark, folder).reviews)
+
+
+def review_score_by_delay(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return reviews.review_score_by_delay(raw.orders, reviews.review_dedup(raw.reviews))
+
+
+def review_summary_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return reviews.review_summary_by_category(reviews.review_dedup(raw.reviews), raw.items, raw.products)
+
+
+# ---- geography -------------------------------------------------------------
+
+def zip_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    return geo.zip_centroids(_raw(spark, folder).geolocation)
+
+
+def order_distance(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return geo.order_distance(
+        _lines(raw), staging.clean_customers(raw.customers), raw.sellers, geo.zip_centroids(raw.geolocation)
+    )
+
+
+def city_name_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return geo.city_name_cleanup(geo.city_spellings(raw.customers, raw.sellers, raw.geolocation))
