@@ -62,14 +62,13 @@ def current_orders(raw_orders: DataFrame, with_versions: bool = True) -> DataFra
     return counted.where(F.col("_rn") == 1).select(*ORDER_COLUMNS, F.col("versions").cast("bigint"))
 
 
-def clean_orders(raw_orders: DataFrame, excluded=("canceled",)) -> DataFrame:
-    """Current orders without canceled ones, timestamps cut to dates.
+def kept_orders(current: DataFrame, excluded=("canceled",)) -> DataFrame:
+    """Current order versions without canceled ones, timestamps cut to dates.
 
     ``status != 'canceled'`` also drops a NULL status; other spellings such as
     ``CANCELED`` are kept, since matching is exact.
     """
-    cur = current_orders(raw_orders, with_versions=False)
-    return cur.where(~F.col("order_status").isin(*excluded)).select(
+    return current.where(~F.col("order_status").isin(*excluded)).select(
         "order_id",
         "customer_id",
         F.col("order_status").alias("status"),
@@ -79,6 +78,11 @@ def clean_orders(raw_orders: DataFrame, excluded=("canceled",)) -> DataFrame:
     )
 
 
+def clean_orders(raw_orders: DataFrame, excluded=("canceled",)) -> DataFrame:
+    """The current version of every order, canceled ones dropped, dates parsed."""
+    return kept_orders(current_orders(raw_orders, with_versions=False), excluded)
+
+
 def distinct_lines(raw_order_items: DataFrame) -> DataFrame:
     """Order lines with identical re-sent copies removed, clustered by order id.
 
@@ -211,3 +215,53 @@ FROM raw_order_payments
 """
 
 CLEAN_AD_SPEND_SQL = with_staging("SELECT * FROM stg_ad_spend")
+
+
+# Spark SQL of the five staging views over a raw database. Views store this
+# text and resolve the raw tables at query time, so a reload of the raw
+# tables shows through without rebuilding the views.
+_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?$"
+
+
+def _view_date(column: str) -> str:
+    return (f"CASE WHEN {column} RLIKE '{_TS_PATTERN}' "
+            f"THEN try_cast(substring({column}, 1, 10) AS DATE) END")
+
+
+STAGING_VIEWS: dict[str, str] = {
+    "stg_customers": """
+SELECT customer_id, customer_unique_id, customer_zip_code_prefix AS zip_code, customer_city AS city,
+       customer_state AS state_code, {state} AS state
+FROM (SELECT DISTINCT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city,
+                      customer_state FROM {raw}.raw_customers)""",
+    "stg_orders": f"""
+SELECT order_id, customer_id, order_status AS status,
+       {_view_date('order_purchase_timestamp')} AS order_date,
+       {_view_date('order_delivered_customer_date')} AS delivered_date,
+       {_view_date('order_estimated_delivery_date')} AS estimated_delivery_date
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS _rn
+      FROM {{raw}}.raw_orders)
+WHERE _rn = 1 AND order_status <> 'canceled'""",
+    "stg_order_items": """
+SELECT order_id, order_item_id AS item_sequence, product_id, seller_id, price AS item_price,
+       freight_value AS shipping_cost, price + freight_value AS total_item_revenue
+FROM (SELECT DISTINCT order_id, order_item_id, product_id, seller_id, price, freight_value
+      FROM {raw}.raw_order_items)""",
+    "stg_order_payments": """
+SELECT order_id, payment_sequential, payment_type, payment_installments AS installments,
+       payment_value AS payment_amount
+FROM {raw}.raw_order_payments""",
+    "stg_ad_spend": """
+SELECT CASE WHEN date RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}$' THEN try_cast(date AS DATE) END
+           AS spend_date,
+       channel, market, spend_amount, impressions, clicks,
+       CAST(round(CASE WHEN clicks <> 0
+                       THEN try_divide(CAST(spend_amount AS DECIMAL(28,2)), clicks) END, 2)
+            AS DECIMAL(38,2)) AS cost_per_click
+FROM {raw}.raw_ad_spend""",
+}
+
+
+def staging_view_sql(name: str, raw_database: str) -> str:
+    sql = STAGING_VIEWS[name].replace("{raw}", f"`{raw_database}`")
+    return sql.replace("{state}", S.state_case("customer_state"))

@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retentio.operators import (
-    channels, customers, geo, history, markets, payments, products, retention, reviews, staging,
+    channels, customers, geo, history, markets, payments, products, quality, retention, reviews,
+    staging,
 )
-from retentio.sources.raw import RawTables
+from retentio.plans import publishing
+from retentio.sources import export
+from retentio.sources.raw import RAW_TABLES, RawTables
 
 
 def _raw(spark: SparkSession, folder: str) -> RawTables:
@@ -64,12 +67,17 @@ def first_order_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return history.first_order_cohorts(_facts(_raw(spark, folder)))
 
 
-def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def _cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return retention.cohort_retention(_facts(_raw(spark, folder)))
 
 
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds and publishes ``marts.mart_cohort_retention``; returns the written rows."""
+    return publishing.publish_mart(_cohort_retention(spark, folder), "mart_cohort_retention")
+
+
 def retention_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return retention.retention_rate(cohort_retention(spark, folder))
+    return retention.retention_rate(_cohort_retention(spark, folder))
 
 
 def cohort_cumulative_value(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +89,7 @@ def customer_acquisition(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cohort_horizon(spark: SparkSession, folder: str) -> DataFrame:
-    return retention.cohort_horizon(cohort_retention(spark, folder))
+    return retention.cohort_horizon(_cohort_retention(spark, folder))
 
 
 def cohort_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +97,7 @@ def cohort_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cohorts_in_order(spark: SparkSession, folder: str) -> DataFrame:
-    return retention.cohorts_in_order(cohort_retention(spark, folder))
+    return retention.cohorts_in_order(_cohort_retention(spark, folder))
 
 
 # ---- persons ---------------------------------------------------------------
@@ -102,14 +110,19 @@ def customer_home_state(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_home_state(clean_customers(spark, folder))
 
 
-def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+def _repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
     return customers.repeat_purchase_rate(
         customer_lifetime_value(spark, folder), customer_home_state(spark, folder)
     )
 
 
+def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds and publishes ``marts.mart_repeat_purchase_rate``; returns the written rows."""
+    return publishing.publish_mart(_repeat_purchase_rate(spark, folder), "mart_repeat_purchase_rate")
+
+
 def states_by_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.states_by_repeat_rate(repeat_purchase_rate(spark, folder))
+    return customers.states_by_repeat_rate(_repeat_purchase_rate(spark, folder))
 
 
 def repeat_purchase_interval(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,16 +136,21 @@ def _market_facts(spark: SparkSession, folder: str) -> DataFrame:
     return markets.market_order_facts(raw.orders, raw.customers, raw.items)
 
 
-def market_performance(spark: SparkSession, folder: str) -> DataFrame:
+def _market_performance(spark: SparkSession, folder: str) -> DataFrame:
     return markets.market_performance(_market_facts(spark, folder))
 
 
+def market_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds and publishes ``marts.mart_market_performance``; returns the written rows."""
+    return publishing.publish_mart(_market_performance(spark, folder), "mart_market_performance")
+
+
 def closed_months(spark: SparkSession, folder: str) -> DataFrame:
-    return markets.closed_months(market_performance(spark, folder))
+    return markets.closed_months(_market_performance(spark, folder))
 
 
 def markets_by_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return markets.markets_by_month_revenue(market_performance(spark, folder))
+    return markets.markets_by_month_revenue(_market_performance(spark, folder))
 
 
 def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,11 +174,11 @@ def top_market_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_state_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return markets.running_state_revenue(market_performance(spark, folder))
+    return markets.running_state_revenue(_market_performance(spark, folder))
 
 
 def monthly_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
-    return markets.monthly_revenue_growth(market_performance(spark, folder))
+    return markets.monthly_revenue_growth(_market_performance(spark, folder))
 
 
 def delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,32 +200,37 @@ def channel_daily_performance(spark: SparkSession, folder: str) -> DataFrame:
     return channels.channel_daily_performance(clean_ad_spend(spark, folder))
 
 
-def channel_return_on_spend(spark: SparkSession, folder: str) -> DataFrame:
+def _channel_return_on_spend(spark: SparkSession, folder: str) -> DataFrame:
     return channels.channel_return_on_spend(channel_daily_performance(spark, folder))
 
 
+def channel_return_on_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds and publishes ``marts.mart_channel_ltv``; returns the written rows."""
+    return publishing.publish_mart(_channel_return_on_spend(spark, folder), "mart_channel_ltv")
+
+
 def channel_click_through(spark: SparkSession, folder: str) -> DataFrame:
-    return channels.channel_click_through(channel_return_on_spend(spark, folder))
+    return channels.channel_click_through(_channel_return_on_spend(spark, folder))
 
 
 def channels_by_roas(spark: SparkSession, folder: str) -> DataFrame:
-    return channels.channels_by_roas(channel_return_on_spend(spark, folder))
+    return channels.channels_by_roas(_channel_return_on_spend(spark, folder))
 
 
 def channel_market_filter(spark: SparkSession, folder: str, market: str | None = None) -> DataFrame:
-    return channels.channel_market_filter(channel_return_on_spend(spark, folder), market)
+    return channels.channel_market_filter(_channel_return_on_spend(spark, folder), market)
 
 
 def channel_mean_roas(spark: SparkSession, folder: str) -> DataFrame:
-    return channels.channel_mean_roas(channel_return_on_spend(spark, folder))
+    return channels.channel_mean_roas(_channel_return_on_spend(spark, folder))
 
 
 def channel_mean_cost(spark: SparkSession, folder: str) -> DataFrame:
-    return channels.channel_mean_cost(channel_return_on_spend(spark, folder))
+    return channels.channel_mean_cost(_channel_return_on_spend(spark, folder))
 
 
 def distinct_markets(spark: SparkSession, folder: str) -> DataFrame:
-    return channels.distinct_markets(channel_return_on_spend(spark, folder))
+    return channels.distinct_markets(_channel_return_on_spend(spark, folder))
 
 
 def ad_calendar_grid(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,3 +333,85 @@ def order_distance(spark: SparkSession, folder: str) -> DataFrame:
 def city_name_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     return geo.city_name_cleanup(geo.city_spellings(raw.customers, raw.sellers, raw.geolocation))
+
+
+# ---- quality ---------------------------------------------------------------
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged customer rows without a city."""
+    return quality.check_not_null(clean_customers(spark, folder), "city")
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Person ids that repeat among staged customers."""
+    return quality.check_unique(clean_customers(spark, folder), "customer_unique_id")
+
+
+def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged order statuses outside the documented list."""
+    from retentio.functions.expressions import ACCEPTED_STATUSES
+
+    return quality.check_accepted_values(clean_orders(spark, folder), "status", ACCEPTED_STATUSES)
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Evaluates the declared checks and publishes ``quality.column_checks``."""
+    return publishing.write_quality_report(publishing.quality_models(_raw(spark, folder)))
+
+
+def _raw_frames(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    raw = _raw(spark, folder)
+    return {t: raw.table(t) for t in RAW_TABLES}
+
+
+def raw_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.raw_profile(_raw_frames(spark, folder))
+
+
+def duplicate_row_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_row_report(_raw_frames(spark, folder))
+
+
+def referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.referential_integrity(_raw_frames(spark, folder))
+
+
+def order_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes valid and quarantined orders; returns each order's verdict and reasons."""
+    return publishing.write_order_quarantine(_raw(spark, folder))
+
+
+# ---- loading and publishing ------------------------------------------------
+
+def raw_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the nine raw files of ``folder`` into database ``raw``."""
+    return export.raw_ingest(spark, folder)
+
+
+def staging_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads ``folder`` into ``raw`` and publishes the staging views over it."""
+    export.raw_ingest(spark, folder)
+    return publishing.staging_build(spark)
+
+
+def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuilds the four marts in database ``marts`` from ``folder``."""
+    return publishing.publish_marts(spark, _raw(spark, folder))
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return publishing.full_refresh(spark, folder)
+
+
+MART_REVENUE_BY_STATE_SQL = """
+SELECT market, CAST(sum(total_revenue) AS DECIMAL(38,2)) AS revenue, sum(total_orders) AS orders,
+       count(*) AS months
+FROM marts.mart_market_performance
+GROUP BY market
+"""
+
+
+def mart_sql_query(spark: SparkSession, folder: str, sql: str = MART_REVENUE_BY_STATE_SQL) -> DataFrame:
+    """Publishes the marts from ``folder``, then runs ``sql`` over them with result reuse."""
+    publishing.publish_marts(spark, _raw(spark, folder))
+    return publishing.mart_sql_query(spark, sql)
