@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retentio.functions import expressions as X
 from retentio.functions import sqltext as S
+from retentio.operators import staging
+from retentio.operators.history import number_orders
 from retentio.operators.retention import positioned
+from retentio.operators.sequence import sequence_number
 from retentio.operators.staging import with_staging
 
 
@@ -151,3 +154,139 @@ SELECT CAST(b.order_date - a.order_date AS INTEGER) AS gap_days, count(*) AS per
 FROM dated a JOIN dated b ON a.customer_id = b.customer_id AND a.rn = 1 AND b.rn = 2
 GROUP BY 1
 """)
+
+
+def rfm_scores(facts: DataFrame, buckets: int = 256) -> DataFrame:
+    """Recency, frequency and monetary scores 1 to 5 for every known person.
+
+    A score is 1 + floor(5 * k / n) where k counts persons with a strictly
+    larger recency (or strictly smaller frequency or spend) and n counts all
+    persons, so ties share a score. The counts come from ``rank_counts``,
+    which ranks the whole table exactly without a single-partition window.
+    """
+    from retentio.operators.ranking import rank_counts
+
+    clv = customer_lifetime_value(facts).where(F.col("customer_unique_id").isNotNull())
+    as_of = facts.select(F.max("order_date")).scalar()
+    people = clv.select(
+        "customer_unique_id",
+        F.date_diff(as_of, F.col("last_order_date")).cast("int").alias("recency_days"),
+        F.col("total_orders").alias("frequency"),
+        F.col("lifetime_value").alias("monetary"),
+    )
+    n = people.select(F.count(F.lit(1))).scalar()
+
+    def score(k: str) -> Column:
+        return (F.lit(1) + F.floor(F.lit(5) * F.col(k) / n)).cast("int")
+
+    r = rank_counts(people, "recency_days", buckets).select("recency_days", F.col("larger").alias("_r"))
+    f = rank_counts(people, "frequency", buckets).select("frequency", F.col("smaller").alias("_f"))
+    m = rank_counts(people, "monetary", buckets).select("monetary", F.col("smaller").alias("_m"))
+    j = people.join(r, "recency_days", "left").join(f, "frequency", "left").join(m, "monetary", "left")
+    return j.select(
+        "customer_unique_id", "recency_days", "frequency", "monetary",
+        score("_r").alias("r_score"), score("_f").alias("f_score"), score("_m").alias("m_score"),
+    )
+
+
+def dated_orders_with_state(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """Each known person's dated kept orders in sequence, with the order's own state code."""
+    orders = staging.clean_orders(raw_orders)
+    cust = staging.clean_customers(raw_customers).select("customer_id", "customer_unique_id", "state_code")
+    j = orders.join(cust, "customer_id", "left").select(
+        F.col("customer_unique_id").alias("customer_id"), "order_id", "order_date", "state_code"
+    )
+    numbered = number_orders(j)
+    return numbered.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+
+
+def person_state_history(dated: DataFrame) -> DataFrame:
+    """Per person, one row per unbroken run of orders from the same state.
+
+    Dated orders come first in a person's numbering, so the previous dated
+    order is ``order_number - 1``; runs are found with equi-joins on
+    (person, number) and numbered with the bucketed sequence number, so a
+    very active person never lands in one task.
+    """
+    o = dated.select(
+        F.col("customer_id").alias("customer_unique_id"), "order_number", "order_date", "state_code"
+    )
+    prev = o.select(
+        "customer_unique_id", (F.col("order_number") + 1).alias("order_number"),
+        F.col("state_code").alias("_prev_state"), F.lit(True).alias("_has_prev"),
+    )
+    marked = o.join(prev, ["customer_unique_id", "order_number"], "left")
+    starts = marked.where(
+        F.col("_has_prev").isNull() | ~F.col("state_code").eqNullSafe(F.col("_prev_state"))
+    ).select("customer_unique_id", "order_number", "order_date", "state_code")
+    runs = sequence_number(
+        starts, keys=["customer_unique_id"],
+        buckets=[("_blk", (F.col("order_number") / 4096).cast("int"))],
+        within_bucket=[F.col("order_number")], name="run_number",
+    )
+    following = runs.select(
+        "customer_unique_id", (F.col("run_number") - 1).alias("run_number"),
+        F.col("order_date").alias("valid_to"), F.col("order_number").alias("_next_start"),
+    )
+    totals = o.groupBy("customer_unique_id").agg(F.max("order_number").alias("_last"))
+    j = runs.join(following, ["customer_unique_id", "run_number"], "left").join(totals, "customer_unique_id")
+    end = F.coalesce(F.col("_next_start"), F.col("_last") + 1)
+    return j.select(
+        "customer_unique_id", "run_number", "state_code",
+        F.col("order_date").alias("valid_from"), "valid_to",
+        (end - F.col("order_number")).cast("bigint").alias("orders"),
+        F.col("valid_to").isNull().alias("is_current"),
+    )
+
+
+RFM_SCORES_SQL = with_staging(_CLV_CTES + """,
+p AS (
+    SELECT customer_unique_id,
+           CAST((SELECT max(order_date) FROM history) - last_order_date AS INTEGER) AS recency_days,
+           total_orders AS frequency, lifetime_value AS monetary
+    FROM clv WHERE customer_unique_id IS NOT NULL
+),
+r AS (
+    SELECT *, (SELECT count(*) FROM p) AS n,
+           rank() OVER (ORDER BY recency_days DESC NULLS LAST) - 1 AS larger_r,
+           rank() OVER (ORDER BY frequency) - 1 AS smaller_f,
+           rank() OVER (ORDER BY monetary) - 1 AS smaller_m
+    FROM p
+)
+SELECT customer_unique_id, recency_days, frequency, monetary,
+       CAST(CASE WHEN recency_days IS NOT NULL THEN 1 + (5 * larger_r) // n END AS INTEGER) AS r_score,
+       CAST(1 + (5 * smaller_f) // n AS INTEGER) AS f_score,
+       CAST(1 + (5 * smaller_m) // n AS INTEGER) AS m_score
+FROM r
+""")
+
+PERSON_STATE_HISTORY_SQL = with_staging("""
+o AS (
+    SELECT c.customer_unique_id, o.order_id, o.order_date, c.state_code,
+           row_number() OVER (PARTITION BY c.customer_unique_id
+                              ORDER BY o.order_date ASC NULLS LAST, o.order_id) AS n
+    FROM stg_orders o LEFT JOIN stg_customers c ON o.customer_id = c.customer_id
+),
+d AS (
+    SELECT *, lag(state_code) OVER w AS prev_state, lag(n) OVER w AS prev_n FROM o
+    WHERE customer_unique_id IS NOT NULL AND order_date IS NOT NULL
+    WINDOW w AS (PARTITION BY customer_unique_id ORDER BY n)
+),
+g AS (
+    SELECT *, sum(CASE WHEN prev_n IS NULL OR state_code IS DISTINCT FROM prev_state THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY customer_unique_id ORDER BY n) AS run_number
+    FROM d
+),
+runs AS (
+    SELECT customer_unique_id, CAST(run_number AS INTEGER) AS run_number, any_value(state_code) AS state_code,
+           min(order_date) FILTER (WHERE n = (SELECT min(n) FROM g g2
+               WHERE g2.customer_unique_id = g.customer_unique_id AND g2.run_number = g.run_number))
+               AS valid_from,
+           count(*) AS orders
+    FROM g GROUP BY customer_unique_id, run_number
+)
+SELECT r.customer_unique_id, r.run_number, r.state_code, r.valid_from, nx.valid_from AS valid_to, r.orders,
+       nx.valid_from IS NULL AS is_current
+FROM runs r LEFT JOIN runs nx
+  ON nx.customer_unique_id = r.customer_unique_id AND nx.run_number = r.run_number + 1
+""")

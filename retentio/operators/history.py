@@ -107,3 +107,9 @@ CUSTOMER_ORDER_HISTORY_SQL = with_staging("SELECT * FROM history")
 FIRST_ORDER_COHORTS_SQL = with_staging(f"""
 SELECT customer_id, {S.month('order_date')} AS cohort_month FROM history WHERE order_number = 1
 """)
+
+RESOLVE_CUSTOMER_IDENTITY_SQL = with_staging("""
+SELECT o.*, c.customer_unique_id FROM stg_orders o LEFT JOIN stg_customers c ON o.customer_id = c.customer_id
+""")
+
+ORDER_SEQUENCE_SQL = with_staging("SELECT customer_id, order_id, order_date, order_number FROM history")

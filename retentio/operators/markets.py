@@ -319,3 +319,10 @@ FROM stg_orders o LEFT JOIN stg_customers c ON o.customer_id = c.customer_id
 WHERE o.order_date IS NOT NULL AND o.delivered_date IS NOT NULL
 GROUP BY 1, 2
 """)
+
+MARKET_ORDER_FACTS_SQL = with_staging("""
+SELECT o.order_id, c.customer_unique_id, c.state, o.order_date, r.order_revenue
+FROM stg_orders o JOIN stg_customers c ON o.customer_id = c.customer_id
+LEFT JOIN order_rev r ON o.order_id = r.order_id
+WHERE c.state IS NOT NULL
+""")

@@ -231,3 +231,9 @@ SELECT CAST(row_number() OVER (ORDER BY cohort_month, months_since_first_purchas
            AS position, cohort_month, months_since_first_purchase, active_customers
 FROM retention
 """)
+
+COHORT_ACTIVITY_SQL = with_staging(_COHORT_CTES + f"""
+SELECT DISTINCT customer_id, cohort_month, {S.month('h.order_date')} AS order_month, months_since_first_purchase
+FROM dated JOIN (SELECT customer_id, order_date FROM history WHERE order_date IS NOT NULL) h USING (customer_id)
+WHERE {S.month_diff('cohort_month', S.month('h.order_date'))} = months_since_first_purchase
+""")

@@ -63,6 +63,28 @@ def customer_order_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.customer_order_history(raw.orders, raw.customers, raw.items)
 
 
+def resolve_customer_identity(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept orders with their person (NULL when the order has no customer row)."""
+    raw = _raw(spark, folder)
+    orders = staging.clean_orders(raw.orders)
+    joined = history.orders_with_person(orders, staging.clean_customers(raw.customers))
+    return joined.select(*orders.columns, "customer_unique_id")
+
+
+def order_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept orders numbered per person by date, NULL dates last, ties by order id."""
+    return history.number_orders(_facts(_raw(spark, folder))).select(
+        "customer_id", "order_id", "order_date", "order_number"
+    )
+
+
+def cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each known person's active months with their cohort month and month offset."""
+    return retention.cohort_activity(_facts(_raw(spark, folder))).select(
+        "customer_id", "cohort_month", "order_month", "months_since_first_purchase"
+    )
+
+
 def first_order_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return history.first_order_cohorts(_facts(_raw(spark, folder)))
 
@@ -116,6 +138,11 @@ def _repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def dedupe_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per person from the smallest customer id: the home city and state."""
+    return customers.customer_home_state(clean_customers(spark, folder))
+
+
 def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Builds and publishes ``marts.mart_repeat_purchase_rate``; returns the written rows."""
     return publishing.publish_mart(_repeat_purchase_rate(spark, folder), "mart_repeat_purchase_rate")
@@ -129,6 +156,15 @@ def repeat_purchase_interval(spark: SparkSession, folder: str) -> DataFrame:
     return customers.repeat_purchase_interval(_facts(_raw(spark, folder)))
 
 
+def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.rfm_scores(_facts(_raw(spark, folder)))
+
+
+def person_state_history(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return customers.person_state_history(customers.dated_orders_with_state(raw.orders, raw.customers))
+
+
 # ---- markets ---------------------------------------------------------------
 
 def _market_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,6 +176,11 @@ def _market_performance(spark: SparkSession, folder: str) -> DataFrame:
     return markets.market_performance(_market_facts(spark, folder))
 
 
+def market_order_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept orders with their own state, person and (not defaulted) revenue."""
+    return _market_facts(spark, folder)
+
+
 def market_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Builds and publishes ``marts.mart_market_performance``; returns the written rows."""
     return publishing.publish_mart(_market_performance(spark, folder), "mart_market_performance")
