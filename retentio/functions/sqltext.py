@@ -1,8 +1,8 @@
-"""Helpers that write plain SQL for the reference queries kept beside each job.
+"""Helpers that write the expected-result SQL kept beside each job.
 
-The reference queries state each job's result in SQL that DuckDB can run
+Those queries state each job's result in SQL that DuckDB can run
 over the same raw tables, registered as views under their table names.
-Tests compare every job with its reference query. Money is compared
+Tests compare every job with its query. Money is compared
 exactly, so ratios are rounded with integer arithmetic here rather than
 through floating point.
 """

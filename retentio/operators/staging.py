@@ -131,8 +131,8 @@ def clean_ad_spend(raw_ad_spend: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the staging models, shared as CTEs by the
-# reference queries of every job built on them.
+# Expected-result SQL (DuckDB) for the staging models, shared as CTEs by the
+# expected-result queries of every job built on them.
 STAGING_SQL = f"""
 stg_customers AS (
     SELECT DISTINCT customer_id, customer_unique_id, customer_zip_code_prefix AS zip_code,
@@ -186,7 +186,7 @@ stg_ad_spend AS (
 
 
 def with_staging(select: str) -> str:
-    """A full reference query: the staging CTEs followed by more CTEs or a SELECT."""
+    """A full expected-result query: the staging CTEs followed by more CTEs or a SELECT."""
     select = select.strip()
     if select.upper().startswith("SELECT"):
         return f"WITH {STAGING_SQL}\n{select}"

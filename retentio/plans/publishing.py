@@ -194,7 +194,7 @@ def _count_sql(label: str, name: str, source: str) -> str:
     return f"SELECT '{name}' AS {label}, count(*) AS rows FROM {source}"
 
 
-def _reference_sql():
+def _count_report_sql():
     from retentio.operators.channels import _CHANNEL_CTES
     from retentio.operators.customers import _REPEAT_CTES
     from retentio.operators.markets import _MARKET_CTES
@@ -219,4 +219,4 @@ def _reference_sql():
             staging.with_staging(mart_ctes + "\n" + everything))
 
 
-RAW_INGEST_SQL, STAGING_BUILD_SQL, PUBLISH_MARTS_SQL, FULL_REFRESH_SQL = _reference_sql()
+RAW_INGEST_SQL, STAGING_BUILD_SQL, PUBLISH_MARTS_SQL, FULL_REFRESH_SQL = _count_report_sql()
