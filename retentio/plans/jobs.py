@@ -456,3 +456,47 @@ def mart_sql_query(spark: SparkSession, folder: str, sql: str = MART_REVENUE_BY_
     """Publishes the marts from ``folder``, then runs ``sql`` over them with result reuse."""
     publishing.publish_marts(spark, _raw(spark, folder))
     return publishing.mart_sql_query(spark, sql)
+
+
+# ---- models ----------------------------------------------------------------
+
+def _order_features(raw: RawTables) -> DataFrame:
+    from retentio.operators import models
+
+    return models.order_features(raw.orders, raw.items, raw.payments)
+
+
+def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    from retentio.operators import models
+
+    return models.customer_segments_kmeans(_facts(_raw(spark, folder)))
+
+
+def review_score_model(spark: SparkSession, folder: str) -> DataFrame:
+    from retentio.operators import models
+
+    raw = _raw(spark, folder)
+    return models.review_score_model(_order_features(raw), reviews.review_dedup(raw.reviews))
+
+
+def repeat_buyer_model(spark: SparkSession, folder: str) -> DataFrame:
+    from retentio.operators import models
+
+    raw = _raw(spark, folder)
+    return models.repeat_buyer_model(_facts(raw), _order_features(raw))
+
+
+def delivery_delay_model(spark: SparkSession, folder: str) -> DataFrame:
+    from retentio.operators import models
+
+    raw = _raw(spark, folder)
+    return models.delivery_delay_model(
+        _order_features(raw), staging.clean_customers(raw.customers), raw.sellers, _lines(raw),
+        order_distance(spark, folder),
+    )
+
+
+def review_text_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    from retentio.operators import models
+
+    return models.review_text_sentiment(_raw(spark, folder).reviews)
