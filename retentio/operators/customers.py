@@ -10,7 +10,7 @@ from retentio.functions import sqltext as S
 from retentio.operators import staging
 from retentio.operators.history import number_orders
 from retentio.operators.retention import positioned
-from retentio.operators.sequence import sequence_number
+from retentio.operators.sequence import materialize, sequence_number
 from retentio.operators.staging import with_staging
 
 
@@ -174,6 +174,7 @@ def rfm_scores(facts: DataFrame, buckets: int = 256) -> DataFrame:
         F.col("total_orders").alias("frequency"),
         F.col("lifetime_value").alias("monetary"),
     )
+    people = materialize(people)
     n = people.select(F.count(F.lit(1))).scalar()
 
     def score(k: str) -> Column:
@@ -208,9 +209,9 @@ def person_state_history(dated: DataFrame) -> DataFrame:
     (person, number) and numbered with the bucketed sequence number, so a
     very active person never lands in one task.
     """
-    o = dated.select(
+    o = materialize(dated.select(
         F.col("customer_id").alias("customer_unique_id"), "order_number", "order_date", "state_code"
-    )
+    ))
     prev = o.select(
         "customer_unique_id", (F.col("order_number") + 1).alias("order_number"),
         F.col("state_code").alias("_prev_state"), F.lit(True).alias("_has_prev"),

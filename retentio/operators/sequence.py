@@ -11,7 +11,8 @@ order id). It counts rows per (key, bucket) with a map-side combined
 aggregate, turns the counts into per-bucket offsets with a window over the
 small count table, and numbers rows inside each (key, bucket) partition.
 The result equals the plain window's row number, but no task sees more than
-one bucket of a key.
+one bucket of a key. The input is read twice (counts and rows), so it is
+materialized once first.
 """
 
 from __future__ import annotations
@@ -22,6 +23,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several readers in one plan.
+
+    With a checkpoint folder set on the session (``spark.checkpoint.dir``)
+    this is a reliable checkpoint, which also cuts the lineage and survives
+    lost executors; otherwise a persisted copy.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
+
+
 def sequence_number(
     df: DataFrame,
     keys: Sequence[str],
@@ -36,7 +49,7 @@ def sequence_number(
     that share a bucket. Keys and buckets are matched NULL-safely.
     """
     bnames = [b for b, _ in buckets]
-    staged = df.select("*", *[e.alias(b) for b, e in buckets])
+    staged = materialize(df.select("*", *[e.alias(b) for b, e in buckets]))
     group = list(keys) + bnames
     counts = staged.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
     before = (
