@@ -15,7 +15,7 @@ from retentio.operators import (
 )
 from retentio.plans import publishing
 from retentio.sources import export
-from retentio.sources.raw import RAW_TABLES, RawTables
+from retentio.sources.raw import RAW_SCHEMAS, RAW_TABLES, RawTables
 
 
 def _raw(spark: SparkSession, folder: str) -> RawTables:
@@ -424,6 +424,23 @@ def order_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- loading and publishing ------------------------------------------------
 
+def csv_scan(spark: SparkSession, folder: str, table: str = "raw_order_reviews") -> DataFrame:
+    """Round trip of one raw table through a CSV export: written, then read back typed.
+
+    Review comments carry quotes, blanks and line breaks, so they exercise
+    the quoting and multi-line parsing. The export goes to a new folder under
+    the session's warehouse.
+    """
+    import uuid
+
+    from retentio.sources import catalog
+
+    path = f"{catalog.warehouse_root(spark)}/_exports/{table}-{uuid.uuid4().hex}"
+    export.write_csv_export(_raw(spark, folder).table(table), path)
+    return export.csv_scan(spark, path, RAW_SCHEMAS[table], multiline=table in export.MULTILINE_TABLES,
+                           null_token=export.NULL_TOKEN)
+
+
 def raw_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Loads the nine raw files of ``folder`` into database ``raw``."""
     return export.raw_ingest(spark, folder)

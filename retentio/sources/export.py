@@ -23,9 +23,19 @@ MULTILINE_TABLES = frozenset({"raw_order_reviews"})
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             multiline: bool = False) -> DataFrame:
-    """A headed CSV file with doubled-quote escapes, typed by ``schema`` when given."""
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multiline)
+             multiline: bool = False, null_token: str | None = None) -> DataFrame:
+    """A headed CSV file with doubled-quote escapes, typed by ``schema`` when given.
+
+    Outer blanks are kept. Without ``null_token`` an empty field is NULL;
+    with it, only that token is NULL and empty text stays empty.
+    """
+    reader = (
+        spark.read.option("header", True).option("escape", '"').option("multiLine", multiline)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", "")
+    )
+    if null_token is not None:
+        reader = reader.option("nullValue", null_token)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
     else:
@@ -98,3 +108,19 @@ def raw_ingest(spark: SparkSession, folder: str, database: str = "raw", fmt: str
                root: str | None = None) -> DataFrame:
     """Load the nine raw export files of ``folder`` into ``database``."""
     return manifest_ingest(spark, export_manifest(folder, fmt), database, fmt, root)
+
+
+NULL_TOKEN = "\\N"
+
+
+def write_csv_export(df: DataFrame, path: str, null_token: str = NULL_TOKEN) -> str:
+    """Write ``df`` as a headed CSV export: every field quoted, quotes doubled, NULL as ``null_token``."""
+    (df.write.mode("errorifexists").option("header", True).option("escape", '"')
+       .option("quoteAll", True).option("emptyValue", '""').option("nullValue", null_token)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .csv(path))
+    return path
+
+
+# Expected result of exporting raw_order_reviews to CSV and reading it back.
+CSV_SCAN_SQL = "SELECT * FROM raw_order_reviews"
