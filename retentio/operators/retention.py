@@ -110,6 +110,31 @@ def cohort_cumulative_value(facts: DataFrame) -> DataFrame:
     ).withColumn("value_per_customer", X.ratio("cumulative_revenue", "cohort_size"))
 
 
+def daily_revenue_moving_average(facts: DataFrame, window_days: int = 7) -> DataFrame:
+    """Daily kept-order revenue and a trailing ``window_days`` average over calendar days.
+
+    Every day from the first to the last order date has a row. Instead of a
+    window over the whole calendar in one task, each day's revenue is sent to
+    the ``window_days`` days whose average it enters and summed there.
+    """
+    dated = facts.where(F.col("order_date").isNotNull())
+    daily = dated.groupBy(F.col("order_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("order_revenue").alias("revenue")
+    )
+    span = dated.agg(F.min("order_date").alias("_first"), F.max("order_date").alias("_last"))
+    calendar = span.select(F.explode(F.sequence("_first", "_last")).alias("day"))
+    spread = daily.select(
+        F.explode(F.sequence(F.col("day"), F.date_add("day", window_days - 1))).alias("day"), "revenue"
+    ).groupBy("day").agg(F.sum("revenue").alias("_trailing"))
+    out = calendar.join(daily, "day", "left").join(spread, "day", "left")
+    return out.select(
+        "day",
+        F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),
+        X.money(F.coalesce(F.col("revenue"), F.lit(0))).alias("revenue"),
+        X.ratio(F.coalesce(F.col("_trailing"), F.lit(0)), F.lit(window_days)).alias("ma_7"),
+    )
+
+
 def customer_acquisition(cohorts: DataFrame) -> DataFrame:
     """New persons per month: persons whose first kept order fell in that month."""
     return (
@@ -237,3 +262,23 @@ SELECT DISTINCT customer_id, cohort_month, {S.month('h.order_date')} AS order_mo
 FROM dated JOIN (SELECT customer_id, order_date FROM history WHERE order_date IS NOT NULL) h USING (customer_id)
 WHERE {S.month_diff('cohort_month', S.month('h.order_date'))} = months_since_first_purchase
 """)
+
+DAILY_REVENUE_MOVING_AVERAGE_SQL = with_staging(f"""
+d AS (
+    SELECT order_date AS day, count(*) AS orders, sum(order_revenue) AS revenue
+    FROM history WHERE order_date IS NOT NULL GROUP BY 1
+),
+cal AS (
+    SELECT CAST(t.day AS DATE) AS day
+    FROM (SELECT min(order_date) AS a, max(order_date) AS b FROM history) s,
+         generate_series(s.a, s.b, INTERVAL 1 DAY) t(day)
+),
+j AS (
+    SELECT c.day, coalesce(d.orders, 0) AS orders, CAST(coalesce(d.revenue, 0) AS DECIMAL(38,2)) AS revenue
+    FROM cal c LEFT JOIN d ON c.day = d.day
+)
+SELECT day, orders, revenue,
+       {S.money_per_count('sum(revenue) OVER (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)', '7')}
+           AS ma_7
+FROM j
+""")

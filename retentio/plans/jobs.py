@@ -106,6 +106,10 @@ def cohort_cumulative_value(spark: SparkSession, folder: str) -> DataFrame:
     return retention.cohort_cumulative_value(_facts(_raw(spark, folder)))
 
 
+def daily_revenue_moving_average(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.daily_revenue_moving_average(_facts(_raw(spark, folder)))
+
+
 def customer_acquisition(spark: SparkSession, folder: str) -> DataFrame:
     return retention.customer_acquisition(first_order_cohorts(spark, folder))
 
