@@ -7,18 +7,23 @@ order-independent, which makes the streaming jobs exactly-once in effect:
 Structured Streaming replays an unfinished micro-batch after a restart, and
 the replay leaves the table as it was.
 
-Each merge publishes a new committed version of the target (see
-``retentio.sources.catalog``), so a stop mid-write never leaves a half
-table under the name.
+The store is merge-on-read: a merge appends the batch as a committed delta
+(cost of the batch, not of the table), readers reduce base plus deltas to
+the newest version per order, and every few batches the deltas are
+compacted into a new base snapshot. Folders without ``_SUCCESS`` are
+interrupted writes and are never read.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from retentio.functions import expressions as X
 from retentio.operators import staging
 from retentio.sources import catalog
 from retentio.sources.raw import RAW_SCHEMAS, RawTables
@@ -32,15 +37,80 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*ORDER_COLUMNS)
 
 
-def upsert_orders(batch: DataFrame, database: str, name: str, root: str | None = None) -> DataFrame:
-    """Merge ``batch`` into ``database.name``; returns the new table as written."""
+def _store_folder(spark: SparkSession, database: str, name: str, root: str | None) -> str:
+    return catalog.table_folder(spark, database, name, root)
+
+
+def _deltas(spark: SparkSession, folder: str) -> list[str]:
+    """Committed delta folders of a store, oldest first."""
+    return catalog.committed_versions(spark, f"{folder}/_delta", prefix="d")
+
+
+def _stamp(path: str) -> int:
+    return int(path.rstrip("/").rsplit("/", 1)[-1][1:21])
+
+
+def _live_parts(spark: SparkSession, folder: str) -> tuple[str | None, list[str]]:
+    """The newest base snapshot and the deltas written after it."""
+    bases = catalog.committed_versions(spark, folder)
+    base = bases[-1] if bases else None
+    since = _stamp(base) if base else -1
+    return base, [d for d in _deltas(spark, folder) if _stamp(d) > since]
+
+
+def read_versions(spark: SparkSession, database: str, name: str, root: str | None = None) -> DataFrame | None:
+    """Every stored order version of a store (base and deltas), not yet reduced to the newest."""
+    folder = _store_folder(spark, database, name, root)
+    base, deltas = _live_parts(spark, folder)
+    parts = ([base] if base else []) + deltas
+    if not parts:
+        return None
+    return spark.read.schema(RAW_SCHEMAS["raw_orders"]).parquet(*parts)
+
+
+def read_current(spark: SparkSession, database: str, name: str, root: str | None = None) -> DataFrame | None:
+    """The current orders of a store: newest version per order over the base and its deltas."""
+    rows = read_versions(spark, database, name, root)
+    return None if rows is None else latest_versions(rows)
+
+
+def _register_view(spark: SparkSession, database: str, name: str, parts: list[str]) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    cols = ", ".join(ORDER_COLUMNS)
+    union = " UNION ALL ".join(f"SELECT {cols} FROM parquet.`{p}`" for p in parts)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT {cols} FROM ("
+        f"SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS _rn "
+        f"FROM ({union})) WHERE _rn = 1"
+    )
+
+
+def upsert_orders(batch: DataFrame, database: str, name: str, root: str | None = None,
+                  batch_key: str | None = None, compact_every: int = 16) -> DataFrame:
+    """Merge ``batch`` into the current-orders store ``database.name``; returns the current table.
+
+    Merge-on-read: the batch is appended as a small committed delta, so a
+    merge costs the batch, not the table. Readers take the newest version per
+    order over the last base snapshot and the deltas after it; every
+    ``compact_every`` deltas the store is compacted into a new base. A delta
+    named by ``batch_key`` is written once: a replayed batch is skipped, and
+    without a key a replay only adds identical rows, which reading collapses.
+    """
     spark = batch.sparkSession
-    current = catalog.open_table(spark, database, name, root)
-    rows = batch.select(*ORDER_COLUMNS)
-    if current is not None:
-        rows = current.select(*ORDER_COLUMNS).unionByName(rows)
-    version = catalog.publish(latest_versions(rows), database, name, root)
-    return spark.read.parquet(version)
+    folder = _store_folder(spark, database, name, root)
+    done = {d.rsplit("-", 1)[-1] for d in _deltas(spark, folder)} if batch_key else set()
+    if batch_key is None or batch_key not in done:
+        tag = batch_key or uuid.uuid4().hex[:12]
+        delta = f"{folder}/_delta/d{time.time_ns():020d}-{tag}"
+        batch.select(*ORDER_COLUMNS).write.mode("errorifexists").parquet(delta)
+    base, deltas = _live_parts(spark, folder)
+    if len(deltas) >= compact_every:
+        current = read_current(spark, database, name, root)
+        snapshot = f"{folder}/v{_stamp(deltas[-1]):020d}-{uuid.uuid4().hex[:8]}"
+        current.write.mode("errorifexists").parquet(snapshot)
+        base, deltas = snapshot, []
+    _register_view(spark, database, name, ([base] if base else []) + deltas)
+    return read_current(spark, database, name, root)
 
 
 def source_key(folder: str) -> str:
@@ -58,10 +128,10 @@ def order_upsert(spark: SparkSession, folder: str, database: str = "orders",
     raw = RawTables(spark, folder).orders
     name = f"current_orders_{source_key(folder)}"
     years = [r[0] for r in raw.select(F.year("ingested_at").alias("y")).distinct().collect()]
-    result = catalog.open_table(spark, database, name, root)
+    result = read_current(spark, database, name, root)
     for y in sorted(years, key=lambda v: (v is None, v), reverse=True):
         cond = F.year("ingested_at").isNull() if y is None else F.year("ingested_at") == y
-        result = upsert_orders(raw.where(cond), database, name, root)
+        result = upsert_orders(raw.where(cond), database, name, root, batch_key=f"year{y}")
     return result
 
 
@@ -82,8 +152,10 @@ def run_intake(spark: SparkSession, source: str, database: str, name: str, check
     Restarting with the same checkpoint resumes after the last committed
     micro-batch; files already applied are not read again.
     """
+    stream = source_key(checkpoint)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_orders(batch, database, name, root)
+        upsert_orders(batch, database, name, root, batch_key=f"{stream}b{batch_id}")
 
     q = (
         order_stream(spark, source, pattern).writeStream
@@ -93,7 +165,7 @@ def run_intake(spark: SparkSession, source: str, database: str, name: str, check
         .start()
     )
     q.awaitTermination()
-    return catalog.open_table(spark, database, name, root)
+    return read_current(spark, database, name, root)
 
 
 def order_intake_stream(spark: SparkSession, folder: str, database: str = "orders") -> DataFrame:
@@ -125,23 +197,18 @@ def run_daily_stream(spark: SparkSession, source: str, customers: DataFrame, dat
     moves its order to a new day, a canceled one removes it from its day.
     """
     orders_name = f"{name}_orders"
-
-    def kept_days(table: DataFrame | None, ids: DataFrame) -> DataFrame | None:
-        if table is None:
-            return None
-        k = staging.kept_orders(table).join(ids, "order_id", "left_semi")
-        return k.where(F.col("order_date").isNotNull()).select(F.col("order_date").alias("_day"))
+    stream = source_key(checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         ids = batch.select("order_id").distinct()
-        before = catalog.open_table(spark, database, orders_name, root)
-        old_days = kept_days(before, ids)
-        after = upsert_orders(batch, database, orders_name, root)
-        touched = kept_days(after, ids)
-        if old_days is not None:
-            touched = touched.unionByName(old_days)
-        touched = touched.distinct()
+        after = upsert_orders(batch, database, orders_name, root, batch_key=f"{stream}b{batch_id}")
+        # Every stored version of the batch's orders names a day that may change:
+        # the day an order leaves, the day it joins, on a first run or a replay alike.
+        versions = read_versions(spark, database, orders_name, root).join(ids, "order_id", "left_semi")
+        touched = versions.select(
+            X.text_to_date("order_purchase_timestamp").alias("_day")
+        ).where(F.col("_day").isNotNull()).distinct()
         fresh = daily_counts(after, customers, touched)
         previous = catalog.open_table(spark, database, name, root)
         if previous is not None:

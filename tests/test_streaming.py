@@ -79,3 +79,21 @@ def test_daily_stream_moves_late_and_canceled_orders(spark, sf001):
     out = intake.run_daily_stream(spark, source, customers, "test_orders", name, checkpoint)
     expected = duck_over(sf001).execute(intake.DAILY_ORDERS_STREAM_SQL).fetchall()
     assert_same_rows(out, expected)
+
+
+def test_compaction_and_replayed_batches(spark, sf001):
+    from retentio.sources import catalog
+
+    raw = read_raw(spark, sf001, "raw_orders")
+    name = "compact_" + intake.source_key(sf001 + "/compact")
+    for i in range(5):
+        part = raw.where(F.pmod(F.xxhash64("order_id", "ingested_at"), F.lit(5)) == i)
+        intake.upsert_orders(part, "test_orders", name, batch_key=f"b{i}", compact_every=2)
+    replay = raw.where(F.pmod(F.xxhash64("order_id", "ingested_at"), F.lit(5)) == 3)
+    out = intake.upsert_orders(replay, "test_orders", name, batch_key="b3", compact_every=2)
+    folder = catalog.table_folder(spark, "test_orders", name)
+    assert catalog.committed_versions(spark, folder)
+    assert len(catalog.committed_versions(spark, folder + "/_delta", prefix="d")) == 5
+    expected = duck_over(sf001).execute(intake.ORDER_UPSERT_SQL).fetchall()
+    assert_same_rows(out, expected)
+    assert_same_rows(spark.table(f"test_orders.{name}"), expected)
