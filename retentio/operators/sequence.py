@@ -11,8 +11,7 @@ order id). It counts rows per (key, bucket) with a map-side combined
 aggregate, turns the counts into per-bucket offsets with a window over the
 small count table, and numbers rows inside each (key, bucket) partition.
 The result equals the plain window's row number, but no task sees more than
-one bucket of a key. The input is read twice (counts and rows), so it is
-materialized once first.
+one bucket of a key.
 """
 
 from __future__ import annotations
@@ -46,23 +45,32 @@ def sequence_number(
 
     ``buckets`` are (name, expression) pairs whose lexicographic order, with
     NULL last, must agree with the full ordering; ``within_bucket`` orders rows
-    that share a bucket. Keys and buckets are matched NULL-safely.
+    that share a bucket. Keys and buckets may be NULL.
+
+    Rows are hash-partitioned once by a struct of key and bucket (struct
+    equality treats NULL fields as equal). The per-bucket counts, the join
+    with their offsets and the final numbering all reuse that one shuffle;
+    only the small count table moves again.
     """
     bnames = [b for b, _ in buckets]
-    staged = materialize(df.select("*", *[e.alias(b) for b, e in buckets]))
     group = list(keys) + bnames
-    counts = staged.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
+    staged = df.select(
+        "*", F.struct(*[F.col(k) for k in keys], *[e.alias(b) for b, e in buckets]).alias("_grp")
+    ).repartition("_grp")
+    # Counting a struct of every column (never NULL, so it counts rows) keeps
+    # this branch's input identical to the row branch's, so Spark computes
+    # and shuffles the input once and reuses that exchange for both.
+    every = F.struct(*[F.col(c) for c in staged.columns])
+    counts = staged.groupBy("_grp").agg(F.count(every).alias("_rows"))
     before = (
-        Window.partitionBy(*keys)
-        .orderBy(*[F.asc_nulls_last(b) for b in bnames])
+        Window.partitionBy(*[F.col(f"_grp.{k}") for k in keys])
+        .orderBy(*[F.asc_nulls_last(f"_grp.{b}") for b in bnames])
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     offsets = counts.select(
-        *[F.col(g).alias(f"_o_{g}") for g in group],
-        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
+        "_grp", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
     )
-    cond = [staged[g].eqNullSafe(offsets[f"_o_{g}"]) for g in group]
-    joined = staged.join(offsets, on=cond, how="inner")
-    inner = Window.partitionBy(*group).orderBy(*within_bucket)
+    joined = staged.join(offsets, "_grp", "inner")
+    inner = Window.partitionBy("_grp").orderBy(*within_bucket)
     out = joined.withColumn(name, (F.row_number().over(inner) + F.col("_offset")).cast("int"))
-    return out.drop(*bnames, "_offset", *[f"_o_{g}" for g in group])
+    return out.drop("_grp", "_offset")
