@@ -135,6 +135,61 @@ def daily_revenue_moving_average(facts: DataFrame, window_days: int = 7) -> Data
     )
 
 
+UNATTRIBUTED = "unattributed"
+
+
+def acquisition_channel_shares(ad_spend: DataFrame) -> DataFrame:
+    """Per day and channel: the channel's share of that day's clicks over all ad markets.
+
+    Rows with an unparsed date or a NULL channel carry no attribution; a
+    calendar-sized table (days x channels).
+    """
+    daily = (
+        ad_spend.where(F.col("spend_date").isNotNull() & F.col("channel").isNotNull())
+        .groupBy("spend_date", "channel").agg(F.sum("clicks").alias("_clicks"))
+    )
+    total = daily.groupBy("spend_date").agg(F.sum("_clicks").alias("_day_clicks"))
+    return daily.join(total, "spend_date").where(F.col("_day_clicks") > 0).select(
+        F.col("spend_date").alias("acquired_on"), "channel",
+        (F.col("_clicks") / F.col("_day_clicks")).alias("weight"),
+    )
+
+
+def retention_by_channel(facts: DataFrame, ad_spend: DataFrame) -> DataFrame:
+    """Cohort retention split by acquisition channel, with time-based fractional attribution.
+
+    The export links no person to a channel, so each known person is credited
+    to the ad channels in proportion to the clicks each channel bought on the
+    day of the person's first dated order (all ad markets together); persons
+    acquired on a day without clicks go to ``unattributed``. Summed over
+    channels, attributed counts equal the plain cohort retention counts.
+    """
+    people = (
+        facts.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("customer_id").agg(F.min("order_date").alias("acquired_on"))
+    )
+    shares = acquisition_channel_shares(ad_spend)
+    credited = people.join(shares, "acquired_on", "left").select(
+        "customer_id",
+        F.coalesce(F.col("channel"), F.lit(UNATTRIBUTED)).alias("channel"),
+        F.coalesce(F.col("weight"), F.lit(1.0)).alias("weight"),
+    )
+    act = cohort_activity(facts).where(F.col("months_since_first_purchase") >= 0)
+    j = act.join(credited, "customer_id")
+    counts = j.groupBy("channel", "cohort_month", "months_since_first_purchase").agg(
+        F.sum("weight").alias("attributed_customers")
+    )
+    size = counts.where(F.col("months_since_first_purchase") == 0).select(
+        "channel", "cohort_month", F.col("attributed_customers").alias("cohort_customers")
+    )
+    out = counts.join(size, ["channel", "cohort_month"], "left")
+    return out.select(
+        "channel", "cohort_month", "months_since_first_purchase", "attributed_customers",
+        "cohort_customers",
+        F.round(F.col("attributed_customers") * 100 / F.col("cohort_customers"), 2).alias("retention_pct"),
+    )
+
+
 def customer_acquisition(cohorts: DataFrame) -> DataFrame:
     """New persons per month: persons whose first kept order fell in that month."""
     return (

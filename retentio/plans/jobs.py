@@ -106,6 +106,12 @@ def cohort_cumulative_value(spark: SparkSession, folder: str) -> DataFrame:
     return retention.cohort_cumulative_value(_facts(_raw(spark, folder)))
 
 
+def retention_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort retention split by acquisition channel (clicks-share attribution by acquisition day)."""
+    raw = _raw(spark, folder)
+    return retention.retention_by_channel(_facts(raw), staging.clean_ad_spend(raw.ad_spend))
+
+
 def daily_revenue_moving_average(spark: SparkSession, folder: str) -> DataFrame:
     return retention.daily_revenue_moving_average(_facts(_raw(spark, folder)))
 
