@@ -190,6 +190,37 @@ def rfm_scores(facts: DataFrame, buckets: int = 256) -> DataFrame:
     )
 
 
+def customer_order_gaps(dated: DataFrame) -> DataFrame:
+    """Distribution of days between consecutive dated kept orders of a person.
+
+    Consecutive means neighbouring order numbers; the pairs come from an
+    equi-join on (person, number), so a very active person is spread over
+    many tasks.
+    """
+    o = dated.select("customer_id", "order_number", "order_date")
+    nxt = o.select(
+        "customer_id", (F.col("order_number") - 1).alias("order_number"),
+        F.col("order_date").alias("_next_date"),
+    )
+    pairs = o.join(nxt, ["customer_id", "order_number"])
+    return pairs.groupBy(
+        F.date_diff("_next_date", "order_date").cast("int").alias("gap_days")
+    ).agg(F.count(F.lit(1)).alias("pairs"))
+
+
+def cohort_retention_by_state(facts: DataFrame, home: DataFrame) -> DataFrame:
+    """Cohort retention counts per home state (full name; no home state is a NULL group)."""
+    from retentio.operators.retention import cohort_activity
+
+    act = cohort_activity(facts).where(F.col("months_since_first_purchase") >= 0)
+    j = act.join(
+        home.select(F.col("customer_unique_id").alias("customer_id"), "state"), "customer_id", "left"
+    )
+    return j.groupBy("state", "cohort_month", "months_since_first_purchase").agg(
+        F.count("customer_id").alias("active_customers")
+    )
+
+
 def dated_orders_with_state(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """Each known person's dated kept orders in sequence, with the order's own state code."""
     orders = staging.clean_orders(raw_orders)
@@ -291,3 +322,28 @@ SELECT r.customer_unique_id, r.run_number, r.state_code, r.valid_from, nx.valid_
 FROM runs r LEFT JOIN runs nx
   ON nx.customer_unique_id = r.customer_unique_id AND nx.run_number = r.run_number + 1
 """)
+
+CUSTOMER_ORDER_GAPS_SQL = with_staging("""
+d AS (
+    SELECT customer_id, order_date, order_number FROM history
+    WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+)
+SELECT CAST(b.order_date - a.order_date AS INTEGER) AS gap_days, count(*) AS pairs
+FROM d a JOIN d b ON a.customer_id = b.customer_id AND b.order_number = a.order_number + 1
+GROUP BY 1
+""")
+
+
+def _cohort_by_state_sql() -> str:
+    from retentio.operators.retention import _COHORT_CTES
+
+    return with_staging(_COHORT_CTES + ",\n" + _CLV_CTES.strip() + """
+SELECT h.state, d.cohort_month, d.months_since_first_purchase,
+       count(DISTINCT d.customer_id) AS active_customers
+FROM dated d LEFT JOIN home h ON d.customer_id = h.customer_unique_id
+WHERE d.months_since_first_purchase >= 0
+GROUP BY 1, 2, 3
+""")
+
+
+COHORT_RETENTION_BY_STATE_SQL = _cohort_by_state_sql()

@@ -77,6 +77,20 @@ def review_summary_by_category(reviews: DataFrame, raw_order_items: DataFrame,
     )
 
 
+def seller_review_scores(reviews: DataFrame, raw_order_items: DataFrame) -> DataFrame:
+    """Per seller: reviews of orders they shipped lines for, mean score and share of scores <= 2.
+
+    An order with lines from several sellers counts once for each of them.
+    """
+    order_sellers = staging.distinct_lines(raw_order_items).select("order_id", "seller_id").distinct()
+    j = reviews.select("order_id", "review_score").join(order_sellers, "order_id", "inner")
+    return j.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg(F.col("review_score").cast("double")).alias("mean_score"),
+        F.avg(F.when(F.col("review_score") <= 2, 1.0).otherwise(0.0)).alias("low_share"),
+    )
+
+
 _DEDUP_CTE = """
 rev AS (
     SELECT DISTINCT order_id, review_id, review_score, review_comment_title, review_comment_message,
@@ -125,3 +139,11 @@ SELECT oc.category, count(*) AS reviews, avg(CAST(d.review_score AS DOUBLE)) AS
 FROM dedup d JOIN oc ON d.order_id = oc.order_id
 GROUP BY oc.category
 """)
+
+SELLER_REVIEW_SCORES_SQL = with_staging(_DEDUP_CTE + """,
+os AS (SELECT DISTINCT order_id, seller_id FROM stg_lines)
+SELECT os.seller_id, count(*) AS reviews, avg(CAST(d.review_score AS DOUBLE)) AS mean_score,
+       avg(CASE WHEN d.review_score <= 2 THEN 1.0 ELSE 0.0 END) AS low_share
+FROM dedup d JOIN os ON d.order_id = os.order_id
+GROUP BY os.seller_id
+""")

@@ -170,6 +170,15 @@ def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     return customers.rfm_scores(_facts(_raw(spark, folder)))
 
 
+def customer_order_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return customers.customer_order_gaps(customers.dated_orders_with_state(raw.orders, raw.customers))
+
+
+def cohort_retention_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.cohort_retention_by_state(_facts(_raw(spark, folder)), customer_home_state(spark, folder))
+
+
 def person_state_history(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     return customers.person_state_history(customers.dated_orders_with_state(raw.orders, raw.customers))
@@ -363,6 +372,11 @@ def review_score_by_delay(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.review_score_by_delay(raw.orders, reviews.review_dedup(raw.reviews))
 
 
+def seller_review_scores(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return reviews.seller_review_scores(reviews.review_dedup(raw.reviews), raw.items)
+
+
 def review_summary_by_category(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     return reviews.review_summary_by_category(reviews.review_dedup(raw.reviews), raw.items, raw.products)
