@@ -77,12 +77,18 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def state_name(code: str | Column, names: dict[str, str] | None = None) -> Column:
-    """Full state name for a code; matching is exact, unknown codes pass through."""
+def state_name(code: str, names: dict[str, str] | None = None) -> Column:
+    """Full state name for the code in column ``code``; matching is exact, unknown codes pass through.
+
+    Built as one SQL CASE expression, so the whole mapping costs a single
+    call into the JVM when the plan is built.
+    """
     names = STATE_NAMES if names is None else names
-    lookup = F.create_map(*[F.lit(x) for kv in names.items() for x in kv])
-    c = col(code)
-    return F.coalesce(F.try_element_at(lookup, c), c)
+    quoted = f"`{code}`"
+    whens = " ".join(
+        "WHEN '{}' THEN '{}'".format(k.replace("'", "''"), v.replace("'", "''")) for k, v in names.items()
+    )
+    return F.expr(f"CASE {quoted} {whens} ELSE {quoted} END")
 
 
 def text_to_date(text: str | Column) -> Column:
