@@ -91,12 +91,15 @@ def basket_size_distribution(raw_orders: DataFrame, raw_order_items: DataFrame)
     )
 
 
-def frequent_product_pairs(lines: DataFrame, min_orders: int = 3) -> DataFrame:
+def frequent_product_pairs(lines: DataFrame, min_orders: int = 3, block_size: int = 512) -> DataFrame:
     """Unordered pairs of different products bought together in at least ``min_orders`` orders.
 
     A pair can only be frequent if both products are, so products are first
-    reduced to those in at least ``min_orders`` orders; the per-order
-    self-join then only pairs frequent products of the same order.
+    reduced to those in at least ``min_orders`` orders. Pairs are then made
+    per order, with large baskets split into blocks of about ``block_size``
+    products: each (order, block, block) combination is its own join key, so
+    no task pairs more than two blocks of one basket. Ordinary baskets are a
+    single block. Every unordered pair is counted exactly once per order.
     """
     baskets = lines.select("order_id", "product_id").distinct()
     frequent = (
@@ -104,9 +107,27 @@ def frequent_product_pairs(lines: DataFrame, min_orders: int = 3) -> DataFrame:
         .where(F.col("_n") >= min_orders).select("product_id")
     )
     kept = baskets.join(frequent, "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+    sizes = kept.groupBy("order_id").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("int").alias("_blocks")
+    )
+    blocked = kept.join(sizes, "order_id").withColumn(
+        "_blk", F.pmod(F.xxhash64("product_id"), F.col("_blocks")).cast("int")
+    )
+    others = F.sequence(F.lit(0), F.col("_blocks") - 1)
+    left = blocked.select(
+        "order_id", F.col("_blk").alias("_i"), F.explode(others).alias("_j"),
+        F.col("product_id").alias("_a"),
+    ).where(F.col("_i") <= F.col("_j"))
+    right = blocked.select(
+        "order_id", F.explode(others).alias("_i"), F.col("_blk").alias("_j"),
+        F.col("product_id").alias("_b"),
+    ).where(F.col("_i") <= F.col("_j"))
+    pairs = left.join(right, ["order_id", "_i", "_j"]).where(
+        ((F.col("_i") == F.col("_j")) & (F.col("_a") < F.col("_b")))
+        | ((F.col("_i") < F.col("_j")) & (F.col("_a") != F.col("_b")))
+    ).select(
+        F.least("_a", "_b").alias("product_a"), F.greatest("_a", "_b").alias("product_b")
+    )
     return (
         pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
         .where(F.col("orders") >= min_orders)

@@ -104,3 +104,26 @@ def test_channel_attribution_sums_to_cohort_retention(spark, sf001):
     assert set(got) == set(want)
     assert all(abs(got[k] - want[k]) < 1e-6 for k in want)
     assert split.where(F.col("attributed_customers") < 0).count() == 0
+
+
+def test_blocked_pairs_equal_plain_pairs(spark):
+    from itertools import combinations
+
+    from retentio.operators.products import frequent_product_pairs
+
+    # Made-up baskets: one huge order split into many blocks, plus small ones.
+    rows = [("big", f"p{i:03d}") for i in range(60)]
+    rows += [(f"o{k}", f"p{(k * 7 + j) % 60:03d}") for k in range(40) for j in range(4)]
+    rows += [("o1", "p001"), ("o1", "p001")]
+    df = spark.createDataFrame(rows, "order_id string, product_id string")
+    got = {(r[0], r[1]): r[2] for r in frequent_product_pairs(df, min_orders=2, block_size=7).collect()}
+    baskets: dict = {}
+    for o, p in rows:
+        baskets.setdefault(o, set()).add(p)
+    counts: dict = {}
+    for ps in baskets.values():
+        for a, b in combinations(sorted(ps), 2):
+            counts[(a, b)] = counts.get((a, b), 0) + 1
+    items = {p: sum(p in ps for ps in baskets.values()) for ps in baskets.values() for p in ps}
+    want = {k: v for k, v in counts.items() if v >= 2 and items[k[0]] >= 2 and items[k[1]] >= 2}
+    assert got == want
