@@ -94,10 +94,6 @@ def publish(df: DataFrame, database: str, name: str, root: str | None = None,
     return version
 
 
-def read_version(spark: SparkSession, version: str) -> DataFrame:
-    return spark.read.parquet(version)
-
-
 def open_table(spark: SparkSession, database: str, name: str, root: str | None = None) -> DataFrame | None:
     """The newest committed version of a published table, or None if there is none.
 
