@@ -69,7 +69,13 @@ def register(spark: SparkSession, database: str, name: str, location: str) -> No
     """Point ``database.name`` at a committed version (create or switch)."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
     full = f"{_quote(database)}.{_quote(name)}"
-    if spark.catalog.tableExists(f"{database}.{name}"):
+    exists = spark.catalog.tableExists(f"{database}.{name}")
+    if exists and spark.table(full).schema != spark.read.parquet(location).schema:
+        # A new version with other columns: the entry is recreated, since
+        # switching the location would keep the old column list.
+        spark.sql(f"DROP TABLE {full}")
+        exists = False
+    if exists:
         spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
         spark.catalog.refreshTable(f"{database}.{name}")
     else:

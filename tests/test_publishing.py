@@ -79,3 +79,11 @@ def test_mart_sql_reuses_until_rebuild(spark, sf001):
     b = publishing.mart_sql_query(spark, sql)
     assert b is not a
     assert a.collect() == b.collect()
+
+
+def test_new_columns_reach_the_catalog(spark):
+    catalog.publish(spark.range(3), "test_db", "evolving")
+    catalog.publish(spark.range(4).withColumnRenamed("id", "n").selectExpr("n", "n * 2 AS twice"),
+                    "test_db", "evolving")
+    assert spark.table("test_db.evolving").columns == ["n", "twice"]
+    assert spark.table("test_db.evolving").count() == 4
