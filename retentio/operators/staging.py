@@ -23,14 +23,13 @@ ORDER_COLUMNS = (
 def clean_customers(raw_customers: DataFrame) -> DataFrame:
     """One row per distinct customer row, renamed, with the full state name.
 
-    Identical re-sent rows collapse in a hash aggregate. Rows are clustered by
-    ``customer_id`` first: that one shuffle satisfies the de-duplication (its
-    keys include ``customer_id``) and every later join on ``customer_id``.
+    Identical re-sent rows collapse in a hash aggregate that de-duplicates on
+    the map side, so even a mass of copies of one row never reaches one task.
     """
     c = raw_customers.select(
         "customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city",
         "customer_state",
-    ).repartition("customer_id").distinct()
+    ).distinct()
     return c.select(
         "customer_id",
         "customer_unique_id",
@@ -84,14 +83,13 @@ def clean_orders(raw_orders: DataFrame, excluded=("canceled",)) -> DataFrame:
 
 
 def distinct_lines(raw_order_items: DataFrame) -> DataFrame:
-    """Order lines with identical re-sent copies removed, clustered by order id.
+    """Order lines with identical re-sent copies removed.
 
-    The explicit hash partitioning on ``order_id`` satisfies both the
-    de-duplication (its keys include ``order_id``) and every later per-order
-    aggregate or join, so the largest table is shuffled once.
+    The de-duplication is a hash aggregate that also runs on the map side, so
+    copies collapse before any shuffle, however many there are of one line.
     """
     cols = ["order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"]
-    return raw_order_items.select(*cols).repartition("order_id").distinct()
+    return raw_order_items.select(*cols).distinct()
 
 
 def clean_order_items(raw_order_items: DataFrame) -> DataFrame:
