@@ -74,3 +74,13 @@ def test_repartitioning_changes_nothing(spark, sf001):
     h1 = history.customer_order_history(raw.orders, raw.customers, raw.items)
     h2 = history.customer_order_history(shuffled.orders, shuffled.customers, shuffled.items)
     assert normalized_rows(h1.collect()) == normalized_rows(h2.collect())
+
+
+def test_sequence_number_shuffles_its_input_once(spark, sf001):
+    plan = _final_plan(jobs.customer_order_history(spark, sf001))
+    assert "ReusedExchange" in plan
+
+
+def test_top_k_per_state_limits_before_the_shuffle(spark, sf001):
+    plan = _final_plan(jobs.top_products_per_state(spark, sf001))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
