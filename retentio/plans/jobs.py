@@ -25,26 +25,32 @@ def _raw(spark: SparkSession, folder: str) -> RawTables:
 # ---- staging -------------------------------------------------------------
 
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct customer row, renamed, with the full state name."""
     return staging.clean_customers(_raw(spark, folder).customers)
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of every order, canceled ones dropped, dates parsed."""
     return staging.clean_orders(_raw(spark, folder).orders)
 
 
 def current_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest loaded version of every order, canceled ones included."""
     return staging.current_orders(_raw(spark, folder).orders)
 
 
 def clean_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per order line; item revenue is price plus freight (NULL if either is)."""
     return staging.clean_order_items(_raw(spark, folder).items)
 
 
 def clean_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments with four columns kept and two renamed; nothing filtered."""
     return staging.clean_payments(_raw(spark, folder).payments)
 
 
 def clean_ad_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily ad spend with a parsed date and cost per click; repeats kept."""
     return staging.clean_ad_spend(_raw(spark, folder).ad_spend)
 
 
@@ -55,10 +61,12 @@ def _facts(raw: RawTables) -> DataFrame:
 
 
 def order_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per order: the sum of price plus freight over its distinct lines."""
     return history.order_revenue(_raw(spark, folder).items)
 
 
 def customer_order_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each kept order with its person, its sequence number and its revenue."""
     raw = _raw(spark, folder)
     return history.customer_order_history(raw.orders, raw.customers, raw.items)
 
@@ -86,6 +94,7 @@ def cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_order_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each person's cohort: the month of their first kept order (NULL person included)."""
     return history.first_order_cohorts(_facts(_raw(spark, folder)))
 
 
@@ -99,10 +108,12 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retention_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention as a percentage of the cohort's size (its offset-0 count)."""
     return retention.retention_rate(_cohort_retention(spark, folder))
 
 
 def cohort_cumulative_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative revenue per acquired person, per cohort and month offset."""
     return retention.cohort_cumulative_value(_facts(_raw(spark, folder)))
 
 
@@ -113,32 +124,39 @@ def retention_by_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_revenue_moving_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily kept-order revenue and a trailing ``window_days`` average over calendar days."""
     return retention.daily_revenue_moving_average(_facts(_raw(spark, folder)))
 
 
 def customer_acquisition(spark: SparkSession, folder: str) -> DataFrame:
+    """New persons per month: persons whose first kept order fell in that month."""
     return retention.customer_acquisition(first_order_cohorts(spark, folder))
 
 
 def cohort_horizon(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention rows up to ``max_offset`` months, labelled ``yyyy-MM``."""
     return retention.cohort_horizon(_cohort_retention(spark, folder))
 
 
 def cohort_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort by offset matrix, zero-filled; ``month_0`` .. ``month_{max_offset}`` always present."""
     return retention.cohort_matrix(cohort_horizon(spark, folder))
 
 
 def cohorts_in_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention rows numbered by cohort month, then offset."""
     return retention.cohorts_in_order(_cohort_retention(spark, folder))
 
 
 # ---- persons ---------------------------------------------------------------
 
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Per person: orders, first and last order date, lifetime revenue and a repeat flag."""
     return customers.customer_lifetime_value(_facts(_raw(spark, folder)))
 
 
 def customer_home_state(spark: SparkSession, folder: str) -> DataFrame:
+    """One city and state per person, from the person's smallest customer id."""
     return customers.customer_home_state(clean_customers(spark, folder))
 
 
@@ -159,27 +177,33 @@ def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def states_by_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeat-rate rows ranked by rate (NULL first), then state (NULL last)."""
     return customers.states_by_repeat_rate(_repeat_purchase_rate(spark, folder))
 
 
 def repeat_purchase_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """Distribution of days between a person's first and second dated kept order."""
     return customers.repeat_purchase_interval(_facts(_raw(spark, folder)))
 
 
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and monetary scores 1 to 5 for every known person."""
     return customers.rfm_scores(_facts(_raw(spark, folder)))
 
 
 def customer_order_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Distribution of days between consecutive dated kept orders of a person."""
     raw = _raw(spark, folder)
     return customers.customer_order_gaps(customers.dated_orders_with_state(raw.orders, raw.customers))
 
 
 def cohort_retention_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort retention counts per home state (full name; no home state is a NULL group)."""
     return customers.cohort_retention_by_state(_facts(_raw(spark, folder)), customer_home_state(spark, folder))
 
 
 def person_state_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per person, one row per unbroken run of orders from the same state."""
     raw = _raw(spark, folder)
     return customers.person_state_history(customers.dated_orders_with_state(raw.orders, raw.customers))
 
@@ -206,57 +230,70 @@ def market_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def closed_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows earlier than the latest month of the whole table (an uncorrelated scalar subquery)."""
     return markets.closed_months(_market_performance(spark, folder))
 
 
 def markets_by_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Market rows numbered by month (NULL last), revenue descending (NULL first), market."""
     return markets.markets_by_month_revenue(_market_performance(spark, folder))
 
 
 def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """The overview cards, formulas as the dashboard defines them."""
     return markets.overview_kpis(closed_months(spark, folder))
 
 
 def top_markets_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The k states with the most revenue over closed months (all-NULL sums count 0)."""
     return markets.top_markets_by_revenue(closed_months(spark, folder))
 
 
 def top_markets_by_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The k states with the most orders over closed months."""
     return markets.top_markets_by_orders(closed_months(spark, folder))
 
 
 def top_markets_by_aov(spark: SparkSession, folder: str) -> DataFrame:
+    """The k states with the highest unweighted mean of monthly average order value."""
     return markets.top_markets_by_aov(closed_months(spark, folder))
 
 
 def top_market_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue of the top-k revenue states."""
     return markets.top_market_trend(closed_months(spark, folder))
 
 
 def running_state_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state, revenue summed over months up to each month (NULL counts 0)."""
     return markets.running_state_revenue(_market_performance(spark, folder))
 
 
 def monthly_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Company-wide monthly revenue and growth over the previous calendar month."""
     return markets.monthly_revenue_growth(_market_performance(spark, folder))
 
 
 def delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer state and month: delivered orders, on-time and late counts, mean days."""
     raw = _raw(spark, folder)
     return markets.delivery_performance(raw.orders, raw.customers)
 
 
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct persons per state and month with mergeable HLL sketches."""
     return markets.approx_distinct_customers(_market_facts(spark, folder))
 
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile order value per state."""
     return markets.approx_order_value_quantiles(_market_facts(spark, folder))
 
 
 # ---- ad channels -----------------------------------------------------------
 
 def channel_daily_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per staged ad-spend row: measures renamed, modelled revenue, ``total_orders`` 0."""
     return channels.channel_daily_performance(clean_ad_spend(spark, folder))
 
 
@@ -270,30 +307,37 @@ def channel_return_on_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def channel_click_through(spark: SparkSession, folder: str) -> DataFrame:
+    """Click-through rate in percent from summed clicks and impressions."""
     return channels.channel_click_through(_channel_return_on_spend(spark, folder))
 
 
 def channels_by_roas(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel rows numbered by return on spend (NULL first), channel, market."""
     return channels.channels_by_roas(_channel_return_on_spend(spark, folder))
 
 
 def channel_market_filter(spark: SparkSession, folder: str, market: str | None = None) -> DataFrame:
+    """Channel rows for one ad market (exact match), or all rows when ``market`` is None."""
     return channels.channel_market_filter(_channel_return_on_spend(spark, folder), market)
 
 
 def channel_mean_roas(spark: SparkSession, folder: str) -> DataFrame:
+    """Per non-NULL channel, the unweighted mean of return on spend over markets."""
     return channels.channel_mean_roas(_channel_return_on_spend(spark, folder))
 
 
 def channel_mean_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Per non-NULL channel, the unweighted mean of spend per click over markets."""
     return channels.channel_mean_cost(_channel_return_on_spend(spark, folder))
 
 
 def distinct_markets(spark: SparkSession, folder: str) -> DataFrame:
+    """The ad markets present, as written."""
     return channels.distinct_markets(_channel_return_on_spend(spark, folder))
 
 
 def ad_calendar_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """The full day x channel x market grid with supplied spend laid on it."""
     return channels.ad_calendar_grid(clean_ad_spend(spark, folder))
 
 
@@ -304,55 +348,66 @@ def _lines(raw: RawTables) -> DataFrame:
 
 
 def product_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: distinct orders, units (lines), revenue and category."""
     raw = _raw(spark, folder)
     return products.product_performance(_lines(raw), raw.products)
 
 
 def category_revenue_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and category: lines, distinct orders and revenue (NULL month and category are groups)."""
     raw = _raw(spark, folder)
     return products.category_revenue_monthly(_lines(raw), raw.products)
 
 
 def top_products_per_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer state, the k products with most lines (then revenue, then id)."""
     raw = _raw(spark, folder)
     return products.top_products_per_state(_lines(raw), staging.clean_customers(raw.customers))
 
 
 def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How many kept orders have 0, 1, 2, ... distinct lines, with their revenue."""
     raw = _raw(spark, folder)
     return products.basket_size_distribution(raw.orders, raw.items)
 
 
 def frequent_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Unordered pairs of different products bought together in at least ``min_orders`` orders."""
     return products.frequent_product_pairs(_lines(_raw(spark, folder)))
 
 
 def seller_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller: orders, lines, revenue, delivered orders and the late share among them."""
     raw = _raw(spark, folder)
     return products.seller_performance(_lines(raw), raw.sellers)
 
 
 def seller_customer_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, orders and revenue from seller state to customer state (NULL is a group)."""
     raw = _raw(spark, folder)
     return products.seller_customer_flow(_lines(raw), staging.clean_customers(raw.customers), raw.sellers)
 
 
 def approx_top_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """Sellers holding at least ``min_share`` of all distinct order lines."""
     return products.approx_top_sellers(_raw(spark, folder).items)
 
 
 # ---- payments --------------------------------------------------------------
 
 def installment_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per payment type and installment count: payments, distinct orders, amount, mean amount."""
     return payments.installment_profile(_raw(spark, folder).payments)
 
 
 def payment_mix_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order month and payment type: payments, distinct orders, amount, mean installments."""
     raw = _raw(spark, folder)
     return payments.payment_mix_monthly(raw.orders, raw.payments)
 
 
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order id seen anywhere: item revenue, amount paid, the difference and a status."""
     raw = _raw(spark, folder)
     return payments.payment_reconciliation(raw.orders, raw.items, raw.payments)
 
@@ -360,24 +415,29 @@ def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 # ---- reviews ---------------------------------------------------------------
 
 def review_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """One review per order: the latest answered one (text order), ties by review id."""
     return reviews.review_dedup(_raw(spark, folder).reviews)
 
 
 def duplicate_review_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Comment texts (case and outer blanks ignored) written on at least two orders."""
     return reviews.duplicate_review_texts(_raw(spark, folder).reviews)
 
 
 def review_score_by_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day of delay against the promised date: orders, mean score, share of scores <= 2."""
     raw = _raw(spark, folder)
     return reviews.review_score_by_delay(raw.orders, reviews.review_dedup(raw.reviews))
 
 
 def seller_review_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller: reviews of orders they shipped lines for, mean score and share of scores <= 2."""
     raw = _raw(spark, folder)
     return reviews.seller_review_scores(reviews.review_dedup(raw.reviews), raw.items)
 
 
 def review_summary_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product category of an order's lines: reviews, mean score, share of low scores."""
     raw = _raw(spark, folder)
     return reviews.review_summary_by_category(reviews.review_dedup(raw.reviews), raw.items, raw.products)
 
@@ -385,10 +445,12 @@ def review_summary_by_category(spark: SparkSession, folder: str) -> DataFrame:
 # ---- geography -------------------------------------------------------------
 
 def zip_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean position per zip prefix over in-country points, with the most frequent state."""
     return geo.zip_centroids(_raw(spark, folder).geolocation)
 
 
 def order_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Seller-to-customer distance for every line of a kept order (NULL when a point is missing)."""
     raw = _raw(spark, folder)
     return geo.order_distance(
         _lines(raw), staging.clean_customers(raw.customers), raw.sellers, geo.zip_centroids(raw.geolocation)
@@ -396,6 +458,7 @@ def order_distance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_name_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Map each written city to one canonical form per state, ignoring case, accents and blanks."""
     raw = _raw(spark, folder)
     return geo.city_name_cleanup(geo.city_spellings(raw.customers, raw.sellers, raw.geolocation))
 
@@ -430,14 +493,17 @@ def _raw_frames(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def raw_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table and column: rows, NULLs, distinct values, longest text and blank texts."""
     return quality.raw_profile(_raw_frames(spark, folder))
 
 
 def duplicate_row_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table: rows, rows beyond the distinct ones, and keys in several distinct rows."""
     return quality.duplicate_row_report(_raw_frames(spark, folder))
 
 
 def referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reference: child rows whose non-NULL value has no parent row, and distinct such values."""
     return quality.referential_integrity(_raw_frames(spark, folder))
 
 
@@ -482,6 +548,7 @@ def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Load raw files, publish staging views, rebuild marts, write checks; one row per published object."""
     return publishing.full_refresh(spark, folder)
 
 
@@ -508,12 +575,14 @@ def _order_features(raw: RawTables) -> DataFrame:
 
 
 def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    """Segment known persons by recency, frequency and spend with k-means."""
     from retentio.operators import models
 
     return models.customer_segments_kmeans(_facts(_raw(spark, folder)))
 
 
 def review_score_model(spark: SparkSession, folder: str) -> DataFrame:
+    """One review per order: the latest answered one (text order), ties by review id."""
     from retentio.operators import models
 
     raw = _raw(spark, folder)
@@ -521,6 +590,7 @@ def review_score_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeat_buyer_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict which first-time buyers place a second order within 180 days."""
     from retentio.operators import models
 
     raw = _raw(spark, folder)
@@ -528,6 +598,7 @@ def repeat_buyer_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_delay_model(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct customer row, renamed, with the full state name."""
     from retentio.operators import models
 
     raw = _raw(spark, folder)
@@ -538,6 +609,7 @@ def delivery_delay_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_text_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Classify review comments as low or high score from their words, and score every comment."""
     from retentio.operators import models
 
     return models.review_text_sentiment(_raw(spark, folder).reviews)
