@@ -39,3 +39,20 @@ def test_csv_ingest_with_declared_schema(spark, sf001):
     zips = {r[0] for r in loaded.select("customer_zip_code_prefix").collect() if r[0] is not None}
     assert zips and all(len(z) == 5 for z in zips)
     assert isinstance(loaded.schema["customer_zip_code_prefix"].dataType, T.StringType)
+
+
+def test_csv_ingest_of_every_raw_table(spark, odd):
+    from retentio.sources.raw import RAW_TABLES
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    manifest = {}
+    for t in RAW_TABLES:
+        path = f"{folder}/{t}.csv"
+        export.write_csv_export(read_raw(spark, odd, t), path, null_token="")
+        manifest[t] = path
+    report = {r["table"]: r["rows"] for r in export.manifest_ingest(spark, manifest, "test_csv_raw", fmt="csv").collect()}
+    for t in RAW_TABLES:
+        original = export.missing_to_null(read_raw(spark, odd, t))
+        loaded = spark.table(f"test_csv_raw.{t}")
+        assert report[t] == original.count()
+        assert normalized_rows(loaded.collect()) == normalized_rows(original.collect()), t
