@@ -63,11 +63,15 @@ def missing_to_null(df: DataFrame, tokens=X.MISSING_TOKENS) -> DataFrame:
     return df.select(*out)
 
 
-def read_export(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """One raw export file, read with the table's declared schema."""
+def read_export(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
+                null_token: str | None = None) -> DataFrame:
+    """One raw export file, read with the table's declared schema.
+
+    ``null_token`` is the text a CSV export writes for NULL, if it uses one.
+    """
     schema = RAW_SCHEMAS[name]
     if fmt == "csv":
-        df = csv_scan(spark, path, schema, multiline=name in MULTILINE_TABLES)
+        df = csv_scan(spark, path, schema, multiline=name in MULTILINE_TABLES, null_token=null_token)
     else:
         df = spark.read.schema(schema).parquet(path)
     return missing_to_null(normalize_column_case(df))
@@ -81,7 +85,8 @@ def replace_table(df: DataFrame, database: str, name: str, root: str | None = No
 
 
 def manifest_ingest(spark: SparkSession, manifest: dict[str, str], database: str = "raw",
-                    fmt: str = "parquet", root: str | None = None) -> DataFrame:
+                    fmt: str = "parquet", root: str | None = None,
+                    null_token: str | None = None) -> DataFrame:
     """Load each ``{table: path}`` entry into ``database.table``; one row per table with its row count.
 
     Every file is checked to be readable with its schema before anything is
@@ -89,7 +94,7 @@ def manifest_ingest(spark: SparkSession, manifest: dict[str, str], database: str
     """
     frames = {}
     for name, path in manifest.items():
-        df = read_export(spark, path, name, fmt)
+        df = read_export(spark, path, name, fmt, null_token)
         df.limit(1).collect()
         frames[name] = df
     reports = [replace_table(df, database, name, root) for name, df in frames.items()]
