@@ -87,3 +87,17 @@ def test_new_columns_reach_the_catalog(spark):
                     "test_db", "evolving")
     assert spark.table("test_db.evolving").columns == ["n", "twice"]
     assert spark.table("test_db.evolving").count() == 4
+
+
+def test_quarantine_tables_split_current_orders(spark, odd):
+    from pyspark.sql import functions as F
+
+    from retentio.operators import staging
+
+    verdicts = publishing.write_order_quarantine(RawTables(spark, odd), database="test_quality")
+    valid = spark.table("test_quality.valid_orders")
+    held = spark.table("test_quality.quarantined_orders")
+    current = staging.current_orders(RawTables(spark, odd).orders).count()
+    assert valid.count() + held.count() == current == verdicts.count()
+    assert held.where(F.size("reasons") == 0).count() == 0
+    assert valid.join(held, "order_id").count() == 0
