@@ -101,3 +101,13 @@ def test_quarantine_tables_split_current_orders(spark, odd):
     assert valid.count() + held.count() == current == verdicts.count()
     assert held.where(F.size("reasons") == 0).count() == 0
     assert valid.join(held, "order_id").count() == 0
+
+
+def test_full_refresh_rerun_is_identical(spark, sf001):
+    first = normalized_rows(publishing.full_refresh(spark, sf001).collect())
+    marts1 = {n: normalized_rows(spark.table(f"marts.{n}").collect()) for n in publishing.MART_NAMES}
+    second = normalized_rows(publishing.full_refresh(spark, sf001).collect())
+    marts2 = {n: normalized_rows(spark.table(f"marts.{n}").collect()) for n in publishing.MART_NAMES}
+    assert first == second and len(first) == 18
+    assert marts1 == marts2
+    assert spark.table("quality.column_checks").count() == 19
