@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from retentio.llm.lineage import saved
 from retentio.llm.sampling import bounded_sample
 
-TOKEN = re.compile(r"[^\W\d_]+|[^\w\s]+")
+TOKEN = re.compile(r"[^\W\d_]+|[^\w\s]+")  # words, and runs of signs
 
 
 @dataclass
@@ -47,7 +47,8 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 def train_domain_model(texts: list[str], domains: list[int], n_domains: int, least_documents: int = 5) -> DomainModel:
     """Naive Bayes on the tokens present in a text, calibrated on every fourth text.
 
-    Tokens in fewer than `least_documents` texts are left out. A domain
+    Only tokens in `least_documents` texts or more count, and only if their
+    spread over the domains is no chance (chi-square of at least 20). A domain
     without texts gets the prior of half a text.
     """
     sizes = np.full(n_domains, 0.5)
@@ -60,9 +61,9 @@ def train_domain_model(texts: list[str], domains: list[int], n_domains: int, lea
     evidence = {}
     for token, seen in counts.items():
         if seen.sum() >= least_documents:
-            share = np.log((seen + 0.5) / (sizes + 1)) - np.log((seen.sum() + 0.5) / (sizes.sum() + 1))
-            if np.abs(share).max() >= 0.5:
-                evidence[token] = share
+            expected = seen.sum() * sizes / sizes.sum()
+            if ((seen - expected) ** 2 / expected).sum() >= 20:
+                evidence[token] = np.log((seen + 0.5) / (sizes + 1)) - np.log((seen.sum() + 0.5) / (sizes.sum() + 1))
     model = DomainModel(evidence, np.log(sizes / sizes.sum()), 1.0)
     checks = list(zip(texts[::4], domains[::4], strict=True))
     losses = {}

@@ -48,7 +48,7 @@ class SentenceModel:
 
 
 def train_sentence_model(
-    texts: list[str], toxic: list[int], least_documents: int = 3, least_lift: float = 4.0, steps: int = 300
+    texts: list[str], toxic: list[int], least_documents: int = 4, least_lift: float = 6.0, steps: int = 300
 ) -> SentenceModel:
     """Fit word weights so that the noisy-or of the sentence scores matches the document labels.
 
