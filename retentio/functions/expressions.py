@@ -6,6 +6,10 @@ whole-stage code generation; none of them needs a Python UDF.
 
 from __future__ import annotations
 
+import functools
+import sys
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -190,33 +194,20 @@ def normalized_text(text: str | Column) -> Column:
     return F.lower(c)
 
 
-def unsigned_unit_hash(c: str | Column) -> Column:
-    """A 64-bit hash of the value mapped onto [0, 1)."""
-    h = F.xxhash64(col(c)).cast("decimal(20,0)") + F.lit(2 ** 63).cast("decimal(20,0)")
-    return (h / F.lit(2 ** 64).cast("decimal(20,0)")).cast("double")
-
-
+@functools.cache
 def _accent_folding() -> tuple[str, str]:
-    """Precomposed Latin letters and their base letters after Unicode decomposition.
-
-    Built from ``unicodedata`` over the Latin blocks instead of being listed by hand.
-    """
-    import unicodedata
-
-    src, dst = [], []
-    for cp in list(range(0x00C0, 0x0250)) + list(range(0x1E00, 0x1F00)):
-        ch = chr(cp)
-        base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
-        if len(base) == 1 and base != ch:
-            src.append(ch)
-            dst.append(base)
-    return "".join(src), "".join(dst)
-
-
-_ACCENT_SRC, _ACCENT_DST = _accent_folding()
+    """All characters that decompose to one base letter with marks, and their base letters."""
+    source, target = [], []
+    for ch in map(chr, range(0xC0, sys.maxunicode + 1)):
+        if unicodedata.decomposition(ch):
+            base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
+            if len(base) == 1 and base != ch:
+                source.append(ch)
+                target.append(base)
+    return "".join(source), "".join(target)
 
 
 def strip_accents(text: str | Column) -> Column:
     """Text with accents removed: decomposed letters lose their combining marks."""
-    folded = F.translate(col(text), _ACCENT_SRC, _ACCENT_DST)
+    folded = F.translate(col(text), *_accent_folding())
     return F.regexp_replace(folded, r"\p{M}+", "")

@@ -263,3 +263,32 @@ LEFT JOIN stg_customers c ON k.customer_id = c.customer_id
 LEFT JOIN raw_sellers s ON k.seller_id = s.seller_id
 GROUP BY 1, 2
 """)
+
+
+def category_repeat_rate(facts: DataFrame, raw_order_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product category: buyers, and those who bought it again with another order.
+
+    Lines shrink to distinct order-category pairs before persons are joined.
+    Unknown products and products without a category are left out.
+    """
+    categories = products.where(F.col("product_category_name").isNotNull()).select(
+        "product_id", F.col("product_category_name").alias("category")
+    )
+    bought = raw_order_items.select("order_id", "product_id").join(categories, "product_id").select("order_id", "category").distinct()
+    persons = facts.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id")
+    orders = bought.join(persons, "order_id").groupBy("category", "customer_id").agg(F.count("order_id").alias("orders"))
+    rates = orders.groupBy("category").agg(F.count("*").alias("buyers"), F.count_if(F.col("orders") > 1).alias("repeat_buyers"))
+    return rates.withColumn("repeat_rate_pct", X.ratio("repeat_buyers", "buyers", scale_by=100))
+
+
+CATEGORY_REPEAT_RATE_SQL = with_staging("""
+orders_of AS (
+    SELECT p.product_category_name AS category, h.customer_id, count(DISTINCT h.order_id) AS orders
+    FROM history h JOIN raw_order_items i ON i.order_id = h.order_id JOIN raw_products p ON p.product_id = i.product_id
+    WHERE h.customer_id IS NOT NULL AND p.product_category_name IS NOT NULL
+    GROUP BY ALL
+)
+SELECT category, count(*) AS buyers, count(*) FILTER (orders > 1) AS repeat_buyers,
+       CAST(round(count(*) FILTER (orders > 1) * 100.0 / count(*), 2) AS DECIMAL(38,2)) AS repeat_rate_pct
+FROM orders_of GROUP BY category
+""")

@@ -135,58 +135,63 @@ def daily_revenue_moving_average(facts: DataFrame, window_days: int = 7) -> Data
     )
 
 
-UNATTRIBUTED = "unattributed"
+def acquisition_channel(acquisitions: DataFrame) -> DataFrame:
+    """Each person's channel: that of their earliest acquisition (NULL if it names none)."""
+    return acquisitions.groupBy("customer_unique_id").agg(F.min_by("channel", "acquired_at").alias("channel")).select(
+        F.col("customer_unique_id").alias("customer_id"), "channel"
+    )
 
 
-def acquisition_channel_shares(ad_spend: DataFrame) -> DataFrame:
-    """Per day and channel: the channel's share of that day's clicks over all ad markets.
+def retention_by_channel(facts: DataFrame, acquisitions: DataFrame) -> DataFrame:
+    """Cohort retention split by the ad channel that acquired each person.
 
-    Rows with an unparsed date or a NULL channel carry no attribution; a
-    calendar-sized table (days x channels).
+    Persons without an acquisition row form the NULL channel together with
+    those whose row names no channel.
     """
-    daily = (
-        ad_spend.where(F.col("spend_date").isNotNull() & F.col("channel").isNotNull())
-        .groupBy("spend_date", "channel").agg(F.sum("clicks").alias("_clicks"))
+    activity = cohort_activity(facts).where(F.col("months_since_first_purchase") >= 0)
+    counts = (
+        activity.join(acquisition_channel(acquisitions), "customer_id", "left")
+        .groupBy("channel", "cohort_month", "months_since_first_purchase")
+        .agg(F.count("customer_id").alias("active_customers"))
     )
-    total = daily.groupBy("spend_date").agg(F.sum("_clicks").alias("_day_clicks"))
-    return daily.join(total, "spend_date").where(F.col("_day_clicks") > 0).select(
-        F.col("spend_date").alias("acquired_on"), "channel",
-        (F.col("_clicks") / F.col("_day_clicks")).alias("weight"),
+    size = counts.where(F.col("months_since_first_purchase") == 0).select(
+        F.col("channel").alias("_channel"), F.col("cohort_month").alias("_month"), F.col("active_customers").alias("cohort_size")
+    )
+    same_cohort = F.col("channel").eqNullSafe(F.col("_channel")) & (F.col("cohort_month") == F.col("_month"))
+    return counts.join(size, same_cohort, "left").select(
+        "channel", "cohort_month", "months_since_first_purchase", "active_customers", "cohort_size",
+        X.ratio("active_customers", "cohort_size", scale_by=100).alias("retention_pct"),
     )
 
 
-def retention_by_channel(facts: DataFrame, ad_spend: DataFrame) -> DataFrame:
-    """Cohort retention split by acquisition channel, with time-based fractional attribution.
+def customer_lifecycle_monthly(facts: DataFrame) -> DataFrame:
+    """New, retained, returned and lapsed persons of every calendar month.
 
-    The export links no person to a channel, so each known person is credited
-    to the ad channels in proportion to the clicks each channel bought on the
-    day of the person's first dated order (all ad markets together); persons
-    acquired on a day without clicks go to ``unattributed``. Summed over
-    channels, attributed counts equal the plain cohort retention counts.
+    A person's months are compared with the ones before and after; the window
+    runs over distinct months only. Months without anybody active get a row
+    of zeros and the persons who lapsed in them.
     """
-    people = (
-        facts.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-        .groupBy("customer_id").agg(F.min("order_date").alias("acquired_on"))
-    )
-    shares = acquisition_channel_shares(ad_spend)
-    credited = people.join(shares, "acquired_on", "left").select(
-        "customer_id",
-        F.coalesce(F.col("channel"), F.lit(UNATTRIBUTED)).alias("channel"),
-        F.coalesce(F.col("weight"), F.lit(1.0)).alias("weight"),
+    months = person_months(facts)
+    w = Window.partitionBy("customer_id").orderBy("order_month")
+    since = X.month_offset(F.lag("order_month").over(w), F.col("order_month"))
+    until = X.month_offset(F.col("order_month"), F.lead("order_month").over(w))
+    marked = months.select("order_month", since.alias("since"), until.alias("until"))
+    active = marked.groupBy(F.col("order_month").alias("month")).agg(
+        F.count("*").alias("active_customers"),
+        F.count_if(F.col("since").isNull()).alias("new_customers"),
+        F.count_if(F.col("since") == 1).alias("retained_customers"),
+        F.count_if(F.col("since") > 1).alias("returned_customers"),
     )
-    act = cohort_activity(facts).where(F.col("months_since_first_purchase") >= 0)
-    j = act.join(credited, "customer_id")
-    counts = j.groupBy("channel", "cohort_month", "months_since_first_purchase").agg(
-        F.sum("weight").alias("attributed_customers")
+    lapsed = (
+        marked.where(F.col("until").isNull() | (F.col("until") > 1))
+        .groupBy(F.add_months("order_month", 1).alias("month")).agg(F.count("*").alias("lapsed_customers"))
     )
-    size = counts.where(F.col("months_since_first_purchase") == 0).select(
-        "channel", "cohort_month", F.col("attributed_customers").alias("cohort_customers")
+    calendar = active.agg(F.min("month").alias("first"), F.max("month").alias("last")).select(
+        F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month")
     )
-    out = counts.join(size, ["channel", "cohort_month"], "left")
-    return out.select(
-        "channel", "cohort_month", "months_since_first_purchase", "attributed_customers",
-        "cohort_customers",
-        F.round(F.col("attributed_customers") * 100 / F.col("cohort_customers"), 2).alias("retention_pct"),
+    counts = ("active_customers", "new_customers", "retained_customers", "returned_customers", "lapsed_customers")
+    return calendar.join(active, "month", "left").join(lapsed, "month", "left").select(
+        "month", *(F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts)
     )
 
 
@@ -337,3 +342,46 @@ SELECT day, orders, revenue,
            AS ma_7
 FROM j
 """)
+
+RETENTION_BY_CHANNEL_SQL = with_staging(_COHORT_CTES + """,
+acquired AS (
+    SELECT customer_unique_id, channel FROM raw_acquisitions
+    QUALIFY row_number() OVER (PARTITION BY customer_unique_id ORDER BY acquired_at) = 1
+),
+months AS (
+    SELECT DISTINCT customer_id, date_trunc('month', order_date)::DATE AS m
+    FROM history WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+),
+counts AS (
+    SELECT a.channel, c.cohort, datediff('month', c.cohort, c.m)::INTEGER AS offs, count(*) AS active
+    FROM (SELECT *, min(m) OVER (PARTITION BY customer_id) AS cohort FROM months) c
+    LEFT JOIN acquired a ON a.customer_unique_id = c.customer_id
+    GROUP BY ALL
+)
+SELECT x.channel, x.cohort AS cohort_month, x.offs AS months_since_first_purchase, x.active AS active_customers,
+       y.active AS cohort_size, CAST(round(x.active * 100.0 / y.active, 2) AS DECIMAL(38,2)) AS retention_pct
+FROM counts x JOIN counts y ON x.channel IS NOT DISTINCT FROM y.channel AND x.cohort = y.cohort AND y.offs = 0
+""")
+
+CUSTOMER_LIFECYCLE_MONTHLY_SQL = with_staging("""
+months AS (
+    SELECT DISTINCT customer_id, date_trunc('month', order_date)::DATE AS m
+    FROM history WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+),
+calendar AS (
+    SELECT unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH))::DATE AS month FROM months
+)
+SELECT month,
+       (SELECT count(*) FROM months a WHERE a.m = month) AS active_customers,
+       (SELECT count(*) FROM months a WHERE a.m = month AND NOT EXISTS
+           (SELECT 1 FROM months b WHERE b.customer_id = a.customer_id AND b.m < a.m)) AS new_customers,
+       (SELECT count(*) FROM months a JOIN months b USING (customer_id)
+           WHERE a.m = month AND b.m = month - INTERVAL 1 MONTH) AS retained_customers,
+       (SELECT count(*) FROM months a WHERE a.m = month
+           AND EXISTS (SELECT 1 FROM months b WHERE b.customer_id = a.customer_id AND b.m < a.m)
+           AND NOT EXISTS (SELECT 1 FROM months b WHERE b.customer_id = a.customer_id
+                           AND b.m = a.m - INTERVAL 1 MONTH)) AS returned_customers,
+       (SELECT count(*) FROM months b WHERE b.m = month - INTERVAL 1 MONTH AND NOT EXISTS
+           (SELECT 1 FROM months a WHERE a.customer_id = b.customer_id AND a.m = month)) AS lapsed_customers
+FROM calendar
+""")

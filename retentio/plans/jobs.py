@@ -118,9 +118,20 @@ def cohort_cumulative_value(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retention_by_channel(spark: SparkSession, folder: str) -> DataFrame:
-    """Cohort retention split by acquisition channel (clicks-share attribution by acquisition day)."""
+    """Cohort retention split by the ad channel that acquired each person."""
     raw = _raw(spark, folder)
-    return retention.retention_by_channel(_facts(raw), staging.clean_ad_spend(raw.ad_spend))
+    return retention.retention_by_channel(_facts(raw), raw.acquisitions)
+
+
+def customer_lifecycle_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """New, retained, returned and lapsed persons of every calendar month."""
+    return retention.customer_lifecycle_monthly(_facts(_raw(spark, folder)))
+
+
+def category_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each category's buyers who buy the same category again."""
+    raw = _raw(spark, folder)
+    return products.category_repeat_rate(_facts(raw), raw.items, raw.products)
 
 
 def daily_revenue_moving_average(spark: SparkSession, folder: str) -> DataFrame:
@@ -537,8 +548,9 @@ def raw_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staging_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Loads ``folder`` into ``raw`` and publishes the staging views over it."""
-    export.raw_ingest(spark, folder)
+    """Loads the five tables behind the staging views into ``raw`` and publishes the views over them."""
+    tables = ("raw_customers", "raw_orders", "raw_order_items", "raw_order_payments", "raw_ad_spend")
+    export.manifest_ingest(spark, export.export_manifest(folder, tables=tables))
     return publishing.staging_build(spark)
 
 
@@ -561,8 +573,8 @@ GROUP BY market
 
 
 def mart_sql_query(spark: SparkSession, folder: str, sql: str = MART_REVENUE_BY_STATE_SQL) -> DataFrame:
-    """Publishes the marts from ``folder``, then runs ``sql`` over them with result reuse."""
-    publishing.publish_marts(spark, _raw(spark, folder))
+    """Runs ``sql`` over the marts of ``folder``; marts and result are reused until the folder's files change."""
+    publishing.publish_changed_marts(spark, folder)
     return publishing.mart_sql_query(spark, sql)
 
 
@@ -582,7 +594,7 @@ def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_score_model(spark: SparkSession, folder: str) -> DataFrame:
-    """One review per order: the latest answered one (text order), ties by review id."""
+    """Predict review scores from delivery, basket and payment, and score every reviewed order."""
     from retentio.operators import models
 
     raw = _raw(spark, folder)
@@ -598,7 +610,7 @@ def repeat_buyer_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_delay_model(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per distinct customer row, renamed, with the full state name."""
+    """Predict delivery days from seller, customer location, distance and basket."""
     from retentio.operators import models
 
     raw = _raw(spark, folder)

@@ -152,7 +152,19 @@ def full_refresh(spark: SparkSession, folder: str, fmt: str = "parquet", root: s
 
 # ---- ad-hoc SQL over the marts -------------------------------------------
 
+#: Results of this session's queries over the marts, oldest first, and the raw files each mart folder was built from.
 _RESULTS: dict[tuple, DataFrame] = {}
+_BUILT_FROM: dict[str, tuple] = {}
+MOST_RESULTS = 32
+
+
+def publish_changed_marts(spark: SparkSession, folder: str) -> None:
+    """Publish the marts of ``folder`` unless this session did so last and the raw files are the same since."""
+    files = catalog.file_states(spark, f"{folder.rstrip('/')}/raw_*.parquet")
+    state = (folder, *files)
+    if _BUILT_FROM.get(spark.sparkContext.applicationId) != state:
+        publish_marts(spark, RawTables(spark, folder))
+        _BUILT_FROM[spark.sparkContext.applicationId] = state
 
 
 def _location(spark: SparkSession, table: str) -> str | None:
@@ -169,20 +181,24 @@ def mart_sql_query(spark: SparkSession, sql: str, database: str = "marts", root:
     """Run SQL over the published marts, reusing the result until a mart is rebuilt.
 
     The cache key is the SQL text plus the committed version of every mart;
-    a rebuild publishes a new version, so the next call recomputes and the
-    stale result is unpersisted.
+    a rebuild publishes a new version, so the next call recomputes. Results
+    belong to one session; beyond MOST_RESULTS the oldest is released.
     """
+    app = spark.sparkContext.applicationId
     versions = []
     for name in MART_NAMES:
         version = catalog.latest_version(spark, database, name, root)
         if version is not None and _location(spark, f"{database}.{name}") != version:
             catalog.register(spark, database, name, version)
         versions.append(version)
-    key = (sql, tuple(versions))
+    key = (app, sql, tuple(versions))
     if key in _RESULTS:
         return _RESULTS[key]
-    for stale in [k for k in _RESULTS if k[0] == sql]:
-        _RESULTS.pop(stale).unpersist()
+    for other in [k for k in _RESULTS if k[0] != app]:
+        _RESULTS.pop(other)
+    for stale in [k for k in _RESULTS if k[1] == sql] + list(_RESULTS)[: max(0, len(_RESULTS) + 1 - MOST_RESULTS)]:
+        if stale in _RESULTS:
+            _RESULTS.pop(stale).unpersist()
     df = spark.sql(sql)
     if cache:
         df = df.persist()

@@ -1,6 +1,6 @@
 """Publishing tables that are replaced whole, atomically and restart-safely.
 
-Each publish writes a new version folder ``{root}/{database}.db/{name}/v<time>-<id>``
+Each publish writes a new version folder ``{root}/{database}.db/{name}/v<number>-<id>``
 and only then points the catalog table at it. Spark's file commit writes
 ``_SUCCESS`` last, so a version without it is an interrupted write and is
 never used; readers and re-registrations pick the newest committed version.
@@ -14,7 +14,6 @@ deletes files.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +55,21 @@ def committed_versions(spark: SparkSession, folder: str, prefix: str = "v") -> l
     return sorted(out, key=lambda s: s.rsplit("/", 1)[-1])
 
 
+def next_number(names: list[str]) -> int:
+    """The number after the highest one in version folder names, so order never depends on a clock."""
+    return max((int(name.rstrip("/").rsplit("/", 1)[-1][1:21]) for name in names), default=0) + 1
+
+
+def file_states(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """Path, length and modification time of the files that match, and of those inside matching folders."""
+    fs, path = _fs(spark, pattern)
+    found = []
+    for entry in fs.globStatus(path) or []:
+        inner = fs.listStatus(entry.getPath()) if entry.isDirectory() else [entry]
+        found += [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in inner]
+    return sorted(found)
+
+
 def latest_version(spark: SparkSession, database: str, name: str, root: str | None = None) -> str | None:
     versions = committed_versions(spark, table_folder(spark, database, name, root))
     return versions[-1] if versions else None
@@ -91,7 +105,8 @@ def publish(df: DataFrame, database: str, name: str, root: str | None = None,
     """
     spark = df.sparkSession
     folder = table_folder(spark, database, name, root)
-    version = f"{folder}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    number = next_number(committed_versions(spark, folder))
+    version = f"{folder}/v{number:020d}-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

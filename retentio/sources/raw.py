@@ -63,9 +63,13 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("date", S), ("channel", S), ("market", S), ("spend_amount", MONEY),
         ("impressions", L), ("clicks", L),
     ),
+    "raw_acquisitions": _schema(
+        ("customer_unique_id", S), ("acquired_at", S), ("channel", S), ("market", S),
+    ),
 }
 
-RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
+#: The tables of a marketplace export. Acquisitions come from the ad platforms and are read where needed.
+RAW_TABLES: tuple[str, ...] = tuple(name for name in RAW_SCHEMAS if name != "raw_acquisitions")
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -132,3 +136,7 @@ class RawTables:
     @property
     def ad_spend(self) -> DataFrame:
         return self.table("raw_ad_spend")
+
+    @property
+    def acquisitions(self) -> DataFrame:
+        return self.table("raw_acquisitions")

@@ -17,7 +17,6 @@ interrupted writes and are never read.
 from __future__ import annotations
 
 import hashlib
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -92,19 +91,27 @@ def upsert_orders(batch: DataFrame, database: str, name: str, root: str | None =
     Merge-on-read: the batch is appended as a small committed delta, so a
     merge costs the batch, not the table. Readers take the newest version per
     order over the last base snapshot and the deltas after it; every
-    ``compact_every`` deltas the store is compacted into a new base. A delta
-    named by ``batch_key`` is written once: a replayed batch is skipped, and
-    without a key a replay only adds identical rows, which reading collapses.
+    ``compact_every`` deltas the store is compacted into a new base (0: never).
+    A delta named by ``batch_key`` is written once: a replayed batch is
+    skipped, and without a key a replay only adds identical rows, which
+    reading collapses.
     """
     spark = batch.sparkSession
     folder = _store_folder(spark, database, name, root)
-    done = {d.rsplit("-", 1)[-1] for d in _deltas(spark, folder)} if batch_key else set()
-    if batch_key is None or batch_key not in done:
-        tag = batch_key or uuid.uuid4().hex[:12]
-        delta = f"{folder}/_delta/d{time.time_ns():020d}-{tag}"
+    written = _deltas(spark, folder)
+    if batch_key is None or batch_key not in {d.rsplit("-", 1)[-1] for d in written}:
+        number = catalog.next_number(written + catalog.committed_versions(spark, folder))
+        delta = f"{folder}/_delta/d{number:020d}-{batch_key or uuid.uuid4().hex[:12]}"
         batch.select(*ORDER_COLUMNS).write.mode("errorifexists").parquet(delta)
+    return compact_orders(spark, database, name, root, compact_every)
+
+
+def compact_orders(spark: SparkSession, database: str, name: str, root: str | None = None,
+                   compact_every: int = 16) -> DataFrame:
+    """Reduce the store to its newest versions if ``compact_every`` deltas are live; returns the current table."""
+    folder = _store_folder(spark, database, name, root)
     base, deltas = _live_parts(spark, folder)
-    if len(deltas) >= compact_every:
+    if compact_every and len(deltas) >= compact_every:
         current = read_current(spark, database, name, root)
         snapshot = f"{folder}/v{_stamp(deltas[-1]):020d}-{uuid.uuid4().hex[:8]}"
         current.write.mode("errorifexists").parquet(snapshot)
@@ -120,28 +127,34 @@ def source_key(folder: str) -> str:
 
 def order_upsert(spark: SparkSession, folder: str, database: str = "orders",
                  root: str | None = None) -> DataFrame:
-    """Apply the folder's raw orders to its current-orders table, one load year per batch.
+    """Bring the folder's current-orders table up to date with its raw orders.
 
-    Batches go newest year first, so older versions arrive after newer ones
-    and must not replace them.
+    Only versions newer than the stored one of their order, or of unknown
+    orders, are added. A rerun without new rows therefore adds nothing.
     """
     raw = RawTables(spark, folder).orders
     name = f"current_orders_{source_key(folder)}"
-    years = [r[0] for r in raw.select(F.year("ingested_at").alias("y")).distinct().collect()]
-    result = read_current(spark, database, name, root)
-    for y in sorted(years, key=lambda v: (v is None, v), reverse=True):
-        cond = F.year("ingested_at").isNull() if y is None else F.year("ingested_at") == y
-        result = upsert_orders(raw.where(cond), database, name, root, batch_key=f"year{y}")
-    return result
+    stored = read_versions(spark, database, name, root)
+    if stored is None:
+        return upsert_orders(raw, database, name, root)
+    newest = stored.groupBy("order_id").agg(F.max("ingested_at").alias("_stored_at"))
+    unseen = raw.join(newest, "order_id", "left").where(
+        F.col("_stored_at").isNull() | (F.col("ingested_at") > F.col("_stored_at"))
+    ).select(*ORDER_COLUMNS)
+    if unseen.isEmpty():
+        return read_current(spark, database, name, root)
+    return upsert_orders(unseen, database, name, root)
 
 
 def order_stream(spark: SparkSession, source: str, pattern: str = "raw_orders*.parquet") -> DataFrame:
-    """Order files arriving in ``source`` as a stream, read with the declared schema."""
+    """Order files arriving in ``source`` as a stream, read with the declared schema.
+
+    A match may be a file or a folder of part files, as Spark writes large tables.
+    """
     return (
         spark.readStream.schema(RAW_SCHEMAS["raw_orders"])
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", 64)
-        .parquet(source)
+        .parquet(f"{source.rstrip('/')}/{pattern}")
     )
 
 
@@ -189,7 +202,7 @@ def daily_counts(current: DataFrame, customers: DataFrame, days: DataFrame | Non
 
 def run_daily_stream(spark: SparkSession, source: str, customers: DataFrame, database: str,
                      name: str, checkpoint: str, root: str | None = None,
-                     pattern: str = "raw_orders*.parquet") -> DataFrame:
+                     pattern: str = "raw_orders*.parquet", compact_every: int = 16) -> DataFrame:
     """Keep per-day order and person counts up to date as order versions stream in.
 
     Each micro-batch merges into a current-orders table, then recomputes only
@@ -200,22 +213,23 @@ def run_daily_stream(spark: SparkSession, source: str, customers: DataFrame, dat
     stream = source_key(checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        ids = batch.select("order_id").distinct()
-        after = upsert_orders(batch, database, orders_name, root, batch_key=f"{stream}b{batch_id}")
-        # Every stored version of the batch's orders names a day that may change:
-        # the day an order leaves, the day it joins, on a first run or a replay alike.
-        versions = read_versions(spark, database, orders_name, root).join(ids, "order_id", "left_semi")
-        touched = versions.select(
-            X.text_to_date("order_purchase_timestamp").alias("_day")
-        ).where(F.col("_day").isNotNull()).distinct()
-        fresh = daily_counts(after, customers, touched)
+        # Compaction drops old versions, and with them the days that orders leave.
+        # It waits until the counts are published, so a replay finds the same days.
+        upsert_orders(batch, database, orders_name, root, batch_key=f"{stream}b{batch_id}", compact_every=0)
+        versions = read_versions(spark, database, orders_name, root).withColumn("_day", X.text_to_date("order_purchase_timestamp"))
+        touched = (
+            versions.join(batch.select("order_id").distinct(), "order_id", "left_semi")
+            .where(F.col("_day").isNotNull()).select("_day").distinct()
+        )
+        # Only orders that some version places on a touched day can count there.
+        concerned = versions.join(touched, "_day", "left_semi").select("order_id").distinct()
+        fresh = daily_counts(latest_versions(versions.join(concerned, "order_id", "left_semi")), customers, touched)
         previous = catalog.open_table(spark, database, name, root)
         if previous is not None:
             kept = previous.join(touched, previous["day"] == touched["_day"], "left_anti")
             fresh = kept.unionByName(fresh)
         catalog.publish(fresh, database, name, root)
-        batch.unpersist()
+        compact_orders(spark, database, orders_name, root, compact_every)
 
     q = (
         order_stream(spark, source, pattern).writeStream

@@ -15,7 +15,7 @@ import time
 
 import pytest
 
-from retentio.sources.raw import RAW_TABLES
+from retentio.sources.raw import RAW_SCHEMAS
 
 os.environ["TZ"] = "UTC"
 time.tzset()
@@ -64,7 +64,7 @@ def duck_over(folder: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in RAW_TABLES:
+    for t in RAW_SCHEMAS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -97,3 +100,45 @@ def test_compaction_and_replayed_batches(spark, sf001):
     expected = duck_over(sf001).execute(intake.ORDER_UPSERT_SQL).fetchall()
     assert_same_rows(out, expected)
     assert_same_rows(spark.table(f"test_orders.{name}"), expected)
+
+
+def test_rows_added_to_a_loaded_folder_arrive_once(spark, sf001):
+    raw = read_raw(spark, sf001, "raw_orders")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    late = raw.where(F.pmod(F.xxhash64("order_id"), F.lit(4)) == 0)
+    raw.join(late, ["order_id", "ingested_at"], "left_anti").select(*raw.columns).write.parquet(f"{folder}/raw_orders.parquet")
+    first = intake.order_upsert(spark, folder).count()
+    late.write.mode("append").parquet(f"{folder}/raw_orders.parquet")
+    out = intake.order_upsert(spark, folder)
+    expected = duck_over(sf001).execute(intake.ORDER_UPSERT_SQL).fetchall()
+    assert first < len(expected)
+    assert_same_rows(out, expected)
+    name = f"current_orders_{intake.source_key(folder)}"
+    stored = intake.read_versions(spark, "orders", name).count()
+    assert_same_rows(intake.order_upsert(spark, folder), expected)
+    assert intake.read_versions(spark, "orders", name).count() == stored
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    read_raw(spark, sf001, "raw_orders").repartition(3).write.parquet(f"{folder}/raw_orders.parquet")
+    shutil.copy(f"{sf001}/raw_customers.parquet", folder)
+    duck = duck_over(sf001)
+    for _ in range(2):  # the second run restarts from the checkpoint
+        assert_same_rows(intake.order_intake_stream(spark, folder), duck.execute(intake.ORDER_UPSERT_SQL).fetchall())
+        assert_same_rows(intake.daily_orders_stream(spark, folder), duck.execute(intake.DAILY_ORDERS_STREAM_SQL).fetchall())
+
+
+@pytest.mark.parametrize("compact_every", [1, 2, 16])
+def test_an_order_that_changes_its_day_leaves_the_old_one(spark, compact_every):
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    customers = spark.createDataFrame([("c1", "p1")], "customer_id string, customer_unique_id string")
+    schema = intake.RAW_SCHEMAS["raw_orders"]
+    name = "moved_" + intake.source_key(source)
+    for day, loaded in ((1, "2023-01-02"), (5, "2023-01-06")):
+        row = spark.createDataFrame([("o1", "c1", "delivered", f"2023-01-0{day} 10:00:00")], "order_id string, customer_id string, order_status string, order_purchase_timestamp string")
+        row = row.withColumn("ingested_at", F.lit(loaded).cast("timestamp"))
+        full = row.select(*(F.col(f.name) if f.name in row.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        full.write.parquet(f"{source}/raw_orders_{day}.parquet")
+        out = intake.run_daily_stream(spark, source, customers, "test_orders", name, f"{source}/checkpoint", compact_every=compact_every)
+    assert [(str(r["day"]), r["orders"]) for r in out.collect()] == [("2023-01-05", 1)]
