@@ -43,10 +43,10 @@ def shingles_of(hashes: str):
     ).otherwise(F.array().cast("array<bigint>"))
 
 
-def hashed_words(rows: DataFrame, key: str) -> DataFrame:
-    """`key` and `hashes`, the hashes of the text's words in lower case and without punctuation."""
+def hashed_words(rows: DataFrame, *kept: str) -> DataFrame:
+    """The columns `kept` and `hashes`, the hashes of the text's words in lower case and without punctuation."""
     text = F.trim(F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+", " "))
-    return rows.select(key, F.transform(F.split(text, " "), lambda word: F.xxhash64(word)).alias("hashes"))
+    return rows.select(*kept, F.transform(F.split(text, " "), lambda word: F.xxhash64(word)).alias("hashes"))
 
 
 def leaked_items(documents: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:
@@ -56,7 +56,7 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, least: float = 0.8)
     similarity is the weighted share of the item's five-word shingles that the
     best window holds; shingles that many items share weigh less. Items with
     fewer than five words can't be told from chance and match nothing, as do
-    NULL and empty texts. Repeated rows give one result.
+    NULL and empty texts and rows without a doc_id. Repeated rows give one result.
     """
     items = hashed_words(benchmark.dropDuplicates(["item_id", "text"]), "item_id").where(F.size("hashes") >= SHINGLE)
     items = items.withColumn("length", F.size("hashes")).withColumn("simhash", F.expr(SIMHASH)).withColumn("shingles", shingles_of("hashes"))
@@ -71,15 +71,20 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, least: float = 0.8)
     anchors = places.select("shingle", "at", "length").distinct()
     if anchors.count() <= MOST_BROADCAST:
         anchors = F.broadcast(anchors)
-    texts = hashed_words(documents, "doc_id").withColumn("shingles", shingles_of("hashes"))
-    windows = (
-        texts.select("doc_id", "hashes", F.posexplode_outer("shingles").alias("place", "shingle"))
+    texts = hashed_words(documents, "doc_id").select("doc_id", shingles_of("hashes").alias("shingles"))
+    places = (
+        texts.select("doc_id", F.posexplode_outer("shingles").alias("place", "shingle"))
         .join(anchors, "shingle")
-        .select(
-            "doc_id", "length", F.greatest(F.lit(0), F.col("place") - F.col("at")).alias("first_word"),
-            F.slice("hashes", F.greatest(F.lit(0), F.col("place") - F.col("at")) + 1, F.col("length")).alias("hashes"),
-        )
-        .distinct()
+        .select("doc_id", F.struct("length", F.greatest(F.lit(0), F.col("place") - F.col("at")).alias("first_word")).alias("window"))
+        .groupBy("doc_id").agg(F.collect_set("window").alias("places"))
+    )
+    # Only texts with a shared shingle are read again; their windows are cut out before rows multiply.
+    concerned = hashed_words(documents.select("doc_id", "text").join(places, "doc_id"), "doc_id", "places")
+    cut = F.transform(
+        "places", lambda x: F.struct(x["length"].alias("length"), x["first_word"].alias("first_word"), F.slice("hashes", x["first_word"] + 1, x["length"]).alias("hashes"))
+    )
+    windows = (
+        concerned.select("doc_id", F.explode_outer(cut).alias("window")).select("doc_id", "window.*")
         .withColumn("simhash", F.expr(SIMHASH))
         .withColumn("shingles", shingles_of("hashes"))
     )
