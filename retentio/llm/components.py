@@ -11,8 +11,9 @@ from retentio.llm.lineage import saved
 def connected_components(edges: DataFrame) -> DataFrame:
     """node and component, the smallest node reachable, for every node of `edges` (a, b).
 
-    In every round each node takes the name of its smallest neighbour and the
-    edges are renamed with it, so groups shrink until no edge joins two names.
+    In every round each node moves to its smallest neighbour and on to where
+    that one moves. The edges are renamed alike, and those inside one name go,
+    until none is left.
     Only aggregates and joins are used; nothing is gathered in one place.
     """
     edges = saved(edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
@@ -20,6 +21,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         moves = saved(both.groupBy("a").agg(F.min("b").alias("to")).select("a", F.least("a", "to").alias("to")))
+        while True:  # let each follow where its target moves, twice as far every time, until all stand still
+            further = moves.select(F.col("a").alias("to"), F.col("to").alias("further"))
+            jumped = saved(moves.join(further, "to").select("a", F.col("further").alias("to"), (F.col("to") != F.col("further")).alias("moved")))
+            moves = jumped.select("a", "to")
+            if jumped.where("moved").isEmpty():
+                break
         if names is None:
             names = moves.select(F.col("a").alias("node"), F.col("to").alias("component"))
         else:
