@@ -126,3 +126,12 @@ def test_blocked_pairs_equal_plain_pairs(spark):
     items = {p: sum(p in ps for ps in baskets.values()) for ps in baskets.values() for p in ps}
     want = {k: v for k, v in counts.items() if v >= 2 and items[k[0]] >= 2 and items[k[1]] >= 2}
     assert got == want
+
+
+def test_accents_and_blanks_beyond_latin(spark):
+    from retentio.functions import expressions as X
+    from retentio.operators import quality
+
+    rows = spark.createDataFrame([("άλφα",), ("йод",), ("São",), ("\u00a0 ",)], "city string")
+    assert [r[0] for r in rows.select(X.strip_accents("city")).collect()][:3] == ["αλφα", "иод", "Sao"]
+    assert quality.raw_profile({"t": rows}).first()["empty_strings"] == 1

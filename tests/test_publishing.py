@@ -111,3 +111,22 @@ def test_full_refresh_rerun_is_identical(spark, sf001):
     assert first == second and len(first) == 18
     assert marts1 == marts2
     assert spark.table("quality.column_checks").count() == 19
+
+
+def test_mart_queries_reuse_results_until_files_change(spark, sf001):
+    import shutil
+    import tempfile
+
+    from retentio.plans import jobs
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("raw_customers", "raw_orders", "raw_order_items", "raw_ad_spend"):
+        shutil.copy(f"{sf001}/{name}.parquet", folder)
+    first = jobs.mart_sql_query(spark, folder)
+    assert jobs.mart_sql_query(spark, folder) is first
+    orders = sum(r["orders"] for r in first.collect())
+    half = spark.read.parquet(f"{sf001}/raw_orders.parquet").where("substring(order_id, 1, 1) < '8'").toPandas()
+    half.to_parquet(f"{folder}/raw_orders.parquet", index=False, coerce_timestamps="us")
+    changed = jobs.mart_sql_query(spark, folder)
+    assert changed is not first
+    assert sum(r["orders"] for r in changed.collect()) < orders
