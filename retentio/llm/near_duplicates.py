@@ -11,8 +11,9 @@
    links are joined into groups.
 
 A band can hold very many classes, such as variants of one template. Their
-pairs are not all listed: members are first compared with one hub of the band,
-and only pairs that still lie in different groups afterwards are compared.
+pairs are never listed: members are first compared with one hub of the band.
+Those that still lie in different groups afterwards are compared in blocks,
+from which only the links come back.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ FACTORS = np.random.default_rng(5).integers(1 << 31, size=BANDS * ROWS, dtype=np
 OFFSETS = np.random.default_rng(6).integers(1 << 32, size=BANDS * ROWS, dtype=np.uint32)
 MIX = np.random.default_rng(7).integers(1 << 62, size=ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BATCH = 48
+#: Shingles of the texts that are compared as one block.
+BLOCK = 1 << 17
 
 FINGERPRINT_TYPE = "n_shingles long, set_sum long, set_mix long, bands array<long>, signature binary"
 
@@ -114,6 +117,73 @@ def verified_links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words
     )
 
 
+def block_links(rows: pd.DataFrame, words: int, percent: int, miss: float) -> pd.DataFrame:
+    """Links (a, b) that join the components of `rows` (id, component, block, signature, text) as far as their texts are similar.
+
+    Rows of two blocks are compared across the blocks only, rows of one block
+    with each other. Components that a link has joined are not compared again.
+    """
+    counts = rows["block"].value_counts()
+    rows = rows.sort_values("block", key=lambda block: block != counts.idxmin(), kind="stable")
+    two = len(counts) > 1
+    sets = [shingle_set(text, words) for text in rows["text"]]
+    sizes = np.array([len(x) for x in sets])
+    ends = np.cumsum(sizes)
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    marked = np.zeros(len(codes), dtype=np.int64)
+    names, blocks = pd.factorize(rows["component"])[0], rows["block"].to_numpy()
+    signatures, ids = rows["signature"].tolist(), rows["id"].tolist()
+    found = []
+    for i in range(counts.min() if two else len(rows) - 1):  # of two blocks, each row of the smaller one is held against the larger one
+        later = slice(i + 1, None)
+        open_ = (names[later] != names[i]) & (100 * np.minimum(sizes[later], sizes[i]) >= percent * np.maximum(sizes[later], sizes[i]))
+        others = np.flatnonzero(open_ & (blocks[later] != blocks[i]) if two else open_) + i + 1
+        if len(others):
+            others = others[may_be_similar([signatures[i]] * len(others), [signatures[j] for j in others], percent / 100, miss)]
+        if not len(others):
+            continue
+        own = codes[ends[i] - sizes[i] : ends[i]]
+        marked[own] = 1
+        common = np.add.reduceat(marked[codes[ends[i] :]], ends[i:-1] - ends[i])[others - i - 1]
+        marked[own] = 0
+        for j in others[100 * common >= percent * (sizes[i] + sizes[others] - common)]:
+            if names[j] != names[i]:
+                names[names == names[j]] = names[i]
+                found.append((ids[i], ids[j]))
+    return pd.DataFrame(found, columns=["a", "b"])
+
+
+def links_in_blocks(rows: DataFrame, classes: DataFrame, texts: DataFrame, words: int, percent: int, miss: float) -> DataFrame:
+    """Links (a, b) between different components that share a band, for `rows` (band, lead, id, n_shingles, component).
+
+    lead is the smallest id of the band. Classes go with their lead's own lead,
+    which brings the variants of a template together. Those under one lead are
+    dealt into blocks of about BLOCK shingles, and blocks that meet in a band
+    are compared as a whole. So no row is made for each pair, and a comparison
+    holds two blocks in memory.
+    """
+    led = saved(rows.groupBy("id", "component").agg(F.min("lead").alias("lead"), F.max("n_shingles").alias("n_shingles")))
+    further = led.groupBy(F.col("id").alias("lead")).agg(F.min("lead").alias("further"))
+    placed = saved(led.join(further, "lead").drop("lead").withColumnRenamed("further", "lead"))
+    parts = placed.groupBy("lead").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("parts"))
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    blocks = saved(placed.join(parts, "lead").select("id", "component", F.xxhash64("lead", part).alias("block")))
+    met = rows.join(blocks.select("id", "block"), "id").groupBy("band", "block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    first, second = (met.select("band", *(F.col(c).alias(f"{side}_{c}") for c in ("block", "low", "high"))) for side in ("a", "b"))
+    block_pairs = (
+        first.join(second, "band")
+        .where("a_block <= b_block and least(a_low, b_low) <> greatest(a_high, b_high)")
+        .select("a_block", "b_block").distinct()
+        .withColumn("block", F.explode(F.array_distinct(F.array("a_block", "b_block"))))
+    )
+    members = blocks.join(classes.select("id", "signature"), "id").join(texts, "id")
+    kind = dict(blocks.dtypes)["id"]
+    return (
+        block_pairs.join(members, "block").groupBy("a_block", "b_block")
+        .applyInPandas(lambda group: block_links(group, words, percent, miss), f"a {kind}, b {kind}")
+    )
+
+
 def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80, miss: float = 1e-7) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of `documents` (doc_id, text).
 
@@ -143,21 +213,14 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     )
     texts = documents.withColumnRenamed("doc_id", "id")
 
-    def members(grouped: DataFrame | None) -> DataFrame:
-        rows = classes.select(F.explode("bands").alias("band"), "id", "n_shingles")
-        if grouped is None:
-            return rows.withColumn("component", F.col("id"))
-        return rows.join(grouped.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-
+    members = classes.select(F.explode("bands").alias("band"), "id", "n_shingles")
+    hubs = members.groupBy("band").agg(F.min(F.struct("id", "n_shingles")).alias("hub"), F.count("*").alias("size")).where("size > 1")
+    crowded = saved(members.join(hubs, "band").drop("size"))
     near_size = F.least("n_shingles", "hub.n_shingles") * 100 >= percent * F.greatest("n_shingles", "hub.n_shingles")
-
-    def distinct_pairs(rows: DataFrame) -> DataFrame:
-        return rows.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-
-    first = members(None)
-    hubs = first.groupBy("band").agg(F.min(F.struct("id", "n_shingles", "component")).alias("hub"), F.count("*").alias("size")).where("size > 1")
-    crowded = saved(first.join(hubs, "band").drop("component", "size"))
-    pairs = distinct_pairs(crowded.where(F.col("id") != F.col("hub.id")).where(near_size))
+    pairs = (
+        crowded.where(F.col("id") != F.col("hub.id")).where(near_size)
+        .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
+    )
     links = saved(verified_links(pairs, classes, texts, words, percent, miss))
     grouped = connected_components(links)
 
@@ -166,13 +229,11 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
         .join(grouped.withColumnRenamed("node", "id"), "id", "left")
         .withColumn("component", F.coalesce("component", "id"))
     )
-    open_bands = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
-    rest = saved(rest.join(open_bands, "band"))
-    others = rest.select("band", F.struct("id", "n_shingles", "component").alias("hub"))
-    left_over = distinct_pairs(
-        rest.join(others, "band").where(F.col("id") < F.col("hub.id")).where(F.col("component") != F.col("hub.component")).where(near_size)
-    ).join(pairs, ["a", "b"], "left_anti")
-    more = saved(verified_links(left_over, classes, texts, words, percent, miss))
+    open_bands = (
+        rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("id").alias("lead"))
+        .where("low <> high").select("band", "lead")
+    )
+    more = saved(links_in_blocks(saved(rest.join(open_bands, "band")), classes, texts, words, percent, miss))
     if not more.isEmpty():
         grouped = connected_components(links.unionByName(more))
 

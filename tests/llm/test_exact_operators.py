@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pandas as pd
 import pytest
 
 from retentio.llm import benchmark_overlap, components, host_reputation, line_frequency, near_duplicates, page_text, personal_data
@@ -39,9 +40,8 @@ def shingles(text: str | None, n: int) -> set:
     return {tuple(parts[i : i + n]) for i in range(max(1, len(parts) - n + 1))} if parts else set()
 
 
-def test_near_duplicates_equal_pairwise_comparison(spark, texts):
-    rows = list(enumerate(texts)) + [(len(texts) - 1, texts[-1]), (None, texts[-1])]
-    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=4).collect()
+def pairwise_groups(texts: list) -> tuple[dict, dict]:
+    """Shingle sets and groups by comparing every text with every other one."""
     sets = {i: shingles(t, 4) for i, t in enumerate(texts)}
     group = {i: i for i in sets}
     changed = True
@@ -52,6 +52,13 @@ def test_near_duplicates_equal_pairwise_comparison(spark, texts):
                 if group[a] != group[b] and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
                     changed = True
+    return sets, group
+
+
+def test_near_duplicates_equal_pairwise_comparison(spark, texts):
+    rows = list(enumerate(texts)) + [(len(texts) - 1, texts[-1]), (None, texts[-1])]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=4).collect()
+    sets, group = pairwise_groups(texts)
     assert len(got) == len(rows)
     for row in got:
         if row["doc_id"] is None:
@@ -61,6 +68,37 @@ def test_near_duplicates_equal_pairwise_comparison(spark, texts):
             assert row["kept"] == (row["doc_id"] == row["component_id"])
 
 
+def test_variants_of_one_template_are_compared_in_blocks(spark, monkeypatch):
+    """Many texts share most of a template, and some are linked with few others only."""
+    rng = random.Random(8)
+    template = words(rng, 80)
+    far = [list(template) for _ in range(6)]
+    variants = []
+    for n in range(150):
+        text = list(far[n % 6])
+        for _ in range(rng.choice((0, 1, 3, 4, 6))):
+            text[rng.randrange(80)] = words(rng, 1)[0]
+        if n < 6:
+            far[n] = text
+        variants.append(" ".join(text))
+    monkeypatch.setattr(near_duplicates, "BLOCK", 1500)
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(variants)), "doc_id long, text string"), words=4)
+    group = pairwise_groups(variants)[1]
+    assert 1 < len(set(group.values())) < len(variants)
+    assert {row["doc_id"]: row["component_id"] for row in got.collect()} == group
+
+
+def test_blocks_of_equal_size_are_compared_across():
+    rng = random.Random(9)
+    bases = [" ".join(words(rng, 60)) for _ in range(4)]
+    rows = [(2 * i + side, base + " end" * side, side) for i, base in enumerate(bases) for side in (0, 1)]
+    block = pd.DataFrame(rows, columns=["id", "text", "block"])
+    block["component"] = block["id"]
+    block["signature"] = [near_duplicates.fingerprint(text, 4)[-1] for text in block["text"]]
+    found = near_duplicates.block_links(block, 4, 80, 1e-7)
+    assert {tuple(sorted(x)) for x in found.itertuples(index=False)} == {(0, 1), (2, 3), (4, 5), (6, 7)}
+
+
 def test_shingle_sizes(texts):
     assert [len(shingle_set(t, 5)) for t in texts] == [len(shingles(t, 5)) for t in texts]
 
