@@ -554,6 +554,12 @@ def staging_build(spark: SparkSession, folder: str) -> DataFrame:
     return publishing.staging_build(spark)
 
 
+def publish_intermediate_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the tables behind the staging views and publishes order history and daily channel performance as views."""
+    staging_build(spark, folder)
+    return publishing.publish_intermediate_views(spark)
+
+
 def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuilds the four marts in database ``marts`` from ``folder``."""
     return publishing.publish_marts(spark, _raw(spark, folder))

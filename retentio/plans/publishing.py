@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retentio.functions.expressions import CHANNEL_FACTORS, DEFAULT_CHANNEL_FACTOR
 from retentio.operators import channels, customers, history, markets, quality, retention, staging
 from retentio.sources import catalog, export
 from retentio.sources.raw import RawTables
@@ -51,6 +52,38 @@ def staging_build(spark: SparkSession, raw_database: str = "raw", database: str
     return _union([_count_rows(spark.table(f"{database}.{n}"), "view", n) for n in STAGING_NAMES])
 
 
+# ---- intermediate views ----------------------------------------------------
+
+CHANNEL_FACTOR_SQL = " ".join(f"WHEN '{channel}' THEN {factor}" for channel, factor in CHANNEL_FACTORS.items())
+
+#: Spark SQL over the staging views, which lie in the same database.
+INTERMEDIATE_VIEWS = {
+    "int_customer_order_history": """
+        SELECT c.customer_unique_id AS customer_id, o.order_id, o.order_date, o.status,
+               row_number() OVER (PARTITION BY c.customer_unique_id
+                                  ORDER BY o.order_date ASC NULLS LAST, o.order_id) AS order_number,
+               CAST(coalesce(r.order_revenue, 0) AS DECIMAL(38,2)) AS order_revenue
+        FROM {db}.stg_orders o
+        LEFT JOIN {db}.stg_customers c ON o.customer_id = c.customer_id
+        LEFT JOIN (SELECT order_id, sum(total_item_revenue) AS order_revenue
+                   FROM {db}.stg_order_items GROUP BY order_id) r ON o.order_id = r.order_id""",
+    "int_channel_daily_performance": f"""
+        SELECT spend_date, channel, market, spend_amount AS total_spend, impressions AS total_impressions,
+               clicks AS total_clicks, cost_per_click,
+               round(spend_amount * CASE channel {CHANNEL_FACTOR_SQL} ELSE {DEFAULT_CHANNEL_FACTOR} END, 2) AS total_revenue,
+               0 AS total_orders
+        FROM {{db}}.stg_ad_spend""",
+}
+
+
+def publish_intermediate_views(spark: SparkSession, raw_database: str = "raw", database: str = "staging") -> DataFrame:
+    """Publish order history and daily channel performance as views beside the staging views; rows of each."""
+    publish_views(spark, raw_database, database)
+    for name, sql in INTERMEDIATE_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {sql.format(db=f'`{database}`')}")
+    return _union([_count_rows(spark.table(f"{database}.{n}"), "view", n) for n in INTERMEDIATE_VIEWS])
+
+
 # ---- marts -----------------------------------------------------------------
 
 def build_marts(raw: RawTables, history_table: DataFrame | None = None) -> dict[str, DataFrame]:

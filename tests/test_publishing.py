@@ -69,6 +69,23 @@ def test_views_equal_dataframe_staging(spark, sf001):
         assert normalized_rows(view.collect()) == normalized_rows(df.collect()), name
 
 
+def test_intermediate_views_equal_their_jobs(spark, odd):
+    from retentio.plans import jobs
+
+    counts = {row["view"]: row["rows"] for row in jobs.publish_intermediate_views(spark, odd).collect()}
+    frames = {
+        "int_customer_order_history": jobs.customer_order_history(spark, odd),
+        "int_channel_daily_performance": jobs.channel_daily_performance(spark, odd),
+    }
+    assert set(counts) == set(frames)
+    for name, df in frames.items():
+        view = spark.table(f"staging.{name}")
+        assert view.columns == df.columns
+        rows = df.collect()
+        assert counts[name] == len(rows)
+        assert normalized_rows(view.collect()) == normalized_rows(rows), name
+
+
 def test_mart_sql_reuses_until_rebuild(spark, sf001):
     raw = RawTables(spark, sf001)
     publishing.publish_marts(spark, raw)
