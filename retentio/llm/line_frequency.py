@@ -68,14 +68,14 @@ def text_measures(documents: DataFrame) -> DataFrame:
     )
 
 
-def frequent_line_chars(documents: DataFrame, most_documents: int, most_share: float) -> DataFrame:
-    """Characters in lines above the limits, for each source, doc_id and text_hash that has any.
+def frequent_line_chars(documents: DataFrame, most_documents: int) -> DataFrame:
+    """Characters in lines above the limit, for each source, doc_id and text_hash that has any.
 
     Lines are compared with digits alike, letters in one case and blanks
-    collapsed. A line is above the limits if it occurs in more than
-    `most_documents` different texts of its source and in more than
-    `most_share` of them. Copies of one text count once, so a copied document
-    does not turn its own lines into boilerplate.
+    collapsed. A line is above the limit if it occurs in more than
+    `most_documents` different texts of its source, however large the source
+    is. Copies of one text count once, so a copied document does not turn its
+    own lines into boilerplate.
     """
     def line_hash(line: Column) -> Column:
         return F.xxhash64(F.trim(F.lower(F.regexp_replace(F.regexp_replace(line, "[0-9]+", "0"), BLANKS, " "))))
@@ -90,13 +90,10 @@ def frequent_line_chars(documents: DataFrame, most_documents: int, most_share: f
         .select("source", "doc_id", "text_hash", "place", "at.line", "at.chars")
         .where("chars > 0")
     )
-    sizes = texts.groupBy("source").agg(F.approx_count_distinct("text_hash", 0.02).alias("texts"))
     frequent = (
         rows.select("source", "line", "text_hash").distinct()
         .groupBy("source", "line").count()
         .where(F.col("count") > most_documents)
-        .join(sizes, "source")
-        .where(F.col("count") > most_share * F.col("texts"))
         .select("source", "line")
     )
     return (
@@ -107,9 +104,7 @@ def frequent_line_chars(documents: DataFrame, most_documents: int, most_share: f
     )
 
 
-def judge_quality(
-    documents: DataFrame, most_documents: int = 10, most_share: float = 0.02, least_left: float = 0.3
-) -> DataFrame:
+def judge_quality(documents: DataFrame, most_documents: int = 10, least_left: float = 0.3) -> DataFrame:
     """Measures and verdict for every row of `documents` (doc_id, source, text).
 
     A document is kept if it passes the fixed rules (ten words or more, at
@@ -118,7 +113,7 @@ def judge_quality(
     count as empty and NULL sources as one source. Repeated rows get the same
     verdict.
     """
-    frequent = frequent_line_chars(documents, most_documents, most_share).select(
+    frequent = frequent_line_chars(documents, most_documents).select(
         F.col("source").alias("in_source"), F.col("doc_id").alias("in_id"), F.col("text_hash").alias("in_hash"), "frequent_chars"
     )
     same = (

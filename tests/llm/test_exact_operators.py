@@ -132,6 +132,14 @@ def test_boilerplate_documents_are_rejected(spark):
     assert {r["doc_id"] for r in judged.collect() if not r["kept"]} == {99}
 
 
+def test_frequent_lines_do_not_depend_on_the_size_of_the_source(spark):
+    rng = random.Random(9)
+    notice = "This line stands in eleven documents"
+    rows = [(i, "s", f"{' '.join(words(rng, 20))}\n{notice if i < 11 else ' '.join(words(rng, 5))}") for i in range(1000)]
+    judged = line_frequency.judge_quality(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    assert {r["doc_id"] for r in judged.where("frequent_chars > 0").collect()} == set(range(11))
+
+
 def test_personal_data_equals_plain_patterns(spark):
     """Addresses and numbers are made up for the test."""
     texts = [
