@@ -10,8 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retentio.llm.lineage import saved
+
 BLANKS = r"[\x20\x09-\x0D]+"
 WINDOW = 5
+LEAST_WORDS = 10
+#: Rows up to which a side of a join is sent to all executors (about 100 bytes each).
+MOST_BROADCAST = 1_000_000
 
 
 def words_of(text: Column) -> Column:
@@ -19,7 +24,7 @@ def words_of(text: Column) -> Column:
 
 
 def text_measures(documents: DataFrame) -> DataFrame:
-    """Adds word, symbol and repetition counts to `documents`, which has the columns doc_id, source and text.
+    """Word, symbol and repetition counts of `documents`, which has the columns doc_id, source and text, and all_lines, the split text.
 
     n_repeat_words counts the words covered by five-word windows that occur
     more than once in the text. Windows are compared by 64-bit hashes.
@@ -53,12 +58,13 @@ def text_measures(documents: DataFrame) -> DataFrame:
             "doc_id", "source", F.xxhash64(text).alias("text_hash"), words_of(text).alias("words"), lines.alias("lines"),
             F.length(text).alias("n_chars"),
             (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
+            F.split("text", "\n").alias("all_lines"),
         )
         .withColumn("windows", window)
         .withColumn("numbered", numbered)
         .withColumn("starts", repeated)
         .select(
-            "doc_id", "source", "text_hash", "n_chars",
+            "doc_id", "source", "text_hash", "n_chars", "all_lines",
             F.size("words").cast("long").alias("n_words"),
             F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
             "n_symbols",
@@ -68,27 +74,25 @@ def text_measures(documents: DataFrame) -> DataFrame:
     )
 
 
-def frequent_line_chars(documents: DataFrame, most_documents: int) -> DataFrame:
-    """Characters in lines above the limit, for each source, doc_id and text_hash that has any.
+def frequent_lines(documents: DataFrame, most_documents: int) -> DataFrame:
+    """Places of lines above the limit, counted from 0, for each source, doc_id and text_hash that has any.
 
     Lines are compared with digits alike, letters in one case and blanks
-    collapsed. A line is above the limit if it occurs in more than
-    `most_documents` different texts of its source, however large the source
-    is. Copies of one text count once, so a copied document does not turn its
-    own lines into boilerplate.
+    collapsed; blank lines don't count. A line is above the limit if it occurs
+    in more than `most_documents` different texts of its source, however large
+    the source is. Copies of one text count once, so a copied document does
+    not turn its own lines into boilerplate.
     """
     def line_hash(line: Column) -> Column:
         return F.xxhash64(F.trim(F.lower(F.regexp_replace(F.regexp_replace(line, "[0-9]+", "0"), BLANKS, " "))))
 
     text = F.coalesce(F.col("text"), F.lit(""))
-    lines = F.transform(F.split(text, "\n"), lambda line: F.struct(line_hash(line).alias("line"), F.length(line).alias("chars")))
-    texts = documents.select(
-        F.coalesce(F.col("source"), F.lit("")).alias("source"), "doc_id", F.xxhash64(text).alias("text_hash"), lines.alias("lines")
-    )
     rows = (
-        texts.select("source", "doc_id", "text_hash", F.posexplode_outer("lines").alias("place", "at"))
-        .select("source", "doc_id", "text_hash", "place", "at.line", "at.chars")
-        .where("chars > 0")
+        documents.select(
+            F.coalesce(F.col("source"), F.lit("")).alias("source"), "doc_id", F.xxhash64(text).alias("text_hash"),
+            F.posexplode_outer(F.transform(F.split(text, "\n"), line_hash)).alias("place", "line"),
+        )
+        .where(F.col("line") != F.xxhash64(F.lit("")))
     )
     frequent = (
         rows.select("source", "line", "text_hash").distinct()
@@ -97,40 +101,51 @@ def frequent_line_chars(documents: DataFrame, most_documents: int) -> DataFrame:
         .select("source", "line")
     )
     return (
-        rows.join(frequent, ["source", "line"], "left_semi")
-        .distinct()  # repeated rows count once
+        rows.join(small_broadcast(frequent), ["source", "line"], "left_semi")
         .groupBy("source", "doc_id", "text_hash")
-        .agg(F.sum("chars").alias("frequent_chars"))
+        .agg(F.collect_set("place").alias("places"))  # repeated rows count once
     )
 
 
-def judge_quality(documents: DataFrame, most_documents: int = 10, least_left: float = 0.3) -> DataFrame:
-    """Measures and verdict for every row of `documents` (doc_id, source, text).
+def small_broadcast(rows: DataFrame) -> DataFrame:
+    """`rows`, computed once, and sent to all executors if they are few."""
+    rows = saved(rows)
+    return F.broadcast(rows) if rows.count() <= MOST_BROADCAST else rows
+
 
-    A document is kept if it passes the fixed rules (ten words or more, at
-    most a fifth of them in repeated five-word windows) and at least
-    `least_left` of its characters lie outside frequent lines. NULL texts
-    count as empty and NULL sources as one source. Repeated rows get the same
-    verdict.
+def judge_quality(documents: DataFrame, most_documents: int = 10, least_left: float = 0.3) -> DataFrame:
+    """Measures, verdict and text without frequent lines for every row of `documents` (doc_id, source, text).
+
+    The measures and base_failed describe the text as it came. A document is
+    kept if it passes the fixed rules (ten words or more, at most a fifth of
+    them in repeated five-word windows) and the text without frequent lines
+    still has ten words and `least_left` of the characters. NULL texts count
+    as empty and stay NULL, NULL sources count as one source. Repeated rows
+    get the same verdict.
     """
-    frequent = frequent_line_chars(documents, most_documents).select(
-        F.col("source").alias("in_source"), F.col("doc_id").alias("in_id"), F.col("text_hash").alias("in_hash"), "frequent_chars"
+    frequent = small_broadcast(frequent_lines(documents, most_documents)).select(
+        F.col("source").alias("in_source"), F.col("doc_id").alias("in_id"), F.col("text_hash").alias("in_hash"), "places"
     )
     same = (
         (F.coalesce(F.col("source"), F.lit("")) == F.col("in_source"))
         & F.col("doc_id").eqNullSafe(F.col("in_id"))
         & (F.col("text_hash") == F.col("in_hash"))
     )
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    frequent_chars = F.coalesce(F.col("frequent_chars"), F.lit(0))
-    return text_measures(documents).join(frequent, same, "left").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"),
-        (~failed & (F.col("n_chars") - frequent_chars >= least_left * F.col("n_chars"))).alias("kept"),
-        frequent_chars.alias("frequent_chars"),
+    # The lines are split before the join: split after it, they would be split anew for each line taken from them.
+    others = F.array_except(F.sequence(F.lit(0), F.size("all_lines") - 1), "places")
+    left = F.when(F.col("places").isNull(), F.col("all_lines")).otherwise(F.transform(others, lambda place: F.get("all_lines", place)))
+    chars = F.aggregate("places", F.lit(0), lambda total, place: total + F.length(F.get("all_lines", place)))
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    words_left = F.when(F.col("frequent_chars") > 0, F.size(words_of(F.col("text")))).otherwise(F.col("n_words"))
+    enough = (words_left >= LEAST_WORDS) & (F.length("text") >= least_left * F.col("n_chars"))
+    measures = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return (
+        text_measures(documents).join(frequent, same, "left")
+        .select(*measures, "n_chars", F.coalesce(chars, F.lit(0)).alias("frequent_chars"), F.array_join(left, "\n").alias("text"))
+        .select(*measures, failed.alias("base_failed"), (~failed & F.coalesce(enough, F.lit(False))).alias("kept"), "frequent_chars", "text")
     )
 
 
 def filter_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality measures and verdict for every document of `folder`."""
+    """Quality measures, verdict and text without frequent lines for every document of `folder`."""
     return judge_quality(spark.read.parquet(f"{folder}/documents.parquet"))

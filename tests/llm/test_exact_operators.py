@@ -140,6 +140,17 @@ def test_frequent_lines_do_not_depend_on_the_size_of_the_source(spark):
     assert {r["doc_id"] for r in judged.where("frequent_chars > 0").collect()} == set(range(11))
 
 
+def test_frequent_lines_are_taken_out_of_the_text(spark):
+    rng = random.Random(8)
+    notice = "Printed on page {} of the yearly report"
+    bodies = [[" ".join(words(rng, 12)) for _ in range(3)] for _ in range(12)]
+    rows = [(i, "s", "\n".join([a, notice.format(i), "", b, c])) for i, (a, b, c) in enumerate(bodies)]
+    rows += [(50, "other", notice.format(1) + "\n" + " ".join(bodies[0])), (51, "s", None), (52, "s", notice.format(7))]
+    judged = line_frequency.judge_quality(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    got = {r["doc_id"]: (r["text"], r["kept"]) for r in judged.collect()}
+    assert got == {i: (f"{a}\n\n{b}\n{c}", True) for i, (a, b, c) in enumerate(bodies)} | {50: (rows[12][2], True), 51: (None, False), 52: ("", False)}
+
+
 def test_personal_data_equals_plain_patterns(spark):
     """Addresses and numbers are made up for the test."""
     texts = [
