@@ -3,10 +3,11 @@
 A document leaks a benchmark item if a window of the item's length says
 nearly the same. Windows are laid only where a document shares a five-word
 shingle with an item, since without one the similarity is zero. Windows and
-items get 64-bit SimHashes of their words. Items are indexed by each of the
-eight bytes of their hash and by all bytes one bit away. Two hashes within 15
-bits of each other agree up to one bit in at least one byte, so the index
-finds every item within that radius. Pairs found are verified exactly.
+items get 64-bit SimHashes of their words. The lowest similarity gives the
+radius within which the hashes of a pair lie but for about one in a thousand:
+23 bits for 0.8. Two hashes that close differ by two bits or fewer in at least
+one of their eight bytes. Items are indexed by all such bytes, so the index
+finds every item within the radius. Pairs found are verified exactly.
 
 All steps are Spark expressions. Arrays are taken apart with the outer forms of
 explode: the plain ones filter out empty arrays first, and that filter would
@@ -15,11 +16,12 @@ compute the arrays anew inside its own loops.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHINGLE = 5
-RADIUS = 15
 #: Shingle rows of the benchmark up to which they are sent to all executors (about 24 bytes each).
 MOST_BROADCAST = 1_000_000
 
@@ -30,9 +32,23 @@ aggregate(
     if(2 * aggregate(hashes, 0, (n, h) -> n + getbit(h, b)) > size(hashes), shiftleft(1L, b), 0L)),
   0L, (x, y) -> x | y)
 """
-#: The bytes of a SimHash, numbered and, for the index, with each of their bits flipped.
+#: The bytes of a SimHash, numbered.
 PROBES = "transform(sequence(0, 7), k -> int(k * 256 + (shiftrightunsigned(simhash, 8 * k) & 255)))"
-ENTRIES = f"flatten(transform({PROBES}, p -> concat(array(p), transform(sequence(0, 7), b -> p ^ shiftleft(1, b)))))"
+
+
+def hash_radius(least: float) -> int:
+    """Bits by which the SimHashes of texts with a share `least` of their words in common differ at most.
+
+    Each bit differs with the probability angle / pi; three standard deviations are added to the mean.
+    """
+    differs = math.acos(least) / math.pi
+    return min(64, math.ceil(64 * differs + 3 * math.sqrt(64 * differs * (1 - differs))))
+
+
+def index_entries(radius: int) -> str:
+    """SQL of the numbered bytes that a hash within `radius` bits of `simhash` has at least one of."""
+    flips = ", ".join(str(bits) for bits in range(256) if bits.bit_count() <= radius // 8)
+    return f"flatten(transform({PROBES}, p -> transform(array({flips}), bits -> p ^ bits)))"
 
 
 def shingles_of(hashes: str):
@@ -58,6 +74,7 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, least: float = 0.8)
     fewer than five words can't be told from chance and match nothing, as do
     NULL and empty texts and rows without a doc_id. Repeated rows give one result.
     """
+    radius = hash_radius(least)
     items = hashed_words(benchmark.dropDuplicates(["item_id", "text"]), "item_id").where(F.size("hashes") >= SHINGLE)
     items = items.withColumn("length", F.size("hashes")).withColumn("simhash", F.expr(SIMHASH)).withColumn("shingles", shingles_of("hashes"))
     places = items.select("item_id", "length", F.posexplode_outer("shingles").alias("at", "shingle"))
@@ -66,7 +83,7 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, least: float = 0.8)
         places.join(common, "shingle").groupBy("item_id", "at").agg(F.first("shingle").alias("shingle"), F.first("items").alias("items"))
         .groupBy("item_id").agg(F.collect_list(F.struct("shingle", (1 / F.col("items")).alias("weight"))).alias("weighted"))
     )
-    index = items.join(weighed, "item_id").select("item_id", "length", "simhash", "weighted", F.explode_outer(F.expr(ENTRIES)).alias("probe"))
+    index = items.join(weighed, "item_id").select("item_id", "length", "simhash", "weighted", F.explode_outer(F.expr(index_entries(radius))).alias("probe"))
 
     anchors = places.select("shingle", "at", "length").distinct()
     if anchors.count() <= MOST_BROADCAST:
@@ -95,7 +112,7 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, least: float = 0.8)
     full = F.aggregate("weighted", F.lit(0.0), lambda total, x: total + x["weight"])
     return (
         probes.join(index, ["length", "probe"])
-        .where(F.bit_count(F.col("simhash").bitwiseXOR(F.col("window_hash"))) <= RADIUS)
+        .where(F.bit_count(F.col("simhash").bitwiseXOR(F.col("window_hash"))) <= radius)
         .select("doc_id", "item_id", "first_word", (held / full).alias("similarity"))
         .where(F.col("similarity") >= least)
         .groupBy("doc_id", "item_id")

@@ -192,6 +192,18 @@ def test_benchmark_items_are_found_despite_small_edits(spark):
     assert benchmark_overlap.leaked_items(documents, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_with_a_changed_end_or_start_are_all_found(spark):
+    """Each copy keeps 28 of the item's 34 shingles, a similarity of 0.82."""
+    rng = random.Random(7)
+    items = [words(rng, 38) for _ in range(400)]
+    copies = [x[:32] + words(rng, 6) if i % 2 else words(rng, 6) + x[6:] for i, x in enumerate(items)]
+    documents = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(copies)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in benchmark_overlap.leaked_items(documents, benchmark).collect()}
+    assert found <= {(i, i) for i in range(400)}
+    assert len(found) >= 396
+
+
 def test_url_rules_and_reputation(spark):
     urls = [
         (1, "http://A.Example.org/es/x?q"), (2, "https://example.org/en/12"), (3, "http://shop.com/fr/"), (4, "http://shop.com#/de/"),
