@@ -156,6 +156,7 @@ def test_personal_data_equals_plain_patterns(spark):
     texts = [
         None, "", "mail ann@example.org, or a@b.c_d@e.f and x@y", "1.2.3.4.5.6.7.8 and 256.1.1.1 and 001.2.3.04", "é 4111 1111 1111 1111 4111-1111",
         "call +1 (555) 010-7788 or +12", "1" * 40, "+1 555 010 77 88 +1 555 010 77 88",
+        "1.2.3.2024 and 10.0.0.1200 and 1000.1.1.1 and 1.2.3.0004",
     ]
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
