@@ -5,8 +5,9 @@ down to it. Text length and punctuation are summed for each path and divided
 by the path's number of blocks: article paragraphs share a path with much
 text, menus and notices have paths with little. Both ratios are smoothed over
 neighbouring paths, fused and compared with a threshold. The content is the
-smallest element that holds nearly all text of the selected paths, without
-the parts inside it that are marked as something else.
+article that holds nearly all text of the selected paths. Without one, it is
+the smallest element that holds all their blocks and the headings next to
+them. Parts inside it that are marked as something else are left out.
 """
 
 from __future__ import annotations
@@ -46,6 +47,7 @@ VOID = frozenset("hr area base col embed param source track".split())
 #: An opening tag of the key closes an open element of the value, up to the next container.
 CLOSES = {tag: (tag,) for tag in ("li", "tr", "option")} | {"dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 CONTAINERS = frozenset("ul ol dl table tbody thead tfoot div section article main body select".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PUNCTUATION = re.compile(r"[.,;:!?。，！？]")
 
 
@@ -127,31 +129,44 @@ def content_paths(blocks: list[tuple[Element, str]]) -> set[str]:
     return {path for path, score in zip(sums, fused, strict=True) if score >= 0.5 * fused.mean()}
 
 
+def main_element(blocks: list[tuple[Element, str]], nearly_all: float) -> Element:
+    """The article that holds nearly all selected text, else the smallest element around all selected blocks and their headings."""
+    paths = content_paths(blocks)
+    selected = [i for i, (element, _) in enumerate(blocks) if element.path in paths]
+    held: dict[int, int] = {}
+    articles = {}
+    for i in selected:
+        if article := next((x for x in ancestry(blocks[i][0]) if x.tag == "article"), None):
+            articles[id(article)] = article
+            held[id(article)] = held.get(id(article), 0) + len(blocks[i][1])
+    if held and held[fullest := max(held, key=held.get)] >= nearly_all * sum(len(blocks[i][1]) for i in selected):
+        return articles[fullest]
+    # A short lead between the heading and the text may be on a path of its own: the heading above brings it in.
+    above = next((i for i in range(selected[0], -1, -1) if blocks[i][0].tag in HEADINGS), selected[0])
+    below = min(selected[-1] + 1, len(blocks) - 1)
+    around = [above, *selected] + [below] * (blocks[below][0].tag in HEADINGS)
+    common = ancestry(blocks[above][0])
+    for i in around:
+        common = [x for x, y in zip(common, ancestry(blocks[i][0])) if x is y]
+    return common[-1].parent if common[-1].tag == "p" else common[-1]
+
+
+def ancestry(element: Element | None) -> list[Element]:
+    """The elements from the root down to `element`."""
+    chain = []
+    while element:
+        chain.append(element)
+        element = element.parent
+    return chain[::-1]
+
+
 def main_text(page: str | None, nearly_all: float = 0.9) -> str:
     """Blocks of the main content, one a line; empty if there is none."""
     blocks = [(element, text) for element, text in text_blocks(page or "") if not element.aside]
     if not blocks:
         return ""
-    selected = content_paths(blocks)
-    held: dict[int, int] = {}
-    chains = []
-    for element, text in blocks:
-        chain = []
-        while element:
-            chain.append(element)
-            element = element.parent
-        chains.append(chain[::-1])
-        if chain[0].path in selected:
-            for inner in chain:
-                held[id(inner)] = held.get(id(inner), 0) + len(text)
-    content, depth = chains[0][0], 0
-    while content.tag != "article":
-        depth += 1
-        inner = max((c[depth] for c in chains if len(c) > depth and c[depth - 1] is content), key=lambda x: held.get(id(x), 0), default=None)
-        if inner is None or held.get(id(inner), 0) < nearly_all * held[id(content)] or inner.tag == "p":
-            break
-        content = inner
-    return "\n".join(text for chain, (_, text) in zip(chains, blocks, strict=True) if any(x is content for x in chain))
+    content = main_element(blocks, nearly_all)
+    return "\n".join(text for element, text in blocks if any(x is content for x in ancestry(element)))
 
 
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:

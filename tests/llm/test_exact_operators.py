@@ -232,3 +232,10 @@ def test_main_text_of_pages():
     assert page_text.main_text(page) == "Head & line\nFirst, a long sentence, with commas.\nSecond one, also with commas, and more.\na\nb"
     assert [page_text.main_text(x) for x in (None, "", "<p>", "bare &lt; text")] == ["", "", "", "bare < text"]
 
+
+@pytest.mark.parametrize("tag", ["main", "div"])
+def test_heading_and_lead_beside_a_long_text_are_kept(tag):
+    long = [f"Sentence {i} is long, with commas, and it goes on for a while, as texts do." for i in range(20)]
+    body = "".join(f"<p>{x}</p>" for x in long)
+    page = f"<body><nav>Home</nav><{tag}><h1>Title</h1><p>A lead.</p><div class=body>{body}</div><p>The end.</p></{tag}><footer>me</footer></body>"
+    assert page_text.main_text(page).split("\n") == ["Title", "A lead.", *long, "The end."]
