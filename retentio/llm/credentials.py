@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retentio.llm.lineage import saved
+
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
 )
@@ -32,6 +34,8 @@ EXAMPLE = (
     r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?[A-Za-z0-9+/_.=-]{12,256}"""
     r"|AKIA[A-Z0-9]{14,256}|[0-9a-f]{16,256}"
 )
+#: What tells the kinds of such an example apart; one may hold several.
+HOLDS = {"assign": "[:=]", "access": ACCESS.pattern, "hex": HEX.pattern}
 #: Character classes of the automata: hexadecimal and other letters apart, digits alike, signs as they are.
 CLASSES = str.maketrans({
     **dict.fromkeys("0123456789", "0"), **dict.fromkeys("abcdef", "a"), **dict.fromkeys("ghijklmnopqrstuvwxyz", "g"),
@@ -190,14 +194,18 @@ def learned_spans(text: str, known: list[tuple[int, int, int]], grammars: list[G
 
 
 def fit_grammars(documents: DataFrame, sample: int = 2000) -> list[Grammar]:
-    """Learn credential formats from at most `sample` distinct matches of the fixed patterns in `documents`."""
+    """Learn credential formats from at most `sample` distinct matches of each fixed pattern in `documents`.
+
+    Every kind has a sample of its own, so a rare one is learned however many matches the others have.
+    """
     matches = documents.select(F.explode_outer(F.regexp_extract_all("text", F.lit(EXAMPLE), F.lit(0))).alias("match"))
-    rows = matches.where("match is not null").distinct().orderBy(F.xxhash64("match"), "match").limit(sample).collect()
+    matches = saved(matches.where("match is not null").distinct())
     examples = defaultdict(list)
-    for (match,) in rows:
-        for start, kind, end in base_spans(match):
-            value = ASSIGN.match(match, start)[2] if kind == 0 else match[start:end]
-            examples[KINDS[kind]].append(value)
+    for sampled, pattern in HOLDS.items():
+        for (match,) in matches.where(F.col("match").rlike(pattern)).orderBy(F.xxhash64("match"), "match").limit(sample).collect():
+            for start, kind, end in base_spans(match):
+                if KINDS[kind] == sampled:
+                    examples[sampled].append(ASSIGN.match(match, start)[2] if kind == 0 else match[start:end])
     return learn_grammars(examples)
 
 

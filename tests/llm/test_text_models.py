@@ -70,6 +70,15 @@ def test_learned_formats_add_secrets_but_no_words():
     assert credentials.all_spans(None, grammars) == ([], [])
 
 
+def test_rare_kinds_of_secrets_are_learned_beside_frequent_ones(spark):
+    """The keys are made up for the test."""
+    rng = random.Random(3)
+    rows = [("".join(rng.choices("0123456789abcdef", k=32)),) for _ in range(3000)]
+    rows += [("AKIA" + "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=16)),) for _ in range(40)]
+    grammars = credentials.fit_grammars(spark.createDataFrame(rows, "text string"), sample=100)
+    assert [g.shortest for g in grammars] == [20, 32]
+
+
 def test_redaction_keeps_columns_and_counts(spark):
     """The password is made up for the test."""
     rows = [(1, 'x password = "abcdefghijkl1" y', 30), (2, None, None), (3, "plain", 5)]
