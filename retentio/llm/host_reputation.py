@@ -22,6 +22,23 @@ RULES = (
     ("block", "com", "/de/"),
 )
 
+#: Second labels under which a country's sites are registered. The common ones of large countries; elsewhere the last label is the suffix.
+SECOND_LABELS = {
+    "ar": "com edu gob net org", "au": "asn com edu gov id net org", "br": "com edu gov net org", "cn": "ac com edu gov net org",
+    "hk": "com edu gov net org", "id": "ac co go or web", "il": "ac co gov net org", "in": "ac co edu gov net org", "jp": "ac co go ne or",
+    "kr": "ac co go ne or", "mx": "com edu gob net org", "my": "com edu gov net org", "nz": "ac co govt net org", "pl": "com edu gov net org",
+    "sg": "com edu gov net org", "th": "ac co go in or", "tr": "com edu gov net org", "tw": "com edu gov net org", "ua": "com edu gov net org",
+    "uk": "ac co gov ltd me net nhs org plc sch", "za": "ac co gov net org",
+}
+
+
+def registered_domain(host: Column) -> Column:
+    """The part of a host that its owner registered: one label and the public suffix, without a port."""
+    name = F.regexp_replace(host, ":[0-9]*$", "")
+    suffixes = [f"{label}.{country}" for country, labels in SECOND_LABELS.items() for label in labels.split()]
+    last_two = F.substring_index(name, ".", -2)
+    return F.when(last_two.isin(suffixes), F.substring_index(name, ".", -3)).otherwise(last_two)
+
 
 def url_host(url: Column) -> Column:
     """Host with A-Z in lower case, or an empty text."""
@@ -82,7 +99,7 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame, deviations: float = 1
         .groupBy("host")
         .agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
         .withColumn("suffix", F.substring_index("host", ".", -1))
-        .withColumn("domain", F.substring_index("host", ".", -2))
+        .withColumn("domain", registered_domain(F.col("host")))
     )
     totals = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
     rated = hosts.withColumn("prior", F.lit(((totals["bad"] or 0) + 1) / ((totals["n"] or 0) + 2)))

@@ -7,6 +7,7 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from retentio.llm import benchmark_overlap, components, host_reputation, line_frequency, near_duplicates, page_text, personal_data
 from retentio.llm.shingles import shingle_set
@@ -223,6 +224,16 @@ def test_url_rules_and_reputation(spark):
     assert got[139][3] == "block" and got[239][3] == "allow"
 
 
+def test_sites_under_a_country_suffix_are_apart(spark):
+    hosts = ["a.bad.co.uk", "b.bad.co.uk:8080", "new.bad.co.uk", "www.good.co.uk", "new.good.co.uk", "x.shop.com", "co.uk"]
+    domains = spark.createDataFrame([(h,) for h in hosts], "host string").select(host_reputation.registered_domain(F.col("host"))).collect()
+    assert [d for d, in domains] == ["bad.co.uk", "bad.co.uk", "bad.co.uk", "good.co.uk", "good.co.uk", "shop.com", "co.uk"]
+    urls = [(100 * k + i, f"http://{'new' if i == 99 else f's{i % 5}'}.site{k}.co.uk/") for k in range(8) for i in range(100)]
+    outcomes = spark.createDataFrame([(i, i < 100) for i, _ in urls if i % 100 != 99], "page_id long, bad boolean")
+    judged = host_reputation.judge_urls(spark.createDataFrame(urls, "page_id long, url string"), outcomes, rules=(("allow", "org", "/"),))
+    assert {r["page_id"] for r in judged.where("verdict = 'block' and host like 'new.%'").collect()} == {99}
+
+
 def test_main_text_of_pages():
     page = """<!DOCTYPE html><html><head><title>t</title><script>var a = "</p>";</script></head><body>
       <div id="cookie-notice">We use cookies, and more cookies, and many others.</div><nav><ul><li>Home<li>News</ul></nav>
