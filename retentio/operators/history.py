@@ -39,6 +39,12 @@ def orders_with_person(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return orders.join(person_lookup(customers), "customer_id", "left")
 
 
+def person_orders(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """Kept orders with their person, without revenue: customer_id (the person), order_id, order_date, status."""
+    joined = orders_with_person(staging.clean_orders(raw_orders), staging.clean_customers(raw_customers))
+    return joined.select(F.col("customer_unique_id").alias("customer_id"), "order_id", "order_date", "status")
+
+
 def order_facts(raw_orders: DataFrame, raw_customers: DataFrame, raw_order_items: DataFrame) -> DataFrame:
     """Kept orders with person and revenue, without a sequence number.
 

@@ -60,6 +60,10 @@ def _facts(raw: RawTables) -> DataFrame:
     return history.order_facts(raw.orders, raw.customers, raw.items)
 
 
+def _person_orders(raw: RawTables) -> DataFrame:
+    return history.person_orders(raw.orders, raw.customers)
+
+
 def order_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per order: the sum of price plus freight over its distinct lines."""
     return history.order_revenue(_raw(spark, folder).items)
@@ -120,12 +124,12 @@ def cohort_cumulative_value(spark: SparkSession, folder: str) -> DataFrame:
 def retention_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     """Cohort retention split by the ad channel that acquired each person."""
     raw = _raw(spark, folder)
-    return retention.retention_by_channel(_facts(raw), raw.acquisitions)
+    return retention.retention_by_channel(_person_orders(raw), raw.acquisitions)
 
 
 def customer_lifecycle_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """New, retained, returned and lapsed persons of every calendar month."""
-    return retention.customer_lifecycle_monthly(_facts(_raw(spark, folder)))
+    return retention.customer_lifecycle_monthly(_person_orders(_raw(spark, folder)))
 
 
 def category_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,19 +58,35 @@ CHANNEL_FACTOR_SQL = " ".join(f"WHEN '{channel}' THEN {factor}" for channel, fac
 
 #: Spark SQL over the staging views, which lie in the same database.
 INTERMEDIATE_VIEWS = {
+    # Orders are numbered within a person's day and the first two characters of the order id, then shifted by
+    # what came before, so no task gets all orders of one person.
     "int_customer_order_history": """
-        SELECT c.customer_unique_id AS customer_id, o.order_id, o.order_date, o.status,
-               row_number() OVER (PARTITION BY c.customer_unique_id
-                                  ORDER BY o.order_date ASC NULLS LAST, o.order_id) AS order_number,
-               CAST(coalesce(r.order_revenue, 0) AS DECIMAL(38,2)) AS order_revenue
-        FROM {db}.stg_orders o
-        LEFT JOIN {db}.stg_customers c ON o.customer_id = c.customer_id
-        LEFT JOIN (SELECT order_id, sum(total_item_revenue) AS order_revenue
-                   FROM {db}.stg_order_items GROUP BY order_id) r ON o.order_id = r.order_id""",
+        WITH facts AS (
+            SELECT c.customer_unique_id AS customer_id, o.order_id, o.order_date, o.status,
+                   CAST(coalesce(r.order_revenue, 0) AS DECIMAL(38,2)) AS order_revenue,
+                   left(o.order_id, 2) AS id_start
+            FROM {db}.stg_orders o
+            LEFT JOIN {db}.stg_customers c ON o.customer_id = c.customer_id
+            LEFT JOIN (SELECT order_id, sum(total_item_revenue) AS order_revenue
+                       FROM {db}.stg_order_items GROUP BY order_id) r ON o.order_id = r.order_id),
+        groups AS (
+            SELECT customer_id, order_date, id_start, count(*) AS orders FROM facts GROUP BY customer_id, order_date, id_start),
+        earlier AS (
+            SELECT customer_id, order_date, id_start,
+                   coalesce(sum(orders) OVER (PARTITION BY customer_id ORDER BY order_date ASC NULLS LAST, id_start
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS orders
+            FROM groups)
+        SELECT f.customer_id, f.order_id, f.order_date, f.status,
+               CAST(e.orders + row_number() OVER (PARTITION BY f.customer_id, f.order_date, f.id_start
+                                                  ORDER BY f.order_id) AS INT) AS order_number,
+               f.order_revenue
+        FROM facts f
+        JOIN earlier e ON f.customer_id <=> e.customer_id AND f.order_date <=> e.order_date AND f.id_start = e.id_start""",
     "int_channel_daily_performance": f"""
         SELECT spend_date, channel, market, spend_amount AS total_spend, impressions AS total_impressions,
                clicks AS total_clicks, cost_per_click,
-               round(spend_amount * CASE channel {CHANNEL_FACTOR_SQL} ELSE {DEFAULT_CHANNEL_FACTOR} END, 2) AS total_revenue,
+               CAST(round(spend_amount * CASE channel {CHANNEL_FACTOR_SQL} ELSE {DEFAULT_CHANNEL_FACTOR} END, 2)
+                    AS DECIMAL(38,2)) AS total_revenue,
                0 AS total_orders
         FROM {{db}}.stg_ad_spend""",
 }

@@ -80,12 +80,20 @@ def test_intermediate_views_equal_their_jobs(spark, odd):
     assert set(counts) == set(frames)
     for name, df in frames.items():
         view = spark.table(f"staging.{name}")
-        assert view.columns == df.columns
+        assert view.dtypes == df.dtypes
         rows = df.collect()
         assert counts[name] == len(rows)
         assert normalized_rows(view.collect()) == normalized_rows(rows), name
 
 
+def test_order_history_view_numbers_within_days(spark):
+    """The partitions of the numbering window hold a day of a person at most; earlier days come from counts."""
+    plan = spark.table("staging.int_customer_order_history")._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "row_number()" in line and "windowspecdefinition" in line]
+    numbering = [w for w in windows if "customer_id" in w.split("windowspecdefinition(")[1]]
+    assert numbering and all("order_date" in w.split("windowspecdefinition(")[1].split(" ASC")[0] for w in numbering)
+
+
 def test_mart_sql_reuses_until_rebuild(spark, sf001):
     raw = RawTables(spark, sf001)
     publishing.publish_marts(spark, raw)
@@ -138,7 +146,7 @@ def test_mart_queries_reuse_results_until_files_change(spark, sf001):
 
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in ("raw_customers", "raw_orders", "raw_order_items", "raw_ad_spend"):
-        shutil.copy(f"{sf001}/{name}.parquet", folder)
+        shutil.copyfile(f"{sf001}/{name}.parquet", f"{folder}/{name}.parquet")
     first = jobs.mart_sql_query(spark, folder)
     assert jobs.mart_sql_query(spark, folder) is first
     orders = sum(r["orders"] for r in first.collect())
