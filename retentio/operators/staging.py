@@ -61,11 +61,12 @@ def current_orders(raw_orders: DataFrame, with_versions: bool = True) -> DataFra
     return counted.where(F.col("_rn") == 1).select(*ORDER_COLUMNS, F.col("versions").cast("bigint"))
 
 
-def kept_orders(current: DataFrame, excluded=("canceled",)) -> DataFrame:
+def kept_orders(current: DataFrame, excluded=("canceled",), also=()) -> DataFrame:
     """Current order versions without canceled ones, timestamps cut to dates.
 
     ``status != 'canceled'`` also drops a NULL status; other spellings such as
-    ``CANCELED`` are kept, since matching is exact.
+    ``CANCELED`` are kept, since matching is exact. Columns named in ``also``
+    come along unchanged.
     """
     return current.where(~F.col("order_status").isin(*excluded)).select(
         "order_id",
@@ -74,6 +75,7 @@ def kept_orders(current: DataFrame, excluded=("canceled",)) -> DataFrame:
         X.text_to_date("order_purchase_timestamp").alias("order_date"),
         X.text_to_date("order_delivered_customer_date").alias("delivered_date"),
         X.text_to_date("order_estimated_delivery_date").alias("estimated_delivery_date"),
+        *also,
     )
 
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retentio.operators import (
-    channels, customers, geo, history, markets, payments, products, quality, retention, reviews,
-    staging,
+    channels, customers, forecast, geo, history, markets, payments, products, quality, restatement,
+    retention, returns, reviews, staging,
 )
 from retentio.plans import publishing
 from retentio.sources import export
@@ -132,6 +132,23 @@ def customer_lifecycle_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return retention.customer_lifecycle_monthly(_person_orders(_raw(spark, folder)))
 
 
+def return_curve_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each ad channel's customers who have bought again after so many days (Kaplan-Meier)."""
+    raw = _raw(spark, folder)
+    return returns.return_curve_by_channel(_person_orders(raw), raw.acquisitions)
+
+
+def late_order_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's orders and revenue as reported at its end and as known now."""
+    raw = _raw(spark, folder)
+    return restatement.late_order_restatement(raw.orders, raw.items)
+
+
+def lifetime_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """What each known customer was forecast to spend in the last 180 days, and what they spent."""
+    return forecast.lifetime_value_forecast(_facts(_raw(spark, folder)))
+
+
 def category_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each category's buyers who buy the same category again."""
     raw = _raw(spark, folder)
