@@ -19,13 +19,14 @@ from retentio.operators.staging import with_staging
 def person_months(facts: DataFrame) -> DataFrame:
     """Distinct (person, order month) of known persons with dated orders, plus revenue.
 
-    Columns: customer_id, order_month, revenue (sum of that month's order revenue).
+    Columns: customer_id, order_month, revenue (sum of that month's order
+    revenue; left out where ``facts`` has no order_revenue).
     """
-    return (
-        facts.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-        .groupBy("customer_id", X.month_start("order_date").alias("order_month"))
-        .agg(X.money(F.sum("order_revenue")).alias("revenue"))
-    )
+    dated = facts.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    months = dated.select("*", X.month_start("order_date").alias("order_month"))
+    if "order_revenue" not in facts.columns:
+        return months.select("customer_id", "order_month").distinct()
+    return months.groupBy("customer_id", "order_month").agg(X.money(F.sum("order_revenue")).alias("revenue"))
 
 
 def cohort_activity(facts: DataFrame) -> DataFrame:
