@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,16 +29,23 @@ MARKUP = re.compile(
 MARKED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 #: Elements whose text is never shown as text of the page.
 HIDDEN = frozenset("head script style template noscript iframe svg math canvas object video audio textarea select button".split())
+#: Elements that may stand in the head. Any other one ends it.
+OF_HEAD = frozenset("title meta link base style script noscript template head".split())
 #: Elements read as raw text up to their end tag.
 RAW = frozenset("script style textarea title".split())
 #: Elements that hold something else than the article.
 ASIDE = frozenset("nav footer aside form header menu dialog".split())
-#: Names in class, id or role that mark the same.
+#: A class, id or role that marks the same. It must match as a whole: `has-sidebar` says something about the element around one.
 ASIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|header|footer|sidebar|aside|cookies?|consent|notice|"
-    r"popup|modal|newsletter|subscribe|comments?|replies|disqus|related|share|social|login|search|complementary|contentinfo)(?:$|[\s_-])",
+    r"(?:(?:site|page|main|top|bottom|left|right|global|primary|secondary|post|entry|article|blog|user|reader|cookie|email)[_-])?"
+    r"(?P<word>ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|header|footer|sidebar|aside|cookies?|consent|notice|"
+    r"popup|modal|newsletter|subscribe|comments?|replies|disqus|related|share|sharing|social|login|search|complementary|contentinfo)"
+    r"(?:[_-](?:bar|body|box|list|links?|items?|menu|wrap|wrapper|container|section|area|block|widget|form|banner|notice|popup|modal|thread|"
+    r"posts?|articles?|media|icons?|buttons?|inner|slot|unit|\d+))*",
     re.IGNORECASE,
 )
+#: Marks that hold even where an element has most of the page's text.
+CERTAIN = re.compile(r"nav\w*|footer|comments?|replies|disqus|related|contentinfo", re.IGNORECASE)
 #: Elements that run inside a line; they neither end a block nor belong to a path.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meta link input q s samp small span strike "
@@ -51,40 +59,84 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PUNCTUATION = re.compile(r"[.,;:!?。，！？]")
 
 
-@dataclass(slots=True)
-class Element:
-    tag: str
-    path: str
-    parent: Element | None
-    hidden: bool
-    aside: bool
-    raw: bool = False
+@dataclass
+class Page:
+    """Elements in the order of their opening tags, the root first, and the text blocks that they hold.
 
+    Each list has one entry for each element. path numbers equal paths alike;
+    article is the nearest article around an element, or 0.
+    """
+
+    tag: list[str]
+    parent: list[int]
+    path: list[int]
+    article: list[int]
+    hidden: list[bool]
+    mark: list[str]
+    blocks: list[tuple[int, str]]
+
+    def summed(self, values: list[int]) -> list[int]:
+        """`values` of each element plus those of all elements inside it."""
+        total = list(values)
+        for element in range(len(total) - 1, 0, -1):
+            total[self.parent[element]] += total[element]
+        return total
+
+    def inherited(self, flags: list[bool]) -> list[bool]:
+        """Whether an element or one around it is flagged."""
+        found = list(flags)
+        for element in range(1, len(found)):
+            found[element] = found[element] or found[self.parent[element]]
+        return found
+
+
+def mark_of(tag: str, names: list[str], in_article: bool) -> str:
+    """What marks an element as something else than the article, or ''. Headers inside the article belong to it."""
+    if tag in ("html", "body", "main"):
+        return ""
+    found = [m["word"].lower() for m in map(ASIDE_NAME.fullmatch, names) if m] + [tag] * (tag in ASIDE)
+    found = [word for word in found if not (in_article and word == "header")]
+    return next(filter(CERTAIN.fullmatch, found), found[0] if found else "")
 
-def text_blocks(page: str) -> list[tuple[Element, str]]:
-    """Visible text blocks in page order, with the element that holds each."""
-    top = Element("", "", None, False, False)
-    here, blocks, pieces, at = top, [], [], 0
+
+def parsed(text: str) -> Page:
+    """Elements and visible text blocks of a page, in time proportional to its length."""
+    page = Page([""], [0], [0], [0], [False], [""], [])
+    paths: dict[tuple[int, str], int] = {}
+    in_main = [False]
+    open_tags: Counter[str] = Counter()
+    here, pieces, at, end = 0, [], 0, text.rfind(">") + 1
 
     def end_block() -> None:
-        text = " ".join(html.unescape("".join(pieces)).split())
+        block = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
-        if text:
-            blocks.append((here, text))
+        if block:
+            page.blocks.append((here, block))
 
-    def close(tags: tuple[str, ...], within: frozenset[str] = frozenset()) -> Element:
+    def close(tags: tuple[str, ...], within: frozenset[str] = frozenset()) -> int:
+        """The element around the innermost open one of `tags`; `here` if there is none before an element of `within`."""
+        if not any(open_tags[tag] for tag in tags):
+            return here
         element = here
-        while element.parent and element.tag not in tags:
-            if element.tag in within:
+        while page.tag[element] not in tags:
+            if page.tag[element] in within:
                 return here
-            element = element.parent
-        return element.parent or here
-
-    while tag := MARKUP.search(page, at):
-        if not here.hidden:
-            pieces.append(page[at : tag.start()])
+            element = page.parent[element]
+        outside, element = page.parent[element], here
+        while element != outside:
+            open_tags[page.tag[element]] -= 1
+            element = page.parent[element]
+        return outside
+
+    while tag := MARKUP.search(text, at, end):
+        if page.tag[here] == "head" and text[at : tag.start()].strip():
+            here = close(("head",))
+        if not page.hidden[here]:
+            pieces.append(text[at : tag.start()])
         at = tag.end()
         name = (tag[2] or tag[5] or "").lower()
+        if open_tags["head"] and name and name not in OF_HEAD and not (tag[1] or tag[4]):
+            here = close(("head",))
         if not name:
             continue
         if name in INLINE:
@@ -95,29 +147,48 @@ def text_blocks(page: str) -> list[tuple[Element, str]]:
         if tag[1] or tag[4]:
             here = close((name,))
         elif name not in VOID:
-            if name != "p" or here.tag == "p":
+            if name != "p" or page.tag[here] == "p":
                 here = close(("p",), CONTAINERS)
             here = close(CLOSES[name], CONTAINERS) if name in CLOSES else here
-            names = " ".join(m.strip("\"'") for m in MARKED.findall(tag[3] or tag[6] or ""))
-            within_article = name == "header" and any(x in f"{here.path}/" for x in ("/article/", "/main/"))
-            marked = name in ASIDE and not within_article or bool(ASIDE_NAME.search(names)) and name not in ("html", "body", "article", "main")
-            inner = Element(name, f"{here.path}/{name}{'.' + names if names else ''}", here, here.hidden or name in HIDDEN, here.aside or marked)
+            names = " ".join(m.strip("\"'") for m in MARKED.findall(tag[3] or tag[6] or "")).split()
+            element = len(page.tag)
+            page.mark.append(mark_of(name, names, in_main[here] or page.article[here] > 0))
+            page.tag.append(name)
+            page.parent.append(here)
+            page.path.append(paths.setdefault((page.path[here], " ".join([name, *names])), len(paths) + 1))
+            page.article.append(element if name == "article" else page.article[here])
+            page.hidden.append(page.hidden[here] or name in HIDDEN)
+            in_main.append(in_main[here] or name == "main")
+            open_tags[name] += 1
             if name in RAW:
-                end = re.compile(f"</{re.escape(name)}", re.IGNORECASE).search(page, at)
-                at = end.start() if end else len(page)
-                inner.hidden = True
-            here = inner
-    if not here.hidden:
-        pieces.append(page[at:])
+                close_tag = re.compile(f"</{re.escape(name)}", re.IGNORECASE).search(text, at)
+                at = close_tag.start() if close_tag else len(text)
+                page.hidden[element] = True
+            here = element
+    if not page.hidden[here] or page.tag[here] == "head":
+        pieces.append(text[at:])
     end_block()
-    return blocks
+    return page
 
 
-def content_paths(blocks: list[tuple[Element, str]]) -> set[str]:
+def without_asides(page: Page, most: float) -> list[tuple[int, str]]:
+    """The blocks outside of marked elements. An uncertain mark is void on an element with more than `most` of the text."""
+    lengths = [0] * len(page.tag)
+    certain = page.inherited([bool(CERTAIN.fullmatch(mark)) for mark in page.mark])
+    for element, text in page.blocks:
+        lengths[element] += 0 if certain[element] else len(text)
+    held = page.summed(lengths)
+    aside = page.inherited([
+        bool(mark) and (certain[i] or held[i] <= most * held[0]) for i, mark in enumerate(page.mark)
+    ])
+    return [block for block in page.blocks if not aside[block[0]]]
+
+
+def content_paths(page: Page, blocks: list[tuple[int, str]]) -> set[int]:
     """Paths whose fused ratio of text and punctuation to blocks reaches the threshold."""
-    sums: dict[str, list[int]] = {}
+    sums: dict[int, list[int]] = {}
     for element, text in blocks:
-        path = sums.setdefault(element.path, [0, 0, 0])
+        path = sums.setdefault(page.path[element], [0, 0, 0])
         path[0] += len(text)
         path[1] += len(PUNCTUATION.findall(text))
         path[2] += 1
@@ -129,44 +200,36 @@ def content_paths(blocks: list[tuple[Element, str]]) -> set[str]:
     return {path for path, score in zip(sums, fused, strict=True) if score >= 0.5 * fused.mean()}
 
 
-def main_element(blocks: list[tuple[Element, str]], nearly_all: float) -> Element:
+def main_element(page: Page, blocks: list[tuple[int, str]], nearly_all: float) -> int:
     """The article that holds nearly all selected text, else the smallest element around all selected blocks and their headings."""
-    paths = content_paths(blocks)
-    selected = [i for i, (element, _) in enumerate(blocks) if element.path in paths]
-    held: dict[int, int] = {}
-    articles = {}
+    paths = content_paths(page, blocks)
+    selected = [i for i, (element, _) in enumerate(blocks) if page.path[element] in paths]
+    held: Counter[int] = Counter()
     for i in selected:
-        if article := next((x for x in ancestry(blocks[i][0]) if x.tag == "article"), None):
-            articles[id(article)] = article
-            held[id(article)] = held.get(id(article), 0) + len(blocks[i][1])
-    if held and held[fullest := max(held, key=held.get)] >= nearly_all * sum(len(blocks[i][1]) for i in selected):
-        return articles[fullest]
+        held[page.article[blocks[i][0]]] += len(blocks[i][1])
+    fullest, most = held.most_common(1)[0]
+    if fullest and most >= nearly_all * held.total():
+        return fullest
     # A short lead between the heading and the text may be on a path of its own: the heading above brings it in.
-    above = next((i for i in range(selected[0], -1, -1) if blocks[i][0].tag in HEADINGS), selected[0])
+    above = next((i for i in range(selected[0], -1, -1) if page.tag[blocks[i][0]] in HEADINGS), selected[0])
     below = min(selected[-1] + 1, len(blocks) - 1)
-    around = [above, *selected] + [below] * (blocks[below][0].tag in HEADINGS)
-    common = ancestry(blocks[above][0])
+    around = {above, *selected} | ({below} if page.tag[blocks[below][0]] in HEADINGS else set())
+    counts = [0] * len(page.tag)
     for i in around:
-        common = [x for x, y in zip(common, ancestry(blocks[i][0])) if x is y]
-    return common[-1].parent if common[-1].tag == "p" else common[-1]
-
-
-def ancestry(element: Element | None) -> list[Element]:
-    """The elements from the root down to `element`."""
-    chain = []
-    while element:
-        chain.append(element)
-        element = element.parent
-    return chain[::-1]
+        counts[blocks[i][0]] += 1
+    whole = max(element for element, count in enumerate(page.summed(counts)) if count == len(around))
+    return page.parent[whole] if page.tag[whole] == "p" else whole
 
 
-def main_text(page: str | None, nearly_all: float = 0.9) -> str:
+def main_text(text: str | None, nearly_all: float = 0.9, most: float = 0.8) -> str:
     """Blocks of the main content, one a line; empty if there is none."""
-    blocks = [(element, text) for element, text in text_blocks(page or "") if not element.aside]
+    page = parsed(text or "")
+    blocks = without_asides(page, most)
     if not blocks:
         return ""
-    content = main_element(blocks, nearly_all)
-    return "\n".join(text for element, text in blocks if any(x is content for x in ancestry(element)))
+    content = main_element(page, blocks, nearly_all)
+    inside = page.inherited([element == content for element in range(len(page.tag))])
+    return "\n".join(block for element, block in blocks if inside[element])
 
 
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
