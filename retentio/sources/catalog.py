@@ -41,15 +41,15 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_versions(spark: SparkSession, folder: str, prefix: str = "v") -> list[str]:
-    """Committed version folders (names starting with ``prefix``) under a folder, oldest first."""
+def committed_versions(spark: SparkSession, folder: str) -> list[str]:
+    """Committed version folders under a folder, oldest first."""
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
         return []
     out = []
     for st in fs.listStatus(p):
         child = st.getPath()
-        if st.isDirectory() and child.getName().startswith(prefix):
+        if st.isDirectory() and child.getName().startswith("v"):
             if fs.exists(child.suffix("/_SUCCESS")):
                 out.append(child.toString())
     return sorted(out, key=lambda s: s.rsplit("/", 1)[-1])

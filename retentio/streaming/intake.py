@@ -1,17 +1,13 @@
-"""Order intake: merge newly loaded order versions into a current-orders table.
-
-``upsert_orders`` is the merge: the target holds one row per ``order_id``,
-the version with the greatest ``ingested_at`` among everything seen. It is
-idempotent (re-sent rows and replayed batches change nothing) and
-order-independent, which makes the streaming jobs exactly-once in effect:
-Structured Streaming replays an unfinished micro-batch after a restart, and
-the replay leaves the table as it was.
-
-The store is merge-on-read: a merge appends the batch as a committed delta
-(cost of the batch, not of the table), readers reduce base plus deltas to
-the newest version per order, and every few batches the deltas are
-compacted into a new base snapshot. Folders without ``_SUCCESS`` are
-interrupted writes and are never read.
+"""Order intake: keep every loaded order version in one table, and its newest versions in a view.
+
+New rows are appended to a plain table by Spark's own writer. The view on it
+shows one row per ``order_id``, the version with the greatest ``ingested_at``.
+Appending the same rows again changes nothing there, and neither does their
+order. So a streaming job that replays an unfinished micro-batch after a
+restart still applies each row once in effect.
+
+``compact_orders`` is an ordinary job to run now and then, while no stream is
+running: it rewrites the table with the newest versions only.
 """
 
 from __future__ import annotations
@@ -36,87 +32,50 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*ORDER_COLUMNS)
 
 
-def _store_folder(spark: SparkSession, database: str, name: str, root: str | None) -> str:
-    return catalog.table_folder(spark, database, name, root)
-
-
-def _deltas(spark: SparkSession, folder: str) -> list[str]:
-    """Committed delta folders of a store, oldest first."""
-    return catalog.committed_versions(spark, f"{folder}/_delta", prefix="d")
-
-
-def _stamp(path: str) -> int:
-    return int(path.rstrip("/").rsplit("/", 1)[-1][1:21])
-
-
-def _live_parts(spark: SparkSession, folder: str) -> tuple[str | None, list[str]]:
-    """The newest base snapshot and the deltas written after it."""
-    bases = catalog.committed_versions(spark, folder)
-    base = bases[-1] if bases else None
-    since = _stamp(base) if base else -1
-    return base, [d for d in _deltas(spark, folder) if _stamp(d) > since]
+def versions_table(name: str) -> str:
+    """The table behind the view ``name``."""
+    return f"{name}_versions"
 
 
 def read_versions(spark: SparkSession, database: str, name: str, root: str | None = None) -> DataFrame | None:
-    """Every stored order version of a store (base and deltas), not yet reduced to the newest."""
-    folder = _store_folder(spark, database, name, root)
-    base, deltas = _live_parts(spark, folder)
-    parts = ([base] if base else []) + deltas
-    if not parts:
-        return None
-    return spark.read.schema(RAW_SCHEMAS["raw_orders"]).parquet(*parts)
+    """Every stored order version, not yet reduced to the newest; None before the first load."""
+    location = catalog.latest_version(spark, database, versions_table(name), root)
+    return None if location is None else spark.read.schema(RAW_SCHEMAS["raw_orders"]).parquet(location)
 
 
 def read_current(spark: SparkSession, database: str, name: str, root: str | None = None) -> DataFrame | None:
-    """The current orders of a store: newest version per order over the base and its deltas."""
+    """The newest version of every stored order; None before the first load."""
     rows = read_versions(spark, database, name, root)
     return None if rows is None else latest_versions(rows)
 
 
-def _register_view(spark: SparkSession, database: str, name: str, parts: list[str]) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    cols = ", ".join(ORDER_COLUMNS)
-    union = " UNION ALL ".join(f"SELECT {cols} FROM parquet.`{p}`" for p in parts)
+def upsert_orders(batch: DataFrame, database: str, name: str, root: str | None = None) -> DataFrame:
+    """Add the order versions of ``batch`` to the table behind ``database.name``; returns the current orders.
+
+    Costs the batch, not the table. A stopped append leaves no rows behind,
+    and a repeated one only copies, which the view collapses.
+    """
+    spark, table = batch.sparkSession, versions_table(name)
+    rows = batch.select(*ORDER_COLUMNS)
+    location = catalog.latest_version(spark, database, table, root)
+    if location is None:
+        catalog.publish(rows, database, table, root)
+    else:
+        rows.write.mode("append").parquet(location)
+    catalog.open_table(spark, database, table, root)
+    spark.catalog.refreshTable(f"{database}.{table}")
+    columns = ", ".join(ORDER_COLUMNS)
     spark.sql(
-        f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT {cols} FROM ("
+        f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT {columns} FROM ("
         f"SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS _rn "
-        f"FROM ({union})) WHERE _rn = 1"
+        f"FROM `{database}`.`{table}`) WHERE _rn = 1"
     )
+    return read_current(spark, database, name, root)
 
 
-def upsert_orders(batch: DataFrame, database: str, name: str, root: str | None = None,
-                  batch_key: str | None = None, compact_every: int = 16) -> DataFrame:
-    """Merge ``batch`` into the current-orders store ``database.name``; returns the current table.
-
-    Merge-on-read: the batch is appended as a small committed delta, so a
-    merge costs the batch, not the table. Readers take the newest version per
-    order over the last base snapshot and the deltas after it; every
-    ``compact_every`` deltas the store is compacted into a new base (0: never).
-    A delta named by ``batch_key`` is written once: a replayed batch is
-    skipped, and without a key a replay only adds identical rows, which
-    reading collapses.
-    """
-    spark = batch.sparkSession
-    folder = _store_folder(spark, database, name, root)
-    written = _deltas(spark, folder)
-    if batch_key is None or batch_key not in {d.rsplit("-", 1)[-1] for d in written}:
-        number = catalog.next_number(written + catalog.committed_versions(spark, folder))
-        delta = f"{folder}/_delta/d{number:020d}-{batch_key or uuid.uuid4().hex[:12]}"
-        batch.select(*ORDER_COLUMNS).write.mode("errorifexists").parquet(delta)
-    return compact_orders(spark, database, name, root, compact_every)
-
-
-def compact_orders(spark: SparkSession, database: str, name: str, root: str | None = None,
-                   compact_every: int = 16) -> DataFrame:
-    """Reduce the store to its newest versions if ``compact_every`` deltas are live; returns the current table."""
-    folder = _store_folder(spark, database, name, root)
-    base, deltas = _live_parts(spark, folder)
-    if compact_every and len(deltas) >= compact_every:
-        current = read_current(spark, database, name, root)
-        snapshot = f"{folder}/v{_stamp(deltas[-1]):020d}-{uuid.uuid4().hex[:8]}"
-        current.write.mode("errorifexists").parquet(snapshot)
-        base, deltas = snapshot, []
-    _register_view(spark, database, name, ([base] if base else []) + deltas)
+def compact_orders(spark: SparkSession, database: str, name: str, root: str | None = None) -> DataFrame:
+    """Rewrite the table behind ``database.name`` with the newest versions only; the view shows the same rows."""
+    catalog.publish(read_current(spark, database, name, root), database, versions_table(name), root)
     return read_current(spark, database, name, root)
 
 
@@ -165,10 +124,9 @@ def run_intake(spark: SparkSession, source: str, database: str, name: str, check
     Restarting with the same checkpoint resumes after the last committed
     micro-batch; files already applied are not read again.
     """
-    stream = source_key(checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_orders(batch, database, name, root, batch_key=f"{stream}b{batch_id}")
+        upsert_orders(batch, database, name, root)
 
     q = (
         order_stream(spark, source, pattern).writeStream
@@ -202,7 +160,7 @@ def daily_counts(current: DataFrame, customers: DataFrame, days: DataFrame | Non
 
 def run_daily_stream(spark: SparkSession, source: str, customers: DataFrame, database: str,
                      name: str, checkpoint: str, root: str | None = None,
-                     pattern: str = "raw_orders*.parquet", compact_every: int = 16) -> DataFrame:
+                     pattern: str = "raw_orders*.parquet") -> DataFrame:
     """Keep per-day order and person counts up to date as order versions stream in.
 
     Each micro-batch merges into a current-orders table, then recomputes only
@@ -210,12 +168,9 @@ def run_daily_stream(spark: SparkSession, source: str, customers: DataFrame, dat
     moves its order to a new day, a canceled one removes it from its day.
     """
     orders_name = f"{name}_orders"
-    stream = source_key(checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # Compaction drops old versions, and with them the days that orders leave.
-        # It waits until the counts are published, so a replay finds the same days.
-        upsert_orders(batch, database, orders_name, root, batch_key=f"{stream}b{batch_id}", compact_every=0)
+        upsert_orders(batch, database, orders_name, root)
         versions = read_versions(spark, database, orders_name, root).withColumn("_day", X.text_to_date("order_purchase_timestamp"))
         touched = (
             versions.join(batch.select("order_id").distinct(), "order_id", "left_semi")
@@ -229,7 +184,6 @@ def run_daily_stream(spark: SparkSession, source: str, customers: DataFrame, dat
             kept = previous.join(touched, previous["day"] == touched["_day"], "left_anti")
             fresh = kept.unionByName(fresh)
         catalog.publish(fresh, database, name, root)
-        compact_orders(spark, database, orders_name, root, compact_every)
 
     q = (
         order_stream(spark, source, pattern).writeStream

@@ -85,23 +85,33 @@ def test_daily_stream_moves_late_and_canceled_orders(spark, sf001):
 
 
 def test_compaction_and_replayed_batches(spark, sf001):
-    from retentio.sources import catalog
-
     raw = read_raw(spark, sf001, "raw_orders")
     name = "compact_" + intake.source_key(sf001 + "/compact")
-    for i in range(5):
-        part = raw.where(F.pmod(F.xxhash64("order_id", "ingested_at"), F.lit(5)) == i)
-        intake.upsert_orders(part, "test_orders", name, batch_key=f"b{i}", compact_every=2)
-    replay = raw.where(F.pmod(F.xxhash64("order_id", "ingested_at"), F.lit(5)) == 3)
-    out = intake.upsert_orders(replay, "test_orders", name, batch_key="b3", compact_every=2)
-    folder = catalog.table_folder(spark, "test_orders", name)
-    assert catalog.committed_versions(spark, folder)
-    assert len(catalog.committed_versions(spark, folder + "/_delta", prefix="d")) == 5
     expected = duck_over(sf001).execute(intake.ORDER_UPSERT_SQL).fetchall()
-    assert_same_rows(out, expected)
+    parts = [raw.where(F.pmod(F.xxhash64("order_id", "ingested_at"), F.lit(5)) == i) for i in range(5)]
+    for i, part in enumerate(parts):
+        intake.upsert_orders(part, "test_orders", name)
+        if i % 2:
+            intake.compact_orders(spark, "test_orders", name)
+    assert_same_rows(intake.upsert_orders(parts[3], "test_orders", name), expected)
+    assert_same_rows(spark.table(f"test_orders.{name}"), expected)
+    assert intake.read_versions(spark, "test_orders", name).count() > len(expected)
+    assert_same_rows(intake.compact_orders(spark, "test_orders", name), expected)
+    assert intake.read_versions(spark, "test_orders", name).count() == len(expected)
     assert_same_rows(spark.table(f"test_orders.{name}"), expected)
 
 
+def test_a_stopped_append_adds_nothing(spark, sf001):
+    raw = read_raw(spark, sf001, "raw_orders")
+    name = "stopped_" + intake.source_key(sf001 + "/stopped")
+    before = intake.upsert_orders(raw.where("order_id < '8'"), "test_orders", name).count()
+    failing = raw.where("order_id >= '8'").withColumn("order_status", F.when(F.col("order_id") > "f", F.raise_error(F.lit("stop"))).otherwise("x"))
+    with pytest.raises(Exception, match="stop"):
+        intake.upsert_orders(failing, "test_orders", name)
+    assert intake.read_versions(spark, "test_orders", name).where("order_id >= '8'").count() == 0
+    assert intake.read_current(spark, "test_orders", name).count() == before
+
+
 def test_rows_added_to_a_loaded_folder_arrive_once(spark, sf001):
     raw = read_raw(spark, sf001, "raw_orders")
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -129,8 +139,8 @@ def test_streams_read_a_table_stored_as_a_folder(spark, sf001):
         assert_same_rows(intake.daily_orders_stream(spark, folder), duck.execute(intake.DAILY_ORDERS_STREAM_SQL).fetchall())
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 16])
-def test_an_order_that_changes_its_day_leaves_the_old_one(spark, compact_every):
+@pytest.mark.parametrize("compacted", [True, False])
+def test_an_order_that_changes_its_day_leaves_the_old_one(spark, compacted):
     source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     customers = spark.createDataFrame([("c1", "p1")], "customer_id string, customer_unique_id string")
     schema = intake.RAW_SCHEMAS["raw_orders"]
@@ -140,5 +150,7 @@ def test_an_order_that_changes_its_day_leaves_the_old_one(spark, compact_every):
         row = row.withColumn("ingested_at", F.lit(loaded).cast("timestamp"))
         full = row.select(*(F.col(f.name) if f.name in row.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
         full.write.parquet(f"{source}/raw_orders_{day}.parquet")
-        out = intake.run_daily_stream(spark, source, customers, "test_orders", name, f"{source}/checkpoint", compact_every=compact_every)
+        out = intake.run_daily_stream(spark, source, customers, "test_orders", name, f"{source}/checkpoint")
+        if compacted:
+            intake.compact_orders(spark, "test_orders", f"{name}_orders")
     assert [(str(r["day"]), r["orders"]) for r in out.collect()] == [("2023-01-05", 1)]
