@@ -3,8 +3,10 @@
 The values that the fixed patterns find serve as labelled credentials. Their
 characters, reduced to classes, form a prefix tree whose statistically
 compatible states are merged into a probabilistic automaton, one for each
-kind. Every other long token is scored by its likelihood under the automata;
-tokens that look as likely as known credentials are reported as well.
+kind. One more automaton is learned from the words and numbers of ordinary
+text. Every other long token is scored under all of them. It is reported if it
+looks as likely as known credentials do, and more like one than like words,
+dates or names strung together.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -42,14 +44,22 @@ CLASSES = str.maketrans({
     **dict.fromkeys("ABCDEF", "A"), **dict.fromkeys("GHIJKLMNOPQRSTUVWXYZ", "G"),
 })
 UNSEEN = 1e-4
+#: Examples that the shares over all states count for in one state.
+LEAN = 5
+#: What ordinary tokens are strung together from: words in any case, numbers and signs.
+RUN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+|[+/_=-]")
+WORD = re.compile(r"(?<!\w)[A-Za-z0-9+/_=-]+(?!\w)")
+#: Runs that any text may hold. They make up a tenth of the examples, as a small sample may lack some.
+COMMON_RUNS = ("word", "Word", "WORD", "7", "12", "365", "2024", "-", "_", "/")
 
 
 @dataclass
 class State:
-    """A state of the automaton: strings that passed and ended here, and the next state by character class."""
+    """A state of the automaton: how often strings passed, ended and went on from here, and the next state by character class."""
 
     passed: int = 0
     ended: int = 0
+    taken: Counter[str] = field(default_factory=Counter)
     moves: dict[str, State] = field(default_factory=dict)
 
 
@@ -59,6 +69,7 @@ def prefix_tree(values: list[str]) -> State:
         state = root
         state.passed += 1
         for symbol in value.translate(CLASSES):
+            state.taken[symbol] += 1
             state = state.moves.setdefault(symbol, State())
             state.passed += 1
         state.ended += 1
@@ -80,9 +91,9 @@ def compatible(a: State, b: State, width: float) -> bool:
         if differ(a.ended, a.passed, b.ended, b.passed, width):
             return False
         for symbol in a.moves.keys() | b.moves.keys():
-            x, y = a.moves.get(symbol), b.moves.get(symbol)
-            if differ(x.passed if x else 0, a.passed, y.passed if y else 0, b.passed, width):
+            if differ(a.taken[symbol], a.passed, b.taken[symbol], b.passed, width):
                 return False
+            x, y = a.moves.get(symbol), b.moves.get(symbol)
             if x and y and x is not y:
                 pairs.append((x, y))
     return True
@@ -95,6 +106,7 @@ def fold(kept: State, merged: State) -> None:
         kept, merged = pairs.pop()
         kept.passed += merged.passed
         kept.ended += merged.ended
+        kept.taken += merged.taken
         for symbol, below in merged.moves.items():
             if symbol in kept.moves:
                 pairs.append((kept.moves[symbol], below))
@@ -102,7 +114,27 @@ def fold(kept: State, merged: State) -> None:
                 kept.moves[symbol] = below
 
 
-def infer_automaton(values: list[str], width: float = 0.9) -> State:
+@dataclass
+class Automaton:
+    """The first state, and the share of each character class and of ends ('') among all examples."""
+
+    root: State
+    shares: dict[str, float]
+
+    def likelihood(self, value: str) -> float:
+        """Mean log likelihood of a value's characters, its end included.
+
+        States that few examples passed lean on the shares over all states.
+        """
+        state, total = self.root, 0.0
+        for symbol in [*value.translate(CLASSES), ""]:
+            seen = state.taken[symbol] if symbol else state.ended
+            total += math.log((seen + LEAN * self.shares.get(symbol, UNSEEN)) / (state.passed + LEAN))
+            state = state.moves.get(symbol, state)
+        return total / (len(value) + 1)
+
+
+def infer_automaton(values: list[str], width: float = 0.9) -> Automaton:
     """Merge each state of the prefix tree with the first compatible state kept so far, from the root down."""
     root = prefix_tree(values)
     settled, open_moves = [root], [(root, symbol) for symbol in sorted(root.moves)]
@@ -126,31 +158,55 @@ def infer_automaton(values: list[str], width: float = 0.9) -> State:
                 for s, after in sorted(known.moves.items())
                 if (id(known), s) not in waiting and not any(after is other for other in settled)
             ]
-    return root
+    counts = Counter("".join(values).translate(CLASSES)) + Counter({"": len(values)})
+    return Automaton(root, {symbol: n / counts.total() for symbol, n in counts.items()})
 
 
-def likelihood(root: State, value: str) -> float:
-    """Mean log likelihood of a value's characters, its end included."""
-    state, total = root, 0.0
-    for symbol in value.translate(CLASSES):
-        below = state.moves.get(symbol)
-        if below is None:
-            total += math.log(UNSEEN)
-            continue
-        moved = sum(x.passed for x in state.moves.values()) + state.ended
-        total += math.log(max(UNSEEN, below.passed / moved if moved else 0))
-        state = below
-    return total / (len(value) + 1)
+def likelihood_as_runs(runs: Automaton, value: str) -> float:
+    """Mean log likelihood of a value's characters if it is strung together from runs."""
+    return sum(runs.likelihood(run) * (len(run) + 1) for run in RUN.findall(value)) / (len(value) + 1)
+
+
+def learn_ordinary(texts: list[str], most: int = 5000) -> Automaton:
+    """Automaton of the runs in ordinary text, from at most `most` of them. Matches of the fixed patterns are left out."""
+    runs = []
+    for text in texts:
+        for pattern in (ASSIGN, ACCESS, HEX):
+            text = pattern.sub(" ", text)
+        runs += [run for word in WORD.findall(text) for run in RUN.findall(word)]
+    runs.sort(key=lambda run: hashlib.md5(run.encode()).digest())
+    runs = runs[:: max(1, -(-len(runs) // most))]
+    return infer_automaton(runs + list(COMMON_RUNS) * max(1, len(runs) // (9 * len(COMMON_RUNS))))
 
 
 @dataclass
 class Grammar:
     """Automaton of one kind and the least likelihood of a value of that kind."""
 
-    root: State
+    automaton: Automaton
     least: float
     shortest: int
 
+    def accepts(self, value: str, ordinary: float) -> bool:
+        """Whether a value looks like this kind, and more so than like ordinary text."""
+        if len(value) < self.shortest:
+            return False
+        likely = self.automaton.likelihood(value)
+        return likely >= self.least and likely > ordinary
+
+
+@dataclass
+class Formats:
+    """What secrets look like, and ordinary tokens."""
+
+    grammars: list[Grammar]
+    ordinary: Automaton
+
+    def secret(self, value: str) -> bool:
+        """Whether a token is more likely a secret than something ordinary."""
+        ordinary = likelihood_as_runs(self.ordinary, value)
+        return any(grammar.accepts(value, ordinary) for grammar in self.grammars)
+
 
 def learn_grammars(examples: dict[str, list[str]], least_examples: int = 20) -> list[Grammar]:
     """One automaton for each kind with `least_examples` distinct values.
@@ -163,9 +219,9 @@ def learn_grammars(examples: dict[str, list[str]], least_examples: int = 20) ->
         values = sorted(set(examples.get(kind, ())), key=lambda x: hashlib.md5(x.encode()).digest())
         if len(values) >= least_examples:
             checked = values[::4]
-            root = infer_automaton([x for i, x in enumerate(values) if i % 4])
-            scores = sorted(likelihood(root, x) for x in checked)
-            grammars.append(Grammar(root, scores[len(scores) // 20], min(map(len, values))))
+            automaton = infer_automaton([x for i, x in enumerate(values) if i % 4])
+            scores = sorted(map(automaton.likelihood, checked))
+            grammars.append(Grammar(automaton, scores[len(scores) // 20], min(map(len, values))))
     return grammars
 
 
@@ -176,9 +232,9 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return spans + [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
 
 
-def learned_spans(text: str, known: list[tuple[int, int, int]], grammars: list[Grammar]) -> list[tuple[int, int, int]]:
-    """Long tokens with a digit, outside the known spans, that are as likely as known credentials."""
-    if not grammars:
+def learned_spans(text: str, known: list[tuple[int, int, int]], formats: Formats) -> list[tuple[int, int, int]]:
+    """Long tokens with a digit, outside the known spans, that look like secrets."""
+    if not formats.grammars:
         return []
     found, ranges, at = [], sorted((a, b) for a, _, b in known), 0
     for m in TOKEN.finditer(text):
@@ -186,17 +242,17 @@ def learned_spans(text: str, known: list[tuple[int, int, int]], grammars: list[G
             at += 1
         value = m[0]
         free = at == len(ranges) or ranges[at][0] >= m.end()
-        if free and any(c.isdigit() for c in value) and any(
-            len(value) >= g.shortest and likelihood(g.root, value) >= g.least for g in grammars
-        ):
+        if free and any(c.isdigit() for c in value) and formats.secret(value):
             found.append((m.start(), 3, m.end()))
     return found
 
 
-def fit_grammars(documents: DataFrame, sample: int = 2000) -> list[Grammar]:
+def fit_formats(documents: DataFrame, sample: int = 2000, texts: int = 200, longest: int = 20_000) -> Formats:
     """Learn credential formats from at most `sample` distinct matches of each fixed pattern in `documents`.
 
-    Every kind has a sample of its own, so a rare one is learned however many matches the others have.
+    Every kind has a sample of its own, so a rare one is learned however many
+    matches the others have. Ordinary tokens are learned from at most `texts`
+    texts of up to `longest` characters.
     """
     matches = documents.select(F.explode_outer(F.regexp_extract_all("text", F.lit(EXAMPLE), F.lit(0))).alias("match"))
     matches = saved(matches.where("match is not null").distinct())
@@ -206,13 +262,14 @@ def fit_grammars(documents: DataFrame, sample: int = 2000) -> list[Grammar]:
             for start, kind, end in base_spans(match):
                 if KINDS[kind] == sampled:
                     examples[sampled].append(ASSIGN.match(match, start)[2] if kind == 0 else match[start:end])
-    return learn_grammars(examples)
+    plain = documents.select("text").where(F.length("text").between(1, longest)).orderBy(F.xxhash64("text"), "text").limit(texts)
+    return Formats(learn_grammars(examples), learn_ordinary([row[0] for row in plain.collect()]))
 
 
-def all_spans(text: str | None, grammars: list[Grammar]) -> tuple[list, list]:
+def all_spans(text: str | None, formats: Formats) -> tuple[list, list]:
     """Base spans and all spans of a text, each by start, then kind. Base spans of two kinds may overlap."""
     base = sorted(base_spans(text)) if text else []
-    return base, sorted(base + learned_spans(text, base, grammars)) if text else []
+    return base, sorted(base + learned_spans(text, base, formats)) if text else []
 
 
 def written(spans: list[tuple[int, int, int]]) -> str:
@@ -227,13 +284,13 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     kind:start:end in code points. NULL and empty texts have none.
     """
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    grammars = fit_grammars(documents)
+    formats = fit_formats(documents)
 
     @F.pandas_udf("n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
     def scan(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
-            base, every = all_spans(text, grammars)
+            base, every = all_spans(text, formats)
             counts = [sum(kind == k for _, kind, _ in base) for k in range(3)]
             rows.append((*counts, hashlib.sha256(written(base).encode()).hexdigest(), written(every)))
         return pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "base_sha256", "spans"])
@@ -243,12 +300,12 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def redact_secrets(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """Documents with every secret replaced by `mark`; n_chars, if there, follows the new text."""
-    grammars = fit_grammars(documents)
+    formats = fit_formats(documents)
 
     @F.pandas_udf("string")
     def redact(texts: pd.Series) -> pd.Series:
         def clean(text: str | None) -> str | None:
-            _, spans = all_spans(text, grammars)
+            _, spans = all_spans(text, formats)
             parts, at = [], 0
             for start, _, end in spans:
                 if start >= at:

@@ -61,13 +61,13 @@ def test_learned_formats_add_secrets_but_no_words():
     """The keys are made up for the test."""
     rng = random.Random(2)
     keys = ["AKIA" + "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=16)) for _ in range(200)]
-    grammars = credentials.learn_grammars({"access": keys})
+    formats = credentials.Formats(credentials.learn_grammars({"access": keys}), credentials.learn_ordinary(["Words as they come."]))
     unknown = "ASIA" + "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=16))
     text = f"{keys[0]} and {unknown} but no internationalisation2 or 2024-01-01_report"
-    base, spans = credentials.all_spans(text, grammars)
+    base, spans = credentials.all_spans(text, formats)
     assert [text[a:b] for a, _, b in base] == [keys[0]]
     assert [text[a:b] for a, _, b in spans] == [keys[0], unknown]
-    assert credentials.all_spans(None, grammars) == ([], [])
+    assert credentials.all_spans(None, formats) == ([], [])
 
 
 def test_rare_kinds_of_secrets_are_learned_beside_frequent_ones(spark):
@@ -75,8 +75,37 @@ def test_rare_kinds_of_secrets_are_learned_beside_frequent_ones(spark):
     rng = random.Random(3)
     rows = [("".join(rng.choices("0123456789abcdef", k=32)),) for _ in range(3000)]
     rows += [("AKIA" + "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=16)),) for _ in range(40)]
-    grammars = credentials.fit_grammars(spark.createDataFrame(rows, "text string"), sample=100)
-    assert [g.shortest for g in grammars] == [20, 32]
+    formats = credentials.fit_formats(spark.createDataFrame(rows, "text string"), sample=100)
+    assert [g.shortest for g in formats.grammars] == [20, 32]
+
+
+def test_ordinary_tokens_are_no_secrets():
+    """Formats learned from random passwords find others, but not words, dates and names. All values are made up for the test."""
+    rng = random.Random(7)
+    password = lambda: "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_", k=rng.randrange(16, 40)))
+    words = ["".join(rng.choices("etaoinshrdlucmfwypvbgk", k=rng.randrange(2, 12))) for _ in range(1500)]
+    text = " ".join(word.capitalize() if i % 9 == 0 else word for i, word in enumerate(words))
+    formats = credentials.Formats(credentials.learn_grammars({"assign": [password() for _ in range(400)]}), credentials.learn_ordinary([text]))
+    ordinary = [
+        "covid-19-vaccination-programme", "Boeing737MaxAircraft", "2024-01-01-2024-12-31", "123e4567-e89b-12d3-a456-426614174000",
+        "src/main/java/App2Config", "IMG_20240101_123456",
+    ]
+    assert [token for token in ordinary if formats.secret(token)] == []
+    unknown = [password() + "7" for _ in range(200)]
+    assert sum(map(formats.secret, unknown)) >= 180
+    assert credentials.all_spans(f"see {ordinary[0]} or {unknown[0]}", formats)[1] == [(38, 3, 38 + len(unknown[0]))]
+
+
+def test_automaton_shares_add_up():
+    """From every state, the examples end or go on by some character."""
+    automaton = credentials.infer_automaton(["ab12", "ab34", "zz", "a-b-c-d", "a-b-c-d-e", ""] * 10)
+    states, seen = [automaton.root], set()
+    while states:
+        state = states.pop()
+        if id(state) not in seen:
+            seen.add(id(state))
+            assert state.passed == state.ended + state.taken.total() and state.taken.keys() >= state.moves.keys()
+            states += state.moves.values()
 
 
 def test_redaction_keeps_columns_and_counts(spark):
