@@ -25,6 +25,9 @@ SHINGLE = 5
 #: Shingle rows of the benchmark up to which they are sent to all executors (about 24 bytes each).
 MOST_BROADCAST = 1_000_000
 
+#: A character of a script that is written without blanks between words, with its marks.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*"
+
 #: 64-bit SimHash of the array `hashes`: a bit is set if it is set in most of them.
 SIMHASH = """
 aggregate(
@@ -60,8 +63,13 @@ def shingles_of(hashes: str):
 
 
 def hashed_words(rows: DataFrame, *kept: str) -> DataFrame:
-    """The columns `kept` and `hashes`, the hashes of the text's words in lower case and without punctuation."""
-    text = F.trim(F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+", " "))
+    """The columns `kept` and `hashes`, the hashes of the text's words in lower case and without punctuation.
+
+    In scripts that are written without blanks each character is a word.
+    """
+    text = F.lower(F.coalesce("text", F.lit("")))
+    text = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
+    text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", " "))
     return rows.select(*kept, F.transform(F.split(text, " "), lambda word: F.xxhash64(word)).alias("hashes"))
 
 
@@ -75,15 +83,17 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, least: float = 0.8)
     NULL and empty texts and rows without a doc_id. Repeated rows give one result.
     """
     radius = hash_radius(least)
-    items = hashed_words(benchmark.dropDuplicates(["item_id", "text"]), "item_id").where(F.size("hashes") >= SHINGLE)
+    # An item whose texts differ counts as several items until the end.
+    versions = benchmark.select(F.struct("item_id", F.xxhash64("text").alias("version")).alias("item"), "text").dropDuplicates(["item"])
+    items = hashed_words(versions, "item").where(F.size("hashes") >= SHINGLE)
     items = items.withColumn("length", F.size("hashes")).withColumn("simhash", F.expr(SIMHASH)).withColumn("shingles", shingles_of("hashes"))
-    places = items.select("item_id", "length", F.posexplode_outer("shingles").alias("at", "shingle"))
-    common = places.groupBy("shingle").agg(F.count_distinct("item_id").alias("items"))
+    places = items.select("item", "length", F.posexplode_outer("shingles").alias("at", "shingle"))
+    common = places.groupBy("shingle").agg(F.count_distinct("item").alias("items"))
     weighed = (
-        places.join(common, "shingle").groupBy("item_id", "at").agg(F.first("shingle").alias("shingle"), F.first("items").alias("items"))
-        .groupBy("item_id").agg(F.collect_list(F.struct("shingle", (1 / F.col("items")).alias("weight"))).alias("weighted"))
+        places.join(common, "shingle").groupBy("item", "at").agg(F.first("shingle").alias("shingle"), F.first("items").alias("items"))
+        .groupBy("item").agg(F.collect_list(F.struct("shingle", (1 / F.col("items")).alias("weight"))).alias("weighted"))
     )
-    index = items.join(weighed, "item_id").select("item_id", "length", "simhash", "weighted", F.explode_outer(F.expr(index_entries(radius))).alias("probe"))
+    index = items.join(weighed, "item").select("item", "length", "simhash", "weighted", F.explode_outer(F.expr(index_entries(radius))).alias("probe"))
 
     anchors = places.select("shingle", "at", "length").distinct()
     if anchors.count() <= MOST_BROADCAST:
@@ -113,7 +123,7 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, least: float = 0.8)
     return (
         probes.join(index, ["length", "probe"])
         .where(F.bit_count(F.col("simhash").bitwiseXOR(F.col("window_hash"))) <= radius)
-        .select("doc_id", "item_id", "first_word", (held / full).alias("similarity"))
+        .select("doc_id", "item.item_id", "first_word", (held / full).alias("similarity"))
         .where(F.col("similarity") >= least)
         .groupBy("doc_id", "item_id")
         .agg(F.max_by("first_word", F.struct("similarity", -F.col("first_word"))).alias("first_word"), F.max("similarity").alias("similarity"))

@@ -32,12 +32,28 @@ SECOND_LABELS = {
 }
 
 
+#: An IPv4 address, or an IPv6 address in brackets.
+IP_ADDRESS = r"^[0-9]+(\.[0-9]+){3}$|^\["
+
+
+def host_name(host: Column) -> Column:
+    """A host without its port."""
+    return F.regexp_replace(host, ":[0-9]*$", "")
+
+
 def registered_domain(host: Column) -> Column:
-    """The part of a host that its owner registered: one label and the public suffix, without a port."""
-    name = F.regexp_replace(host, ":[0-9]*$", "")
+    """The part of a host that its owner registered: one label and the public suffix, without a port. IP addresses stay whole."""
+    name = host_name(host)
     suffixes = [f"{label}.{country}" for country, labels in SECOND_LABELS.items() for label in labels.split()]
     last_two = F.substring_index(name, ".", -2)
-    return F.when(last_two.isin(suffixes), F.substring_index(name, ".", -3)).otherwise(last_two)
+    domain = F.when(last_two.isin(suffixes), F.substring_index(name, ".", -3)).otherwise(last_two)
+    return F.when(name.rlike(IP_ADDRESS), name).otherwise(domain)
+
+
+def suffix(host: Column) -> Column:
+    """The last label of a host. IP addresses form one group."""
+    name = host_name(host)
+    return F.when(name.rlike(IP_ADDRESS), "ip").otherwise(F.substring_index(name, ".", -1))
 
 
 def url_host(url: Column) -> Column:
@@ -98,7 +114,7 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame, deviations: float = 1
         .join(judged, "page_id", "left")
         .groupBy("host")
         .agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-        .withColumn("suffix", F.substring_index("host", ".", -1))
+        .withColumn("suffix", suffix(F.col("host")))
         .withColumn("domain", registered_domain(F.col("host")))
     )
     totals = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()

@@ -15,7 +15,7 @@ from retentio.llm.lineage import saved
 BLANKS = r"[\x20\x09-\x0D]+"
 WINDOW = 5
 LEAST_WORDS = 10
-#: Rows up to which a side of a join is sent to all executors (about 100 bytes each).
+#: Entries (rows, and places in their lists) up to which a side of a join is sent to all executors, at most about 100 bytes each.
 MOST_BROADCAST = 1_000_000
 
 
@@ -77,14 +77,17 @@ def text_measures(documents: DataFrame) -> DataFrame:
 def frequent_lines(documents: DataFrame, most_documents: int) -> DataFrame:
     """Places of lines above the limit, counted from 0, for each source, doc_id and text_hash that has any.
 
-    Lines are compared with digits alike, letters in one case and blanks
-    collapsed; blank lines don't count. A line is above the limit if it occurs
+    Lines are compared with letters in one case and blanks collapsed. In lines
+    that are mostly letters all numbers are alike; lines of figures differ if
+    their numbers do. Blank lines don't count. A line is above the limit if it occurs
     in more than `most_documents` different texts of its source, however large
     the source is. Copies of one text count once, so a copied document does
     not turn its own lines into boilerplate.
     """
     def line_hash(line: Column) -> Column:
-        return F.xxhash64(F.trim(F.lower(F.regexp_replace(F.regexp_replace(line, "[0-9]+", "0"), BLANKS, " "))))
+        wordy = 3 * F.length(F.regexp_replace(line, r"[^0-9]+", "")) < F.length(F.regexp_replace(line, r"[^\p{L}0-9]+", ""))
+        alike = F.when(line.rlike("[0-9]"), F.when(wordy, F.regexp_replace(line, "[0-9]+", "0")).otherwise(line)).otherwise(line)
+        return F.xxhash64(F.trim(F.lower(F.regexp_replace(alike, BLANKS, " "))))
 
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = (
@@ -107,10 +110,11 @@ def frequent_lines(documents: DataFrame, most_documents: int) -> DataFrame:
     )
 
 
-def small_broadcast(rows: DataFrame) -> DataFrame:
-    """`rows`, computed once, and sent to all executors if they are few."""
+def small_broadcast(rows: DataFrame, entries: Column | None = None) -> DataFrame:
+    """`rows`, computed once, and sent to all executors if their `entries` (one for each row if not given) add up to little."""
     rows = saved(rows)
-    return F.broadcast(rows) if rows.count() <= MOST_BROADCAST else rows
+    total = rows.agg(F.sum(F.lit(1) if entries is None else entries)).first()[0] or 0
+    return F.broadcast(rows) if total <= MOST_BROADCAST else rows
 
 
 def judge_quality(documents: DataFrame, most_documents: int = 10, least_left: float = 0.3) -> DataFrame:
@@ -123,7 +127,7 @@ def judge_quality(documents: DataFrame, most_documents: int = 10, least_left: fl
     as empty and stay NULL, NULL sources count as one source. Repeated rows
     get the same verdict.
     """
-    frequent = small_broadcast(frequent_lines(documents, most_documents)).select(
+    frequent = small_broadcast(frequent_lines(documents, most_documents), 1 + F.size("places")).select(
         F.col("source").alias("in_source"), F.col("doc_id").alias("in_id"), F.col("text_hash").alias("in_hash"), "places"
     )
     same = (

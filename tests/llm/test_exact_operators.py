@@ -152,6 +152,22 @@ def test_frequent_lines_are_taken_out_of_the_text(spark):
     assert got == {i: (f"{a}\n\n{b}\n{c}", True) for i, (a, b, c) in enumerate(bodies)} | {50: (rows[12][2], True), 51: (None, False), 52: ("", False)}
 
 
+def test_lines_of_figures_stay(spark):
+    rng = random.Random(10)
+    rows = [(i, "s", "\n".join(" ".join(str(rng.randrange(10_000)) for _ in range(6)) for _ in range(5))) for i in range(40)]
+    rows += [(100 + i, "s", f"2024-01-{i:02} open {i} close {i + 1}\n" + " ".join(words(rng, 20))) for i in range(20)]
+    judged = line_frequency.judge_quality(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    assert {r["doc_id"]: r["text"] for r in judged.collect()} == {i: text for i, _, text in rows}
+
+
+def test_hosts_are_grouped_by_owner(spark):
+    hosts = ["10.0.0.1", "192.168.0.1:80", "[::1]:80", "a.b.co.uk:8080", "x.example.org", "localhost", ""]
+    rows = spark.createDataFrame([(h,) for h in hosts], "host string").select(host_reputation.registered_domain(F.col("host")), host_reputation.suffix(F.col("host")))
+    assert [tuple(r) for r in rows.collect()] == [
+        ("10.0.0.1", "ip"), ("192.168.0.1", "ip"), ("[::1]", "ip"), ("b.co.uk", "uk"), ("example.org", "org"), ("localhost", "localhost"), ("", ""),
+    ]
+
+
 def test_personal_data_equals_plain_patterns(spark):
     """Addresses and numbers are made up for the test."""
     texts = [
@@ -194,6 +210,17 @@ def test_benchmark_items_are_found_despite_small_edits(spark):
     assert benchmark_overlap.leaked_items(documents, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_without_blanks_and_with_two_texts(spark):
+    chinese = "春天的河水流过石桥桥下的船夫唱着很老的歌"
+    thai = "แม่น้ำไหลผ่านสะพานหินในฤดูใบไม้ผลิ"
+    rng = random.Random(12)
+    first, second = words(rng, 20), words(rng, 20)
+    texts = [f"前言。{chinese}！后记", f"{thai} x", "河水 桥下", " ".join(words(rng, 5) + second), " ".join(first[:10] + second[:10])]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, chinese), (2, thai), (3, " ".join(first)), (3, " ".join(second))], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in benchmark_overlap.leaked_items(documents, benchmark).collect()} == {(0, 1), (1, 2), (3, 3)}
+
+
 def test_benchmark_items_with_a_changed_end_or_start_are_all_found(spark):
     """Each copy keeps 28 of the item's 34 shingles, a similarity of 0.82."""
     rng = random.Random(7)
