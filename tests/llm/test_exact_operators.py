@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pandas as pd
 import pytest
@@ -195,6 +196,40 @@ def test_personal_data_equals_plain_patterns(spark):
         assert spans == ",".join(f"{personal_data.KINDS[k]}:{a}:{b}" for a, k, b in want)
 
 
+def test_trees_find_numbers_that_no_pattern_matches(spark):
+    """Names and numbers are made up for the test."""
+    rng = random.Random(5)
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    rows = []
+    for i in range(400):
+        line = [" ".join(words(rng, 5)) for _ in range(4)]
+        rows.append((i, f"{line[0]} call +{rng.choice([1, 44, 49])} {digits(3)} {digits(3)} {digits(4)} {line[1]} in {rng.randrange(1900, 2030)} {line[2]} "
+                        f"{digits(2)} times, {line[3]} ann{digits(2)}@mail.org and {digits(1)}.{digits(1)} percent, order #{digits(5)}"))
+    rows += [(1000, "please call 0170 555 3138 today"), (1001, "in 1984 there were 12 of 300 left, 99.5 percent"), (1002, "order #12345"), (1003, None)]
+    found = personal_data.personal_spans(spark.createDataFrame(rows, "doc_id long, text string"))
+    added = found.select("doc_id", F.explode(F.filter("spans", lambda x: x["kind"] == 4)).alias("x")).select("doc_id", "x.start", "x.end")
+    assert [tuple(r) for r in added.collect()] == [(1000, 12, 25)]
+
+
+@pytest.mark.parametrize("block", [2, 256])
+def test_loose_candidates_know_what_they_touch(spark, block, monkeypatch):
+    monkeypatch.setattr(personal_data, "BLOCK", block)
+    rng = random.Random(3)
+    pieces = ["a@b.cd", "1.2.3.4", "+1 555 010 77 88", "12", "x9", "4111 1111 1111 1111", "word", ",", "7-8"]
+    texts = [" ".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(60)]
+    rows = personal_data.with_spans(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    for row in rows:
+        assert all(row.text[x.start : x.end] == x.value for x in [*row.base, *row.loose])
+        assert [x.known for x in row.loose] == [any(b.start < x.end and x.start < b.end for b in row.base) for x in row.loose]
+
+
+def test_texts_with_very_many_addresses(spark):
+    text = " ".join(f"10.{i % 250}.{i // 250 % 250}.7" for i in range(60_000))
+    start = time.perf_counter()
+    spans = personal_data.with_spans(spark.createDataFrame([(1, text)], "doc_id long, text string")).select(F.size("base"), F.element_at("base", -1)["end"]).first()
+    assert tuple(spans) == (60_000, len(text)) and time.perf_counter() - start < 60
+
+
 def test_benchmark_items_are_found_despite_small_edits(spark):
     rng = random.Random(6)
     items = [words(rng, 40) for _ in range(5)]
