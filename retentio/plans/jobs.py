@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retentio.operators import (
-    channels, customers, forecast, geo, history, markets, payments, products, quality, restatement,
-    retention, returns, reviews, staging,
+    attribution, audiences, channels, customers, forecast, geo, history, markets, payments, prices, products,
+    quality, restatement, retention, returns, reviews, staging,
 )
 from retentio.plans import publishing
 from retentio.sources import export
@@ -322,6 +322,18 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return markets.approx_order_value_quantiles(_market_facts(spark, folder))
 
 
+def audience_overlap(
+    spark: SparkSession, folder: str,
+    period_a: tuple[str, str] = ("2022-11-01", "2022-11-30"), period_b: tuple[str, str] = ("2023-11-01", "2023-11-30"),
+) -> DataFrame:
+    """Customers of two periods and of both, from ``marts.daily_audiences``, which is written first."""
+    raw = _raw(spark, folder)
+    persons = staging.clean_customers(raw.customers).where("state IS NOT NULL").select("customer_id", "customer_unique_id", "state")
+    orders = staging.clean_orders(raw.orders).join(persons, "customer_id")
+    daily = publishing.publish_mart(audiences.daily_audiences(orders), "daily_audiences")
+    return audiences.audience_overlap(daily, period_a, period_b)
+
+
 # ---- ad channels -----------------------------------------------------------
 
 def channel_daily_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,6 +385,20 @@ def ad_calendar_grid(spark: SparkSession, folder: str) -> DataFrame:
     return channels.ad_calendar_grid(clean_ad_spend(spark, folder))
 
 
+def channel_customer_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds and publishes ``marts.mart_channel_customer_value``: what each channel's customers cost and are worth."""
+    value = attribution.channel_customer_value(
+        customer_lifetime_value(spark, folder), _raw(spark, folder).acquisitions, _channel_return_on_spend(spark, folder)
+    )
+    return publishing.publish_mart(value, "mart_channel_customer_value")
+
+
+def channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders credited to each ad channel by how many would be lost without it."""
+    raw = _raw(spark, folder)
+    return attribution.channel_attribution(raw.orders, staging.clean_customers(raw.customers), raw.acquisitions)
+
+
 # ---- products and sellers --------------------------------------------------
 
 def _lines(raw: RawTables) -> DataFrame:
@@ -385,6 +411,12 @@ def product_performance(spark: SparkSession, folder: str) -> DataFrame:
     return products.product_performance(_lines(raw), raw.products)
 
 
+def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale with the price of the product's sale before it."""
+    raw = _raw(spark, folder)
+    return prices.product_price_changes(prices.priced_sales(raw.orders, raw.items))
+
+
 def category_revenue_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Per month and category: lines, distinct orders and revenue (NULL month and category are groups)."""
     raw = _raw(spark, folder)
