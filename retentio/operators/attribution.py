@@ -155,3 +155,76 @@ SELECT *, {S.money_per_count('total_spend', 'customers')} AS acquisition_cost,
        CAST(lifetime_value AS DOUBLE) / nullif(CAST(total_spend AS DOUBLE), 0) AS value_to_spend
 FROM both_sides
 """)
+
+
+def channel_payback(facts: DataFrame, acquisitions: DataFrame, ad_spend: DataFrame) -> DataFrame:
+    """Revenue so far of the customers that each channel brought in a month, against what the channel cost that month.
+
+    One row per channel and month with customers or spend, and each number of
+    months from then to the month of the latest order. Revenue is summed per
+    channel, month and months since before it is accumulated, so the window
+    works on a table the size of the calendar.
+    """
+    last_month = facts.select(X.month_start(F.max("order_date"))).scalar()
+    source = acquisitions.groupBy("customer_unique_id").agg(F.min_by(F.struct("channel", "acquired_at"), "acquired_at").alias("source")).select(
+        F.col("customer_unique_id").alias("customer_id"), "source.channel",
+        X.month_start(X.text_to_date("source.acquired_at")).alias("spend_month"),
+    )
+    persons = facts.where("customer_id IS NOT NULL").select("customer_id").distinct().join(source, "customer_id")
+    brought = persons.groupBy("channel", "spend_month").agg(F.count(F.lit(1)).alias("customers"))
+    spent = ad_spend.where("spend_date IS NOT NULL").groupBy("channel", X.month_start("spend_date").alias("spend_month")).agg(
+        F.sum("spend_amount").alias("spend")
+    )
+    sides = brought.select("*", F.lit(None).cast("decimal(38,2)").alias("spend")).unionByName(
+        spent.select("channel", "spend_month", F.lit(None).cast("bigint").alias("customers"), X.money("spend").alias("spend"))
+    )
+    starts = sides.groupBy("channel", "spend_month").agg(
+        F.coalesce(F.max("customers"), F.lit(0)).alias("customers"), X.money(F.coalesce(F.max("spend"), F.lit(0))).alias("spend")
+    )
+    months = X.month_offset(F.col("spend_month"), last_month)
+    grid = starts.where(months >= 0).withColumn("months_since", F.explode(F.sequence(F.lit(0), months)))
+    # Orders before the month of acquisition count from its start.
+    earned = (
+        facts.where("order_date IS NOT NULL").join(source, "customer_id")
+        .groupBy("channel", "spend_month", F.greatest(F.lit(0), X.month_offset("spend_month", "order_date")).alias("months_since"))
+        .agg(F.sum("order_revenue").alias("revenue"))
+    )
+    same = [grid[c].eqNullSafe(earned[c]) for c in ("channel", "spend_month", "months_since")]
+    so_far = Window.partitionBy("channel", "spend_month").orderBy("months_since").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cells = grid.join(earned, same, "left").select(*(grid[c] for c in grid.columns), F.coalesce("revenue", F.lit(0)).alias("revenue"))
+    total = cells.withColumn("cumulative_revenue", X.money(F.sum("revenue").over(so_far)))
+    return total.select(
+        "channel", "spend_month", "months_since", "customers", "spend", "cumulative_revenue",
+        X.ratio("cumulative_revenue", "spend", scale_by=100).alias("recovered_pct"),
+    )
+
+
+CHANNEL_PAYBACK_SQL = with_staging(f"""
+source AS (
+    SELECT customer_unique_id AS customer_id, channel, {S.month(S.parse_date('acquired_at'))} AS spend_month FROM raw_acquisitions
+    QUALIFY row_number() OVER (PARTITION BY customer_unique_id ORDER BY acquired_at) = 1
+),
+persons AS (SELECT s.* FROM source s SEMI JOIN history h ON h.customer_id = s.customer_id),
+spent AS (
+    SELECT channel, {S.month('spend_date')} AS spend_month, sum(spend_amount) AS spend
+    FROM stg_ad_spend WHERE spend_date IS NOT NULL GROUP BY ALL
+),
+starts AS (SELECT channel, spend_month FROM persons UNION SELECT channel, spend_month FROM spent),
+cells AS (
+    SELECT p.channel, p.spend_month, unnest(generate_series(0, datediff('month', p.spend_month, (SELECT max(order_date) FROM history)))) AS n
+    FROM starts p
+),
+sums AS (
+    SELECT c.channel, c.spend_month, CAST(c.n AS INTEGER) AS months_since,
+           (SELECT count(*) FROM persons p WHERE p.channel IS NOT DISTINCT FROM c.channel AND p.spend_month = c.spend_month) AS customers,
+           CAST(coalesce((SELECT sum(spend) FROM spent s WHERE s.channel IS NOT DISTINCT FROM c.channel AND s.spend_month = c.spend_month), 0)
+                AS DECIMAL(38,2)) AS spend,
+           CAST(coalesce(sum(e.revenue), 0) AS DECIMAL(38,2)) AS cumulative_revenue
+    FROM cells c
+    LEFT JOIN (SELECT p.channel, p.spend_month, {S.month('h.order_date')} AS m, sum(h.order_revenue) AS revenue
+               FROM history h JOIN persons p USING (customer_id) WHERE h.order_date IS NOT NULL GROUP BY ALL) e
+      ON e.channel IS NOT DISTINCT FROM c.channel AND e.spend_month = c.spend_month AND datediff('month', c.spend_month, e.m) <= c.n
+    GROUP BY c.channel, c.spend_month, c.n
+)
+SELECT *, {S.money_ratio('cumulative_revenue * 100', 'spend')} AS recovered_pct FROM sums
+""")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from retentio.functions import expressions as X
 from retentio.operators import staging
+from retentio.operators.sequence import materialize
 from retentio.operators.staging import with_staging
 
 # Bounding box of the country the marketplace serves; points outside it are outliers.
@@ -60,6 +62,49 @@ def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Colu
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
 
 
+#: Sides of grid cells in degrees, from small to one that covers the country with its neighbours.
+CELL_SIDES = (0.05, 0.2, 0.8, 3.2, 12.8, 51.2)
+
+
+def nearest_sellers(zip_codes: DataFrame, raw_sellers: DataFrame, centroids: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` sellers closest to each zip code in ``zip_codes``: zip_code, rank, seller_id, distance_km.
+
+    Distances are measured only to sellers in a zip code's own grid cell and
+    the eight around it. If the k-th of them is nearer than anything beyond
+    those cells can be, the answer is final; the other zip codes are tried
+    again with larger cells. So crowded areas are compared in small cells and
+    empty ones in large cells. Zip codes and sellers without a point are left
+    out. Of the sellers of one zip code only the first ``k`` can matter.
+    """
+    first_ids = Window.partitionBy("seller_zip_code_prefix").orderBy("seller_id")
+    sellers = raw_sellers.withColumn("_place", F.row_number().over(first_ids)).where(F.col("_place") <= k)
+    sellers = sellers.join(centroids, F.col("seller_zip_code_prefix") == F.col("zip_code")).select(
+        "seller_id", F.col("lat").alias("seller_lat"), F.col("lng").alias("seller_lng")
+    )
+    open_zips = zip_codes.select("zip_code").distinct().join(centroids.select("zip_code", "lat", "lng"), "zip_code")
+    results = []
+    for side in CELL_SIDES:
+        cell = lambda x: F.floor(x / side)
+        around = lambda x: F.explode(F.sequence(cell(F.col(x)) - 1, cell(F.col(x)) + 1))
+        tried = open_zips.withColumn("row", around("lat")).withColumn("column", around("lng"))
+        placed = sellers.withColumn("row", cell(F.col("seller_lat"))).withColumn("column", cell(F.col("seller_lng")))
+        distance = haversine_km(F.col("lat"), F.col("lng"), F.col("seller_lat"), F.col("seller_lng"))
+        by_distance = Window.partitionBy("zip_code").orderBy("distance_km", "seller_id")
+        nearest = (
+            tried.join(placed, ["row", "column"]).select("zip_code", "lat", "seller_id", distance.alias("distance_km"))
+            .withColumn("rank", F.row_number().over(by_distance)).where(F.col("rank") <= k)
+        )
+        if side == CELL_SIDES[-1]:
+            results.append(nearest.select("zip_code", "rank", "seller_id", "distance_km"))
+            break
+        beyond = F.lit(EARTH_RADIUS_KM) * F.asin(F.cos(F.radians("lat")) * math.sin(math.radians(side)))
+        final = nearest.where((F.col("rank") == k) & (F.col("distance_km") < beyond)).select("zip_code")
+        settled = materialize(nearest.join(final, "zip_code", "left_semi").select("zip_code", "rank", "seller_id", "distance_km"))
+        results.append(settled)
+        open_zips = open_zips.join(settled.select("zip_code").distinct(), "zip_code", "left_anti")
+    return functools.reduce(DataFrame.unionByName, results)
+
+
 def order_distance(lines: DataFrame, customers: DataFrame, raw_sellers: DataFrame,
                    centroids: DataFrame) -> DataFrame:
     """Seller-to-customer distance for every line of a kept order (NULL when a point is missing)."""
@@ -157,3 +202,22 @@ SELECT l.*, 2 * 6371.0 * asin(sqrt(
        AS distance_km
 FROM l LEFT JOIN cz a ON l.customer_zip = a.zip LEFT JOIN cz b ON l.seller_zip = b.zip
 """)
+
+NEAREST_SELLERS_SQL = with_staging("""
+points AS (
+    SELECT geolocation_zip_code_prefix AS zip_code, avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lng
+    FROM raw_geolocation
+    WHERE geolocation_lat BETWEEN -34 AND 6 AND geolocation_lng BETWEEN -74 AND -34 GROUP BY 1
+),
+pairs AS (
+    SELECT a.zip_code, s.seller_id,
+           2 * 6371 * asin(sqrt(sin(radians(q.lat - p.lat) / 2) ** 2
+                                + cos(radians(p.lat)) * cos(radians(q.lat)) * sin(radians(q.lng - p.lng) / 2) ** 2)) AS distance_km
+    FROM (SELECT DISTINCT zip_code FROM stg_customers) a
+    JOIN points p USING (zip_code)
+    CROSS JOIN (raw_sellers s JOIN points q ON s.seller_zip_code_prefix = q.zip_code)
+)
+SELECT zip_code, CAST(row_number() OVER (PARTITION BY zip_code ORDER BY distance_km, seller_id) AS INTEGER) AS rank,
+       seller_id, distance_km
+FROM pairs QUALIFY rank <= 3
+""")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retentio.operators import (
-    attribution, audiences, channels, customers, forecast, geo, history, markets, payments, prices, products,
+    attribution, audiences, baskets, channels, customers, forecast, geo, history, markets, payments, prices, products,
     quality, restatement, retention, returns, reviews, staging,
 )
 from retentio.plans import publishing
@@ -393,6 +393,12 @@ def channel_customer_value(spark: SparkSession, folder: str) -> DataFrame:
     return publishing.publish_mart(value, "mart_channel_customer_value")
 
 
+def channel_payback(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of a month's ad spend the customers acquired in it have brought back, month by month."""
+    raw = _raw(spark, folder)
+    return attribution.channel_payback(_facts(raw), raw.acquisitions, staging.clean_ad_spend(raw.ad_spend))
+
+
 def channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Orders credited to each ad channel by how many would be lost without it."""
     raw = _raw(spark, folder)
@@ -440,6 +446,11 @@ def frequent_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return products.frequent_product_pairs(_lines(_raw(spark, folder)))
 
 
+def cross_sell_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which product to offer to someone who already has certain products in the basket."""
+    return baskets.cross_sell_rules(_lines(_raw(spark, folder)))
+
+
 def seller_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Per seller: orders, lines, revenue, delivered orders and the late share among them."""
     raw = _raw(spark, folder)
@@ -521,6 +532,12 @@ def order_distance(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """The three sellers closest to each zip code of a customer."""
+    raw = _raw(spark, folder)
+    return geo.nearest_sellers(staging.clean_customers(raw.customers), raw.sellers, geo.zip_centroids(raw.geolocation))
+
+
 def city_name_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     """Map each written city to one canonical form per state, ignoring case, accents and blanks."""
     raw = _raw(spark, folder)

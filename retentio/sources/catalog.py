@@ -115,6 +115,21 @@ def publish(df: DataFrame, database: str, name: str, root: str | None = None,
     return version
 
 
+def append(df: DataFrame, database: str, name: str, root: str | None = None) -> None:
+    """Add the rows of ``df`` to ``database.name``, which is created if there is none.
+
+    A stopped append leaves no rows behind; a repeated one adds copies.
+    """
+    spark = df.sparkSession
+    location = latest_version(spark, database, name, root)
+    if location is None:
+        publish(df, database, name, root)
+        return
+    df.write.mode("append").parquet(location)
+    register(spark, database, name, location)
+    spark.catalog.refreshTable(f"{database}.{name}")
+
+
 def open_table(spark: SparkSession, database: str, name: str, root: str | None = None) -> DataFrame | None:
     """The newest committed version of a published table, or None if there is none.
 

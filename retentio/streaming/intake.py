@@ -56,14 +56,7 @@ def upsert_orders(batch: DataFrame, database: str, name: str, root: str | None =
     and a repeated one only copies, which the view collapses.
     """
     spark, table = batch.sparkSession, versions_table(name)
-    rows = batch.select(*ORDER_COLUMNS)
-    location = catalog.latest_version(spark, database, table, root)
-    if location is None:
-        catalog.publish(rows, database, table, root)
-    else:
-        rows.write.mode("append").parquet(location)
-    catalog.open_table(spark, database, table, root)
-    spark.catalog.refreshTable(f"{database}.{table}")
+    catalog.append(batch.select(*ORDER_COLUMNS), database, table, root)
     columns = ", ".join(ORDER_COLUMNS)
     spark.sql(
         f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT {columns} FROM ("

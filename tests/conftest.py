@@ -64,7 +64,7 @@ def duck_over(folder: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in RAW_SCHEMAS:
+    for t in (*RAW_SCHEMAS, "events"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
