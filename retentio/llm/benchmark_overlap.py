@@ -25,8 +25,8 @@ SHINGLE = 5
 #: Shingle rows of the benchmark up to which they are sent to all executors (about 24 bytes each).
 MOST_BROADCAST = 1_000_000
 
-#: A character of a script that is written without blanks between words, with its marks.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*"
+#: Characters of scripts that are written without blanks: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 
 #: 64-bit SimHash of the array `hashes`: a bit is set if it is set in most of them.
 SIMHASH = """
@@ -68,7 +68,7 @@ def hashed_words(rows: DataFrame, *kept: str) -> DataFrame:
     In scripts that are written without blanks each character is a word.
     """
     text = F.lower(F.coalesce("text", F.lit("")))
-    text = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
+    text = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED + r"\p{M}*", " $0 ")).otherwise(text)
     text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", " "))
     return rows.select(*kept, F.transform(F.split(text, " "), lambda word: F.xxhash64(word)).alias("hashes"))
 
