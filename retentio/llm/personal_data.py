@@ -150,32 +150,34 @@ def tree_condition(description: str, names: list[str]) -> str:
     return text
 
 
-def fit_trees(spans: DataFrame, sample: int = 20_000, recall: float = 0.75) -> tuple[str, float]:
+def fit_trees(spans: DataFrame, recall: float = 0.75) -> tuple[str, float]:
     """SQL of the trees' score over `x`, and the score that `recall` of the known personal data reaches.
 
-    Trained on at most `sample` distinct candidates, three quarters of them;
-    the rest sets the threshold. Without both known and unjudged candidates
-    there is nothing to learn and nothing is added.
+    Trained on three quarters of all distinct candidates; the rest sets the
+    threshold. Candidates that look alike to the trees become one row with
+    their number as its weight, so training stays small on large tables.
+    Without both known and unjudged candidates there is nothing to learn and
+    nothing is added.
     """
     names = [*FORM, "length", "context"]
     seen = spans.select(F.explode_outer("loose").alias("x")).select(F.col("x.known").cast("double").alias("label"), "x.value", "x.before")
     distinct = seen.groupBy("value").agg(F.max("label").alias("label"), F.max("before").alias("before")).where("value is not null")
-    chosen = distinct.orderBy(F.xxhash64("value"), "value").limit(sample)
     forms = F.array("value", *(F.when(F.col("label") == 1, F.regexp_replace("value", old, new)) for old, new in OTHER_FORMS.items()))
-    chosen = chosen.select("label", "before", F.explode(F.array_distinct(F.array_compact(forms))).alias("value"))
-    rows = chosen.select(
+    written_so = distinct.select("label", "before", F.explode(F.array_distinct(F.array_compact(forms))).alias("value"))
+    described = written_so.select(
         "label", (F.pmod(F.xxhash64("value", F.lit("fold")), F.lit(4)) == 0).alias("checks"),
         *(column.alias(name) for name, column in features(F.struct("value", "before")).items()),
-    ).cache()
+    )
+    rows = described.groupBy("label", "checks", *names).agg(F.count("*").alias("weight")).cache()
     try:
         if rows.where("not checks").select("label").distinct().count() < 2:
             return "0D", 1.0
         assembled = VectorAssembler(inputCols=names, outputCol="features").transform(rows.where("not checks"))
-        model = GBTClassifier(maxIter=8, maxDepth=4, seed=1).fit(assembled)
+        model = GBTClassifier(maxIter=8, maxDepth=4, seed=1, weightCol="weight").fit(assembled)
         terms = [f"{weight}D * {tree_condition(tree.toDebugString, names)}" for tree, weight in zip(model.trees, model.treeWeights, strict=True)]
         score = " + ".join(terms)
-        known = rows.where("checks and label = 1").select(F.struct(*names).alias("x")).select(F.expr(score).alias("score"))
-        least = known.agg(F.percentile("score", F.lit(1 - recall))).first()[0]
+        known = rows.where("checks and label = 1").select("weight", F.struct(*names).alias("x")).select("weight", F.expr(score).alias("score"))
+        least = known.agg(F.percentile("score", F.lit(1 - recall), F.col("weight"))).first()[0]
         return score, max(0.0, least if least is not None else 0.0)
     finally:
         rows.unpersist()

@@ -211,6 +211,15 @@ def test_trees_find_numbers_that_no_pattern_matches(spark):
     assert [tuple(r) for r in added.collect()] == [(1000, 12, 25)]
 
 
+def test_trees_learn_from_every_candidate(spark):
+    """Three known numbers among 100,000 others are enough to learn from. All are made up for the test."""
+    known = F.col("id") % 40_000 == 1
+    value = F.when(known, F.concat(F.lit("+1 555 010 "), F.col("id") + 1000)).otherwise(F.concat(F.lit("#"), F.col("id")))
+    span = F.struct(value.alias("value"), F.lit("see ").alias("before"), known.alias("known"))
+    score, _ = personal_data.fit_trees(spark.range(100_000).select(F.array(span).alias("loose")))
+    assert "case when" in score
+
+
 @pytest.mark.parametrize("block", [2, 256])
 def test_loose_candidates_know_what_they_touch(spark, block, monkeypatch):
     monkeypatch.setattr(personal_data, "BLOCK", block)
