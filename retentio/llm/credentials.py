@@ -1,12 +1,15 @@
 """Secret scanning: fixed credential patterns, widened by formats learned from their matches.
 
 The values that the fixed patterns find serve as labelled credentials. Their
-characters, reduced to classes, form a prefix tree whose statistically
-compatible states are merged into a probabilistic automaton, one for each
-kind. One more automaton is learned from the words and numbers of ordinary
-text. Every other long token is scored under all of them. It is reported if it
-looks as likely as known credentials do, and more like one than like words,
-dates or names strung together.
+characters, reduced to classes, are followed through a growing automaton, one
+for each kind, whose statistically compatible states are merged. One more
+automaton is learned from the words and numbers of ordinary text. Every other
+long token is scored under all of them. It is reported if it looks as likely as
+known credentials do, and more like one than like words, dates or names strung
+together.
+
+All values and all texts are counted, where they lie. Only the counts, whose
+number depends on the automaton and not on the table, come together.
 """
 
 from __future__ import annotations
@@ -15,10 +18,12 @@ import hashlib
 import math
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import partial
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retentio.llm.lineage import saved
@@ -31,25 +36,26 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 #: Order of kinds among spans with the same start; `learned` is what the automata add.
 KINDS = ("assign", "access", "hex", "learned")
 TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
-#: The same patterns in one, for collecting examples.
-EXAMPLE = (
-    r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?[A-Za-z0-9+/_.=-]{12,256}"""
-    r"|AKIA[A-Z0-9]{14,256}|[0-9a-f]{16,256}"
-)
-#: What tells the kinds of such an example apart; one may hold several.
-HOLDS = {"assign": "[:=]", "access": ACCESS.pattern, "hex": HEX.pattern}
 #: Character classes of the automata: hexadecimal and other letters apart, digits alike, signs as they are.
 CLASSES = str.maketrans({
     **dict.fromkeys("0123456789", "0"), **dict.fromkeys("abcdef", "a"), **dict.fromkeys("ghijklmnopqrstuvwxyz", "g"),
     **dict.fromkeys("ABCDEF", "A"), **dict.fromkeys("GHIJKLMNOPQRSTUVWXYZ", "G"),
 })
+#: Stands for the end of a string among character classes.
+END = "\n"
+#: Characters that states are compared by.
+AHEAD = 4
+#: Shares closer than this count as equal, however many strings tell them apart. With `RARE`, it bounds the number of states.
+ALIKE = 0.05
+#: A state of its own needs this share of all strings. Rarer ones are counted in the first state.
+RARE = 0.003
 UNSEEN = 1e-4
 #: Examples that the shares over all states count for in one state.
 LEAN = 5
 #: What ordinary tokens are strung together from: words in any case, numbers and signs.
 RUN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+|[+/_=-]")
 WORD = re.compile(r"(?<!\w)[A-Za-z0-9+/_=-]+(?!\w)")
-#: Runs that any text may hold. They make up a tenth of the examples, as a small sample may lack some.
+#: Runs that any text may hold. They make up a tenth of the examples, as a small table may lack some.
 COMMON_RUNS = ("word", "Word", "WORD", "7", "12", "365", "2024", "-", "_", "/")
 
 
@@ -63,30 +69,65 @@ class State:
     moves: dict[str, State] = field(default_factory=dict)
 
 
-def prefix_tree(values: list[str]) -> State:
-    root = State()
-    for value in values:
-        state = root
-        state.passed += 1
-        for symbol in value.translate(CLASSES):
-            state.taken[symbol] += 1
-            state = state.moves.setdefault(symbol, State())
-            state.passed += 1
-        state.ended += 1
-    return root
+Values = list[str] | Counter[str] | DataFrame
+
+
+def follow(values: Iterable[tuple[str, int]], moves: list[dict[str, int]]) -> Counter[tuple[int, str, str]]:
+    """What follows in each state, and after each character class by which strings leave the known states.
+
+    `values` are strings of character classes and their numbers. A string is
+    followed up to the first class without a move. Keys are the state, that
+    class or '', and the next classes.
+    """
+    seen = Counter()
+    for value, number in values:
+        state, value = 0, value + END
+        for at, symbol in enumerate(value):
+            seen[state, "", value[at : at + AHEAD]] += number
+            if symbol == END:
+                break
+            if symbol not in moves[state]:
+                seen[state, symbol, value[at + 1 : at + 1 + AHEAD]] += number
+                break
+            state = moves[state][symbol]
+    return seen
+
+
+def follow_everywhere(values: DataFrame, moves: list[dict[str, int]]) -> Counter[tuple[int, str, str]]:
+    """The same for a DataFrame of `value` and `number`."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            seen = follow(zip(batch["value"], batch["number"], strict=True), moves)
+            yield pd.DataFrame([(*key, n) for key, n in seen.items()], columns=["state", "symbol", "ahead", "number"])
+
+    counts = values.mapInPandas(count, "state int, symbol string, ahead string, number long")
+    return Counter({tuple(row[:3]): row[3] for row in counts.groupBy("state", "symbol", "ahead").agg(F.sum("number")).collect()})
+
+
+def add(state: State, ahead: str, number: int) -> None:
+    """Add strings that go on by `ahead` to the tree below a state."""
+    for symbol in ahead:
+        state.passed += number
+        if symbol == END:
+            state.ended += number
+            return
+        state.taken[symbol] += number
+        state = state.moves.setdefault(symbol, State())
+    state.passed += number
 
 
 def differ(a: int, n: int, b: int, m: int, width: float) -> bool:
-    """Whether two shares are further apart than the Hoeffding bound allows."""
-    return abs(a / n - b / m) > width * (1 / math.sqrt(n) + 1 / math.sqrt(m))
+    """Whether two shares are further apart than `ALIKE` and the Hoeffding bound allow."""
+    return abs(a / n - b / m) > max(ALIKE, width * (1 / math.sqrt(n) + 1 / math.sqrt(m)))
 
 
 def compatible(a: State, b: State, width: float) -> bool:
-    """Whether two states continue alike, compared down to states that too few strings reach to tell."""
+    """Whether two states continue alike, as far as their trees go and enough strings reach to tell."""
     pairs = [(a, b)]
     while pairs:
         a, b = pairs.pop()
-        if min(a.passed, b.passed) < 4:
+        if min(a.passed, b.passed) < 4 or not (a.ended or a.taken) or not (b.ended or b.taken):
             continue
         if differ(a.ended, a.passed, b.ended, b.passed, width):
             return False
@@ -94,26 +135,11 @@ def compatible(a: State, b: State, width: float) -> bool:
             if differ(a.taken[symbol], a.passed, b.taken[symbol], b.passed, width):
                 return False
             x, y = a.moves.get(symbol), b.moves.get(symbol)
-            if x and y and x is not y:
+            if x and y:
                 pairs.append((x, y))
     return True
 
 
-def fold(kept: State, merged: State) -> None:
-    """Add the subtree `merged` to the state `kept`."""
-    pairs = [(kept, merged)]
-    while pairs:
-        kept, merged = pairs.pop()
-        kept.passed += merged.passed
-        kept.ended += merged.ended
-        kept.taken += merged.taken
-        for symbol, below in merged.moves.items():
-            if symbol in kept.moves:
-                pairs.append((kept.moves[symbol], below))
-            else:
-                kept.moves[symbol] = below
-
-
 @dataclass
 class Automaton:
     """The first state, and the share of each character class and of ends ('') among all examples."""
@@ -134,32 +160,45 @@ class Automaton:
         return total / (len(value) + 1)
 
 
-def infer_automaton(values: list[str], width: float = 0.9) -> Automaton:
-    """Merge each state of the prefix tree with the first compatible state kept so far, from the root down."""
-    root = prefix_tree(values)
-    settled, open_moves = [root], [(root, symbol) for symbol in sorted(root.moves)]
-    while open_moves:
-        open_moves.sort(key=lambda move: -move[0].moves[move[1]].passed)
-        state, symbol = open_moves.pop(0)
-        below = state.moves[symbol]
-        if any(below is known for known in settled):
-            continue
-        match = next((known for known in settled if compatible(known, below, width)), None)
-        if match is None:
-            settled.append(below)
-            open_moves += [(below, s) for s in sorted(below.moves)]
-        else:
-            state.moves[symbol] = match
-            fold(match, below)
-            waiting = {(id(x), s) for x, s in open_moves}
-            open_moves += [
-                (known, s)
-                for known in settled
-                for s, after in sorted(known.moves.items())
-                if (id(known), s) not in waiting and not any(after is other for other in settled)
-            ]
-    counts = Counter("".join(values).translate(CLASSES)) + Counter({"": len(values)})
-    return Automaton(root, {symbol: n / counts.total() for symbol, n in counts.items()})
+def infer_automaton(values: Values, width: float = 0.9, common: tuple[str, ...] = ()) -> Automaton:
+    """Follow the values from the first state on, and lead each new move to the first compatible state or to a new one.
+
+    Each round follows all values as far as the moves are known. The last one
+    finds every move known, so its counts are those of all values. `common`
+    strings are added, as a tenth of all.
+    """
+    if isinstance(values, DataFrame):
+        count = partial(follow_everywhere, values)
+    else:
+        classes = Counter()
+        for value, number in Counter(values).items():
+            classes[value.translate(CLASSES)] += number
+        count = partial(follow, classes.items())
+    moves: list[dict[str, int]] = [{}]
+    usual = [(value.translate(CLASSES), 1) for value in common]
+    strings = 0
+    while True:
+        seen = count(moves)
+        # In the first round, every string is seen in the first state, and once.
+        strings = strings or sum(number for (_, symbol, _), number in seen.items() if not symbol)
+        for key, number in follow(usual, moves).items():
+            seen[key] += number * max(1, strings // (9 * len(common)))
+        states, new = [State() for _ in moves], defaultdict(State)
+        for (state, symbol, ahead), number in seen.items():
+            add(new[state, symbol] if symbol else states[state], ahead, number)
+        if not new:
+            break
+        for (state, symbol), below in sorted(new.items(), key=lambda move: (-move[1].passed, move[0])):
+            rare = below.passed < RARE * strings
+            match = 0 if rare else next((i for i, known in enumerate(states) if compatible(known, below, width)), len(states))
+            if match == len(states):
+                states.append(below)
+                moves.append({})
+            moves[state][symbol] = match
+    for state, known in zip(states, moves, strict=True):
+        state.moves = {symbol: states[to] for symbol, to in known.items()}
+    counts = sum((state.taken for state in states), Counter({"": sum(state.ended for state in states)}))
+    return Automaton(states[0], {symbol: n / counts.total() for symbol, n in counts.items()})
 
 
 def likelihood_as_runs(runs: Automaton, value: str) -> float:
@@ -167,16 +206,32 @@ def likelihood_as_runs(runs: Automaton, value: str) -> float:
     return sum(runs.likelihood(run) * (len(run) + 1) for run in RUN.findall(value)) / (len(value) + 1)
 
 
-def learn_ordinary(texts: list[str], most: int = 5000) -> Automaton:
-    """Automaton of the runs in ordinary text, from at most `most` of them. Matches of the fixed patterns are left out."""
-    runs = []
-    for text in texts:
-        for pattern in (ASSIGN, ACCESS, HEX):
-            text = pattern.sub(" ", text)
-        runs += [run for word in WORD.findall(text) for run in RUN.findall(word)]
-    runs.sort(key=lambda run: hashlib.md5(run.encode()).digest())
-    runs = runs[:: max(1, -(-len(runs) // most))]
-    return infer_automaton(runs + list(COMMON_RUNS) * max(1, len(runs) // (9 * len(COMMON_RUNS))))
+def base_spans(text: str) -> list[tuple[int, int, int]]:
+    """(start, kind number, end) of the fixed patterns' matches."""
+    spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
+    spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
+    return spans + [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+
+
+def ordinary_runs(texts: Iterable[tuple[str, list[tuple[int, int, int]]]]) -> Counter[str]:
+    """The runs of ordinary text, as character classes. Each text comes with its base spans, which are left out."""
+    chunks, runs = Counter(), Counter()
+    for text, known in texts:
+        parts, at = [], 0
+        for start, _, end in sorted(known):
+            parts.append(text[at:start])
+            at = max(at, end)
+        chunks.update(" ".join([*parts, text[at:]]).split())
+    for chunk, number in chunks.items():
+        for word in WORD.findall(chunk):
+            for run in RUN.findall(word.translate(CLASSES)):
+                runs[run] += number
+    return runs
+
+
+def learn_ordinary(texts: list[str] | DataFrame) -> Automaton:
+    """Automaton of the runs in ordinary text, from a list or from a DataFrame's `value` and `number` of each run."""
+    return infer_automaton(texts if isinstance(texts, DataFrame) else ordinary_runs((text, base_spans(text)) for text in texts), common=COMMON_RUNS)
 
 
 @dataclass
@@ -225,13 +280,6 @@ def learn_grammars(examples: dict[str, list[str]], least_examples: int = 20) ->
     return grammars
 
 
-def base_spans(text: str) -> list[tuple[int, int, int]]:
-    """(start, kind number, end) of the fixed patterns' matches."""
-    spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
-    spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
-    return spans + [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-
-
 def learned_spans(text: str, known: list[tuple[int, int, int]], formats: Formats) -> list[tuple[int, int, int]]:
     """Long tokens with a digit, outside the known spans, that look like secrets."""
     if not formats.grammars:
@@ -247,23 +295,51 @@ def learned_spans(text: str, known: list[tuple[int, int, int]], formats: Formats
     return found
 
 
-def fit_formats(documents: DataFrame, sample: int = 2000, texts: int = 200, longest: int = 20_000) -> Formats:
-    """Learn credential formats from at most `sample` distinct matches of each fixed pattern in `documents`.
+def learn_grammars_everywhere(examples: DataFrame, least_examples: int = 20) -> list[Grammar]:
+    """The same from a DataFrame of `kind`, `checks`, `value` as character classes and `number` of distinct values."""
+    sizes = examples.groupBy("kind").agg(F.sum("number"), F.min(F.length("value"))).collect()
+    sizes = {kind: (number, shortest) for kind, number, shortest in sizes}
+    grammars = []
+    for kind in KINDS[:3]:
+        number, shortest = sizes.get(kind, (0, 0))
+        if number >= least_examples:
+            values = examples.where(F.col("kind") == kind)
+            automaton = infer_automaton(values.where("not checks"))
+            likelihood = F.pandas_udf(lambda values, known=automaton: values.map(known.likelihood), "double")
+            # Rounded, the likelihoods are few enough to find their exact share on any table.
+            scores = values.where("checks").select(F.round(likelihood("value"), 4).alias("score"), "number")
+            least = scores.agg(F.percentile("score", F.lit(0.05), F.col("number"))).first()[0]
+            grammars.append(Grammar(automaton, least if least is not None else 0.0, shortest))
+    return grammars
+
+
+def fit_formats(documents: DataFrame, sample: int | None = None) -> Formats:
+    """Learn credential formats from all distinct matches of each fixed pattern in `documents`, and ordinary tokens from all texts.
 
-    Every kind has a sample of its own, so a rare one is learned however many
-    matches the others have. Ordinary tokens are learned from at most `texts`
-    texts of up to `longest` characters.
+    A quick trial may ask for a `sample` of so many matches of each pattern.
     """
-    matches = documents.select(F.explode_outer(F.regexp_extract_all("text", F.lit(EXAMPLE), F.lit(0))).alias("match"))
-    matches = saved(matches.where("match is not null").distinct())
-    examples = defaultdict(list)
-    for sampled, pattern in HOLDS.items():
-        for (match,) in matches.where(F.col("match").rlike(pattern)).orderBy(F.xxhash64("match"), "match").limit(sample).collect():
-            for start, kind, end in base_spans(match):
-                if KINDS[kind] == sampled:
-                    examples[sampled].append(ASSIGN.match(match, start)[2] if kind == 0 else match[start:end])
-    plain = documents.select("text").where(F.length("text").between(1, longest)).orderBy(F.xxhash64("text"), "text").limit(texts)
-    return Formats(learn_grammars(examples), learn_ordinary([row[0] for row in plain.collect()]))
+
+    def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found, texts = set(), [(text, base_spans(text)) for text in batch["text"]]
+            for text, known in texts:
+                for start, kind, end in known:
+                    found.add((KINDS[kind], ASSIGN.match(text, start)[2] if kind == 0 else text[start:end], 1))
+            runs = [("ordinary", run, number) for run, number in ordinary_runs(texts).items()]
+            yield pd.DataFrame([*found, *runs], columns=["kind", "value", "number"])
+
+    found = documents.select("text").where("text is not null").mapInPandas(collect, "kind string, value string, number long")
+    found = found.groupBy("kind", "value").agg(F.sum("number").alias("number"))
+    if sample is not None:
+        order = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
+        found = found.withColumn("rank", F.row_number().over(order)).where((F.col("rank") <= sample) | (F.col("kind") == "ordinary"))
+    classes = F.translate("value", "".join(map(chr, CLASSES)), "".join(CLASSES.values()))
+    examples = saved(
+        found.groupBy("kind", (F.pmod(F.xxhash64("value"), F.lit(4)) == 0).alias("checks"), classes.alias("value"))
+        .agg(F.sum(F.when(F.col("kind") == "ordinary", F.col("number")).otherwise(1)).alias("number"))
+    )
+    secrets, ordinary = examples.where("kind != 'ordinary'"), examples.where("kind = 'ordinary'")
+    return Formats(learn_grammars_everywhere(secrets), learn_ordinary(ordinary))
 
 
 def all_spans(text: str | None, formats: Formats) -> tuple[list, list]:

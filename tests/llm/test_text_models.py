@@ -79,6 +79,25 @@ def test_rare_kinds_of_secrets_are_learned_beside_frequent_ones(spark):
     assert [g.shortest for g in formats.grammars] == [20, 32]
 
 
+def test_formats_are_learned_from_every_document(spark):
+    """The keys are made up for the test."""
+    rng = random.Random(4)
+    rows = [(f"plain words {''.join(rng.choices('0123456789abcdef', k=32))}",) for _ in range(3000)]
+    formats = credentials.fit_formats(spark.createDataFrame(rows, "text string"))
+
+    def strings(automaton: credentials.Automaton) -> int:
+        states, known = [automaton.root], {}
+        while states:
+            state = states.pop()
+            if id(state) not in known:
+                known[id(state)] = state.ended
+                states += state.moves.values()
+        return sum(known.values())
+
+    assert 2100 < strings(formats.grammars[0].automaton) < 2400
+    assert strings(formats.ordinary) >= 6000
+
+
 def test_ordinary_tokens_are_no_secrets():
     """Formats learned from random passwords find others, but not words, dates and names. All values are made up for the test."""
     rng = random.Random(7)
