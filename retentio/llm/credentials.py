@@ -72,34 +72,41 @@ class State:
 Values = list[str] | Counter[str] | DataFrame
 
 
-def follow(values: Iterable[tuple[str, int]], moves: list[dict[str, int]]) -> Counter[tuple[int, str, str]]:
+def follow(
+    values: Iterable[tuple[str, int]], moves: list[dict[str, int]], latest: set[tuple[int, str]] | None = None
+) -> Counter[tuple[int, str, str]]:
     """What follows in each state, and after each character class by which strings leave the known states.
 
     `values` are strings of character classes and their numbers. A string is
     followed up to the first class without a move. Keys are the state, that
-    class or '', and the next classes.
+    class or '', and the next classes. With the `latest` moves, those found
+    since the strings were last followed, only what comes after them is counted.
     """
     seen = Counter()
     for value, number in values:
-        state, value = 0, value + END
+        state, value, fresh = 0, value + END, latest is None
         for at, symbol in enumerate(value):
-            seen[state, "", value[at : at + AHEAD]] += number
-            if symbol == END:
-                break
-            if symbol not in moves[state]:
+            if symbol != END and symbol not in moves[state]:
                 seen[state, symbol, value[at + 1 : at + 1 + AHEAD]] += number
                 break
+            if fresh:
+                seen[state, "", value[at : at + AHEAD]] += number
+            if symbol == END:
+                break
+            fresh = fresh or (state, symbol) in latest
             state = moves[state][symbol]
     return seen
 
 
-def follow_everywhere(values: DataFrame, moves: list[dict[str, int]]) -> Counter[tuple[int, str, str]]:
+def follow_everywhere(
+    values: DataFrame, moves: list[dict[str, int]], latest: set[tuple[int, str]] | None = None
+) -> Counter[tuple[int, str, str]]:
     """The same for a DataFrame of `value` and `number`."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            seen = follow(zip(batch["value"], batch["number"], strict=True), moves)
-            yield pd.DataFrame([(*key, n) for key, n in seen.items()], columns=["state", "symbol", "ahead", "number"])
+        rows = (row for batch in batches for row in zip(batch["value"], batch["number"], strict=True))
+        seen = follow(rows, moves, latest)
+        yield pd.DataFrame([(*key, n) for key, n in seen.items()], columns=["state", "symbol", "ahead", "number"])
 
     counts = values.mapInPandas(count, "state int, symbol string, ahead string, number long")
     return Counter({tuple(row[:3]): row[3] for row in counts.groupBy("state", "symbol", "ahead").agg(F.sum("number")).collect()})
@@ -163,9 +170,10 @@ class Automaton:
 def infer_automaton(values: Values, width: float = 0.9, common: tuple[str, ...] = ()) -> Automaton:
     """Follow the values from the first state on, and lead each new move to the first compatible state or to a new one.
 
-    Each round follows all values as far as the moves are known. The last one
-    finds every move known, so its counts are those of all values. `common`
-    strings are added, as a tenth of all.
+    Each round follows all values as far as the moves are known, and counts
+    what the rounds before did not reach. The last one finds every move known,
+    so by then all values are counted to their ends, and once. `common` strings
+    are added, as a tenth of all.
     """
     if isinstance(values, DataFrame):
         count = partial(follow_everywhere, values)
@@ -174,29 +182,35 @@ def infer_automaton(values: Values, width: float = 0.9, common: tuple[str, ...]
         for value, number in Counter(values).items():
             classes[value.translate(CLASSES)] += number
         count = partial(follow, classes.items())
-    moves: list[dict[str, int]] = [{}]
+    states, moves, latest = [State()], [{}], None
     usual = [(value.translate(CLASSES), 1) for value in common]
     strings = 0
     while True:
-        seen = count(moves)
+        seen = count(moves, latest)
         # In the first round, every string is seen in the first state, and once.
-        strings = strings or sum(number for (_, symbol, _), number in seen.items() if not symbol)
-        for key, number in follow(usual, moves).items():
+        strings = strings or seen.total()
+        for key, number in follow(usual, moves, latest).items():
             seen[key] += number * max(1, strings // (9 * len(common)))
-        states, new = [State() for _ in moves], defaultdict(State)
+        new = defaultdict(State)
         for (state, symbol, ahead), number in seen.items():
-            add(new[state, symbol] if symbol else states[state], ahead, number)
+            add(states[state], (symbol + ahead)[:AHEAD], number)
+            if symbol:
+                add(new[state, symbol], ahead, number)
         if not new:
             break
+        known = list(states)
         for (state, symbol), below in sorted(new.items(), key=lambda move: (-move[1].passed, move[0])):
             rare = below.passed < RARE * strings
-            match = 0 if rare else next((i for i, known in enumerate(states) if compatible(known, below, width)), len(states))
-            if match == len(states):
-                states.append(below)
+            match = 0 if rare else next((i for i, other in enumerate(known) if compatible(other, below, width)), len(known))
+            if match == len(known):
+                known.append(below)
                 moves.append({})
             moves[state][symbol] = match
-    for state, known in zip(states, moves, strict=True):
-        state.moves = {symbol: states[to] for symbol, to in known.items()}
+        # The next round counts what follows in the new states.
+        states += [State() for _ in known[len(states) :]]
+        latest = set(new)
+    for state, onward in zip(states, moves, strict=True):
+        state.moves = {symbol: states[to] for symbol, to in onward.items()}
     counts = sum((state.taken for state in states), Counter({"": sum(state.ended for state in states)}))
     return Automaton(states[0], {symbol: n / counts.total() for symbol, n in counts.items()})
 

@@ -127,6 +127,22 @@ def test_automaton_shares_add_up():
             states += state.moves.values()
 
 
+def test_learning_counts_each_character_once(monkeypatch):
+    """However many rounds the automaton takes to grow. The keys are made up for the test."""
+    rng = random.Random(5)
+    keys = [f"{rng.choice(('key', 'ID'))}-{''.join(rng.choices('0123456789abcdef', k=rng.randrange(8, 20)))}" for _ in range(300)]
+    rounds, follow = [], credentials.follow
+
+    def counted(*args):
+        rounds.append(follow(*args))
+        return rounds[-1]
+
+    monkeypatch.setattr(credentials, "follow", counted)
+    automaton = credentials.infer_automaton(keys)
+    assert sum(seen.total() for seen in rounds) == sum(len(key) + 1 for key in keys)
+    assert automaton.root.passed == len(keys) and len([seen for seen in rounds if seen]) > 3
+
+
 def test_redaction_keeps_columns_and_counts(spark):
     """The password is made up for the test."""
     rows = [(1, 'x password = "abcdefghijkl1" y', 30), (2, None, None), (3, "plain", 5)]
