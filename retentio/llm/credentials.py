@@ -79,8 +79,9 @@ def follow(
 
     `values` are strings of character classes and their numbers. A string is
     followed up to the first class without a move. Keys are the state, that
-    class or '', and the next classes. With the `latest` moves, those found
-    since the strings were last followed, only what comes after them is counted.
+    class or '', and the next classes. A place where a string leaves is counted
+    under that class alone. With the `latest` moves, those found since the
+    strings were last followed, only what comes after them is counted.
     """
     seen = Counter()
     for value, number in values:
